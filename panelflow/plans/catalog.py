@@ -356,3 +356,76 @@ def running_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rx.measure_quantiles(read_table(spark, data_dir, "comic_views"),
                                 read_table(spark, data_dir, "comic_reviews"))
+
+
+# ---------------------------------------------------------------- streams
+
+# Landed files per micro-batch for the streams whose result does not depend on
+# how arriving files are grouped into micro-batches.
+FILES_PER_MICRO_BATCH = 8
+
+
+def _arrivals_of_landing(spark: SparkSession, data_dir: str, purpose: str):
+    """Lay comic_landing out as arriving files and open a stream over them."""
+    from panelflow.streaming.arrivals import landing_file_sequence, lay_out_files, read_arrivals
+
+    root = fresh_folder(spark, purpose)
+    lay_out_files(spark, landing_file_sequence(read_landing(spark, data_dir)), f"{root}/arrivals")
+    return root, read_arrivals(spark, f"{root}/arrivals", S.LANDING, files_per_batch=FILES_PER_MICRO_BATCH)
+
+
+def streaming_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelflow.streaming import jobs
+
+    root, arrivals = _arrivals_of_landing(spark, data_dir, "stream_status")
+    jobs.status_counts(spark, arrivals, f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    return jobs.read_latest(spark, f"{root}/result", jobs.STATUS_COUNTS)
+
+
+def streaming_hourly_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelflow.streaming import jobs
+
+    root, arrivals = _arrivals_of_landing(spark, data_dir, "stream_hourly")
+    jobs.hourly_fetch_counts(spark, arrivals, f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    return jobs.read_latest(spark, f"{root}/result", jobs.HOURLY)
+
+
+def streaming_landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelflow.streaming import jobs
+
+    root, arrivals = _arrivals_of_landing(spark, data_dir, "stream_dedup")
+    jobs.landing_dedup(spark, arrivals, f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema(S.LANDING).parquet(f"{root}/result")
+
+
+def streaming_new_comic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelflow.streaming import jobs
+
+    root, arrivals = _arrivals_of_landing(spark, data_dir, "stream_feed")
+    jobs.new_comic_feed(spark, arrivals, f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    return SegmentTable(f"{root}/result", jobs.FEED).read(spark)
+
+
+def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both landing forms, one landed file per micro-batch, into the warehouse."""
+    from panelflow.streaming import jobs
+    from panelflow.streaming.arrivals import lay_out_files, read_arrivals
+
+    landing, legacy = _zone(spark, data_dir)
+    root = fresh_folder(spark, "stream_refresh")
+    rows = unified_arrival_rows(landing, legacy)
+    lay_out_files(spark, rows, f"{root}/arrivals")
+    arrivals = read_arrivals(spark, f"{root}/arrivals", S.LANDING)
+    jobs.refresh(spark, arrivals, f"{root}/warehouse", f"{root}/checkpoint").awaitTermination()
+    out = jobs.read_refresh_result(spark, f"{root}/warehouse")
+    return out.select(F.col("comic_num").cast("int").alias("comic_num"), *hx.SEQUENCE_COLUMNS[1:])
+
+
+def unified_arrival_rows(landing: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Rows of both landing forms as JSON text, tagged with their file's landing order."""
+    from panelflow.sources.landing import landing_files, rows_with_file
+
+    files = landing_files(landing, legacy)
+    new_rows, old_rows = rows_with_file(landing, legacy, files)
+    return new_rows.select(*LANDING_COLUMNS, "file_seq").unionByName(
+        legacy_as_landing(old_rows, keep=["file_seq"]))

@@ -48,7 +48,7 @@ def legacy_body_json(raw: Column) -> Column:
         .otherwise(F.to_json(raw, {"ignoreNullFields": "false"}))
 
 
-def legacy_as_landing(legacy: DataFrame) -> DataFrame:
+def legacy_as_landing(legacy: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Legacy rows in the current landing shape (request_id and landed_at NULL)."""
     return legacy.select(
         F.lit(None).cast("bigint").alias("request_id"),
@@ -57,6 +57,7 @@ def legacy_as_landing(legacy: DataFrame) -> DataFrame:
         F.col("ingestion_time"),
         legacy_batch(F.col("source_file")).alias("batch"),
         F.lit(None).cast("timestamp").alias("landed_at"),
+        *[F.col(c) for c in (keep or [])],
     )
 
 
