@@ -31,23 +31,34 @@ def with_release_date(staging: DataFrame) -> DataFrame:
                                      F.col("release_day")))
 
 
-def latest_per_key(rows: DataFrame, key: str, order_by: list[str], keep: list[str]) -> DataFrame:
+def is_valid_record() -> Column:
+    return (F.col("http_status") == 200) & F.col("comic_num").isNotNull()
+
+
+def latest_per_key(rows: DataFrame, key: str, order_by: list[str], keep: list[str],
+                   only: Column | None = None) -> DataFrame:
     """One row per ``key``: the row greatest by ``order_by`` (NULL lowest).
 
     Rows equal in every ordering column tie harmlessly when ``keep`` is a
-    subset of ``order_by``.
+    subset of ``order_by``.  ``only`` restricts the candidates inside the
+    aggregate rather than with a filter before it: on freshly parsed rows a
+    filter would be pushed below the JSON decoding and decode every body again.
     """
     fields = order_by + [c for c in keep if c not in order_by]
-    best = F.max(F.struct(*[F.col(c) for c in fields])).alias("_best")
-    return rows.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in keep])
+    row = F.struct(*[F.col(c) for c in fields])
+    best = F.max(row if only is None else F.when(only, row)).alias("_best")
+    out = rows.groupBy(key).agg(best)
+    if only is not None:
+        out = out.where(F.col("_best").isNotNull())
+    return out.select(key, *[F.col(f"_best.{c}").alias(c) for c in keep])
 
 
 def winners(staging: DataFrame) -> DataFrame:
     """The latest valid staged version of each comic with its release date."""
-    dated = with_release_date(valid_records(staging))
+    dated = with_release_date(staging.where(F.col("http_status") == 200))
     return latest_per_key(dated, "comic_num",
                           ["processed_time", "ingestion_time"] + TIE_BREAK_COLUMNS,
-                          DIMENSION_COLUMNS[1:])
+                          DIMENSION_COLUMNS[1:], only=is_valid_record())
 
 
 def build_dimension(staging: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.measures import cost_euro
 from panelflow.functions.payload import utc_instant
-from panelflow.operators.dimension import TIE_BREAK_COLUMNS, valid_records, with_release_date
+from panelflow.operators.dimension import (TIE_BREAK_COLUMNS, is_valid_record, valid_records,
+                                           with_release_date)
 from panelflow.operators.staging import (DEFAULT_PROCESSED_TIME, stage_struct_rows,
                                          stage_text_rows)
 from panelflow.sources.landing import landing_files, rows_with_file
@@ -65,11 +66,13 @@ def replay_dimension(rows: DataFrame) -> DataFrame:
     gives the frozen columns and the cost (priced right after insertion).
     Both are partial aggregates, safe for keys requested very often.
     """
-    dated = with_release_date(valid_records(rows))
+    dated = with_release_date(rows.where(F.col("http_status") == 200))
     payload = [F.col(c) for c in TIE_BREAK_COLUMNS]
+    valid = is_valid_record()
     per_key = dated.groupBy("comic_num").agg(
-        F.max(F.struct(F.col("file_seq"), *payload)).alias("last"),
-        F.max(F.struct((-F.col("file_seq")).alias("neg_seq"), *payload)).alias("first"))
+        F.max(F.when(valid, F.struct(F.col("file_seq"), *payload))).alias("last"),
+        F.max(F.when(valid, F.struct((-F.col("file_seq")).alias("neg_seq"), *payload))).alias("first")) \
+        .where(F.col("last").isNotNull())
     cols = [F.col("comic_num")]
     for c in DIMENSION_COLUMNS[1:]:
         src = "last" if c in UPDATABLE_COLUMNS else "first"
@@ -165,10 +168,11 @@ def title_changes(versions: DataFrame) -> DataFrame:
 def latest_versions(staging: DataFrame, landing_staged: DataFrame) -> DataFrame:
     """Latest valid version per comic; landing versions win over staging ones."""
     old = with_release_date(valid_records(staging)).withColumn("_src", F.lit(0))
-    new = with_release_date(valid_records(landing_staged)).withColumn("_src", F.lit(1))
+    new = with_release_date(landing_staged.where(F.col("http_status") == 200)).withColumn("_src", F.lit(1))
     rows = old.unionByName(new)
-    best = F.max(F.struct("_src", "processed_time", "ingestion_time", *TIE_BREAK_COLUMNS)).alias("b")
-    return rows.groupBy("comic_num").agg(best).select(
+    best = F.max(F.when(is_valid_record(), F.struct("_src", "processed_time", "ingestion_time",
+                                                    *TIE_BREAK_COLUMNS))).alias("b")
+    return rows.groupBy("comic_num").agg(best).where(F.col("b").isNotNull()).select(
         "comic_num", *[F.col(f"b.{c}").alias(c) for c in TIE_BREAK_COLUMNS])
 
 

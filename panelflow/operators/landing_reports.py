@@ -171,8 +171,9 @@ def with_quarantine_reason(zone_text: DataFrame) -> DataFrame:
     200 rows are judged.  Rules, in order: invalid_json, missing_num,
     bad_integer, bad_date, missing_safe_title.
     """
+    zone_text = zone_text.select("*", parse_payload(F.col("raw_json")).alias("_payload"))
     raw = F.col("raw_json")
-    parsed = parse_payload(raw)
+    parsed = F.col("_payload")
     obj = is_json_object(parsed, raw)
     fields = {k: payload_field(parsed, raw, k) for k in ("num", "year", "month", "day", "safe_title")}
     ints = {k: int_from_text(fields[k], raw, k) for k in ("num", "year", "month", "day")}
@@ -186,7 +187,7 @@ def with_quarantine_reason(zone_text: DataFrame) -> DataFrame:
               .when(bad_int, F.lit("bad_integer"))
               .when(bad_date, F.lit("bad_date"))
               .when(fields["safe_title"].isNull(), F.lit("missing_safe_title")))
-    return zone_text.withColumn("reason", F.when(F.col("http_status") == 200, reason))
+    return zone_text.withColumn("reason", F.when(F.col("http_status") == 200, reason)).drop("_payload")
 
 
 def quarantine(zone_text: DataFrame) -> DataFrame:

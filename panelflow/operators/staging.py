@@ -32,9 +32,16 @@ def processed_time_column(processed_time) -> Column:
     return utc_instant(processed_time)
 
 
-def payload_columns_from_text(raw: Column) -> list[Column]:
-    """Typed staging payload columns from a JSON text body."""
-    parsed = parse_payload(raw)
+PARSED = "_payload"
+
+
+def payload_columns_from_text(raw: Column, parsed: Column | None = None) -> list[Column]:
+    """Typed staging payload columns from a JSON text body.
+
+    Pass ``parsed`` (a column already holding :func:`parse_payload` of the
+    body) so the JSON is decoded once per row, not once per field.
+    """
+    parsed = parse_payload(raw) if parsed is None else parsed
     texts = {col: payload_field(parsed, raw, key).alias(col) for key, col in TEXT_FIELDS}
     ints = {col: int_from_text(payload_field(parsed, raw, key), raw, key).alias(col)
             for key, col in INT_FIELDS}
@@ -65,7 +72,8 @@ def stage_text_rows(landing: DataFrame, processed_time=DEFAULT_PROCESSED_TIME,
                     keep: list[str] | None = None) -> DataFrame:
     """Stage current-form landing rows (JSON text bodies)."""
     extra = [F.col(c) for c in (keep or [])]
-    return landing.select(*payload_columns_from_text(F.col("raw_json")),
+    decoded = landing.select("*", parse_payload(F.col("raw_json")).alias(PARSED))
+    return decoded.select(*payload_columns_from_text(F.col("raw_json"), F.col(PARSED)),
                           *audit_columns(processed_time), *extra)
 
 

@@ -135,8 +135,11 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside unstageable successful responses; stage the rest."""
     landing, legacy = _zone(spark, data_dir)
     zone = current_landing(landing).select(*LANDING_COLUMNS).unionByName(legacy_as_landing(legacy))
-    judged = lr.with_quarantine_reason(zone)
     root = fresh_folder(spark, "quarantine")
+    # Judge every row once and keep the verdict: filtering the live plan on the
+    # verdict would push the filter below the JSON decoding and decode again.
+    lr.with_quarantine_reason(zone).write.mode("overwrite").parquet(f"{root}/judged")
+    judged = spark.read.parquet(f"{root}/judged")
     bad_rows = judged.where(F.col("reason").isNotNull()).select(*lr.QUARANTINE_COLUMNS)
     bad = SegmentTable(f"{root}/quarantine", bad_rows.schema)
     bad.append(bad_rows, "run-1")
