@@ -28,6 +28,7 @@ def reference_sql(name: str) -> str:
         "publish_mart": _raw("publish_mart"),
         "staging": "comic_staging",
         "dimension_from_staging_over_staged": dim_text.replace("{staging}", "staged"),
+        "dimension_from_staging_over_all": dim_text.replace("{staging}", "all_staging"),
     }
     text = _raw(name)
     for key, value in parts.items():
