@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelflow.functions.measures import cost_euro
 from panelflow.functions.payload import utc_instant
-from panelflow.operators.dimension import TIE_BREAK_COLUMNS, valid_records, with_release_date
+from panelflow.operators.dimension import TIE_BREAK_COLUMNS, is_valid_record, with_release_date
 from panelflow.operators.staging import stage_text_rows
 from panelflow.sources import schemas as S
 from panelflow.sources.landing import LANDING_COLUMNS
@@ -190,20 +190,24 @@ def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stamp = F.timestamp_add("SECOND", F.col("file_seq"), utc_instant(STREAM_PROCESSED_BASE))
-        staged = stage_text_rows(batch, processed_time=stamp, keep=["file_seq"])
-        staging.append(staged.drop("file_seq"), f"{batch_id:012d}")
-        rows = with_release_date(valid_records(staged))
+        segment = f"{batch_id:012d}"
+        staging.append(stage_text_rows(batch, processed_time=stamp, keep=["file_seq"]).drop("file_seq"), segment)
+        # Rank from the segment just written rather than decoding the bodies again.
+        staged = spark.read.schema(S.STAGING).parquet(f"{staging.path}/segment={segment}") \
+            .withColumn("file_seq", F.unix_seconds("processed_time") - F.unix_seconds(utc_instant(STREAM_PROCESSED_BASE)))
+        rows = with_release_date(staged.where(F.col("http_status") == 200))
         payload = [F.col(c) for c in TIE_BREAK_COLUMNS]
+        valid = is_valid_record()
         per_key = rows.groupBy(F.col("comic_num").cast("bigint").alias("comic_num")).agg(
-            F.max(F.struct(F.col("file_seq"), *payload)).alias("last"),
-            F.max(F.struct((-F.col("file_seq")).alias("neg"), *payload)).alias("first"))
+            F.max(F.when(valid, F.struct(F.col("file_seq"), *payload))).alias("last"),
+            F.max(F.when(valid, F.struct((-F.col("file_seq")).alias("neg"), *payload))).alias("first")) \
+            .where(F.col("last").isNotNull()).persist()
         prev = _previous_version(spark, dim, batch_id)
         old = dim.read(spark, prev) if prev is not None else spark.createDataFrame([], S.DIMENSION)
-        merged = _merge_batch(old, per_key)
-        dim.write(spark, merged, version=batch_id + 1)
+        dim.write(spark, _merge_batch(old, per_key), version=batch_id + 1)
         new_keys = per_key.join(old.select("comic_num"), "comic_num", "left_anti")
-        cost.append(new_keys.select("comic_num", cost_euro(F.col("first.safe_title")).alias("cost_euro")),
-                    f"{batch_id:012d}")
+        cost.append(new_keys.select("comic_num", cost_euro(F.col("first.safe_title")).alias("cost_euro")), segment)
+        per_key.unpersist()
 
     return _start(arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
 
