@@ -136,14 +136,15 @@ def column_diff(a: DataFrame, b: DataFrame, key: str, columns: list[str],
 
 
 def title_versions(staging: DataFrame, landing_staged: DataFrame) -> DataFrame:
-    """Distinct valid versions of each comic from staging history and landing.
+    """Distinct (comic, run time, source, processed_time, title) versions.
 
-    Ordered per comic by ingestion_time, then staging before landing (by
-    processed_time), then the text columns ascending.
+    Versions are ordered per comic by ingestion_time, then staging before
+    landing (by processed_time), then the text columns with title first.
+    Inside one (ingestion_time, source, processed_time) block the order is by
+    title first, so equal titles sit together and the other text columns can
+    never change the sequence of titles: they are dropped before the shuffle.
     """
-    text = ["title", "safe_title", "image_url", "alt_text", "raw_transcript",
-            "external_link", "news_section"]
-    cols = ["comic_num", "ingestion_time", "processed_time"] + text
+    cols = ["comic_num", "ingestion_time", "processed_time", "title"]
     old = valid_records(staging).select(*cols, F.lit(0).alias("src"))
     new = valid_records(landing_staged).select(*cols, F.lit(1).alias("src"))
     return old.unionByName(new).distinct()
@@ -152,12 +153,10 @@ def title_versions(staging: DataFrame, landing_staged: DataFrame) -> DataFrame:
 def title_changes(versions: DataFrame) -> DataFrame:
     """Consecutive versions of a comic whose titles differ.
 
-    The window runs over distinct versions only; a comic requested in every
-    run has at most a few versions per run, so no key outgrows one task.
+    The window runs over distinct titles per run only; a comic requested in
+    every run has a few of them per run, so no key outgrows one task.
     """
-    order = Window.partitionBy("comic_num").orderBy(
-        "ingestion_time", "src", "processed_time", "title", "safe_title", "image_url", "alt_text",
-        "raw_transcript", "external_link", "news_section")
+    order = Window.partitionBy("comic_num").orderBy("ingestion_time", "src", "processed_time", "title")
     prev = versions.withColumn("old_title", F.lag("title").over(order)) \
         .withColumn("_n", F.row_number().over(order))
     return prev.where((F.col("_n") > 1) & ~F.col("old_title").eqNullSafe(F.col("title"))).select(

@@ -21,14 +21,16 @@ def fetch_history(landing: DataFrame) -> DataFrame:
     """Per requested id: attempts, outcomes, distinct bodies, first/last seen, batches.
 
     The two distinct counts are partial aggregates on (id, value) first, so the
-    most requested id does not end up as one huge task.
+    most requested id does not end up as one huge task.  Bodies are compared
+    through their SHA-256 digest, which keeps kilobyte-long bodies out of the
+    shuffle; two different bodies would need a SHA-256 collision to count once.
     """
     ok = F.col("http_status") == 200
     return landing.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count(F.when(ok, 1)).alias("successes"),
         F.count(F.when(~ok, 1)).alias("failures"),
-        F.count_distinct(F.when(ok, F.col("raw_json"))).alias("versions"),
+        F.count_distinct(F.when(ok, F.unhex(F.sha2(F.col("raw_json"), 256)))).alias("versions"),
         F.min("ingestion_time").alias("first_seen"),
         F.max("ingestion_time").alias("last_seen"),
         F.count_distinct("batch").alias("batches"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.payload import (INT_FIELDS, TEXT_FIELDS, int_from_text, long_to_int,
                                          parse_payload, payload_field, to_utc_wall_clock,
-                                         utc_instant, utc_wall_clock)
+                                         utc_instant)
 from panelflow.sources.schemas import STAGING
 
 # processed_time used when a caller gives none: a fixed instant keeps runs repeatable.
@@ -107,5 +107,6 @@ def newer_than_mark(landing: DataFrame, mark) -> DataFrame:
     """
     if mark is None:
         return landing
-    bound = utc_wall_clock(mark)
-    return landing.where(to_utc_wall_clock(F.col("ingestion_time")) > bound)
+    # The UTC wall clock orders exactly like the instant, so compare the stored
+    # instant with the mark read as a UTC instant: Parquet can then skip data.
+    return landing.where(F.col("ingestion_time") > utc_instant(mark))
