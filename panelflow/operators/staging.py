@@ -110,3 +110,8 @@ def newer_than_mark(landing: DataFrame, mark) -> DataFrame:
     # The UTC wall clock orders exactly like the instant, so compare the stored
     # instant with the mark read as a UTC instant: Parquet can then skip data.
     return landing.where(F.col("ingestion_time") > utc_instant(mark))
+
+
+def has_pending(rows: DataFrame) -> bool:
+    """True when at least one landing row waits for staging (one-row probe)."""
+    return not rows.isEmpty()
