@@ -19,7 +19,8 @@ from panelflow.operators import facts as fx
 from panelflow.operators.dimension import build_dimension, merge_dimension, winners
 from panelflow.operators.mart import MART_VIEW, build_mart, publish_mart_view
 from panelflow.operators.quality import quality_report, raise_on_failures
-from panelflow.operators.staging import DEFAULT_PROCESSED_TIME, newer_than_mark, stage_landing_zone
+from panelflow.operators.staging import (DEFAULT_PROCESSED_TIME, has_pending, newer_than_mark,
+                                         stage_landing_zone)
 from panelflow.sources import schemas as S
 from panelflow.sources.landing import current_landing
 from panelflow.sources.tables import SegmentTable, VersionedTable, read_text, write_text
@@ -116,18 +117,17 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
     zone_current = current_landing(landing)
     pending_new = newer_than_mark(zone_current, mark)
     pending_old = newer_than_mark(legacy, mark)
-    staged = stage_landing_zone(pending_new, pending_old, processed_time)
-    info = {"mark_before": mark, "staged_rows": 0, "skipped": False}
-    new_mark = staged.agg(F.max("ingestion_time")).first()[0]
-    if new_mark is None:
+    info = {"mark_before": mark, "skipped": False}
+    if not (has_pending(pending_new) or has_pending(pending_old)):
         finished = read_text(spark, wh.marker)
         if finished is not None and finished.strip() == _mark_text(mark):
             info["skipped"] = True
-            mart = wh.publish(spark)
-            return mart, [], info
+            return wh.publish(spark), [], info
     else:
-        wh.staging.append(staged, "run-" + new_mark.strftime("%Y%m%dT%H%M%S%f"))
-        info["staged_rows"] = wh.staging.read(spark).count() - staging.count()
+        # Named after the mark it starts from: a retried run rewrites the same
+        # segment, a later run (whose mark moved) writes a new one.
+        segment = "after-" + ("none" if mark is None else mark.strftime("%Y%m%dT%H%M%S%f"))
+        wh.staging.append(stage_landing_zone(pending_new, pending_old, processed_time), segment)
     staging = wh.read_staging(spark)
     target = wh.dim.read(spark)
     merged = merge_dimension(target, winners(staging).withColumn(
@@ -143,6 +143,7 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
     report = quality_report(wh.read_tables(spark)).collect()
     final_mark = wh.read_staging(spark).agg(F.max("ingestion_time")).first()[0]
     write_text(spark, wh.marker, _mark_text(final_mark))
+    info["mark_after"] = final_mark
     if fail_on_test:
         raise_on_failures(report)
     return mart, report, info
