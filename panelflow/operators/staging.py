@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.functions.payload import (INT_FIELDS, TEXT_FIELDS, int_from_text, long_to_int,
+from panelflow.functions.payload import (INT_FIELDS, TEXT_FIELDS, int_from_text, is_json_object,
+                                         json_string_literal, long_to_int,
                                          parse_payload, payload_field, to_utc_wall_clock,
                                          utc_instant)
 from panelflow.sources.schemas import STAGING
@@ -35,22 +36,42 @@ def processed_time_column(processed_time) -> Column:
 PARSED = "_payload"
 
 
-def payload_columns_from_text(raw: Column, parsed: Column | None = None) -> list[Column]:
+TEXT_MODES = ("decoded", "json")
+
+
+def payload_columns_from_text(raw: Column, parsed: Column | None = None,
+                              text_mode: str = "decoded") -> list[Column]:
     """Typed staging payload columns from a JSON text body.
 
     Pass ``parsed`` (a column already holding :func:`parse_payload` of the
     body) so the JSON is decoded once per row, not once per field.
+    ``text_mode="json"`` keeps each text value as its JSON text (a string with
+    its quotes and escapes), the form a plain cast of the extracted JSON value
+    gives; ``"decoded"`` (the default) keeps the string itself.
     """
     parsed = parse_payload(raw) if parsed is None else parsed
-    texts = {col: payload_field(parsed, raw, key).alias(col) for key, col in TEXT_FIELDS}
+    if text_mode not in TEXT_MODES:
+        raise ValueError(f"text_mode must be one of {TEXT_MODES}")
+    if text_mode == "json":
+        body = F.try_parse_json(raw)
+        texts = {}
+        for key, col in TEXT_FIELDS:
+            value = F.try_variant_get(body, f"$.{key}", "variant")
+            texts[col] = F.when(is_json_object(parsed, raw) & value.isNotNull() & ~F.is_variant_null(value),
+                                F.to_json(value)).alias(col)
+    else:
+        texts = {col: payload_field(parsed, raw, key).alias(col) for key, col in TEXT_FIELDS}
     ints = {col: int_from_text(payload_field(parsed, raw, key), raw, key).alias(col)
             for key, col in INT_FIELDS}
     return _ordered(texts, ints)
 
 
-def payload_columns_from_struct(raw: Column) -> list[Column]:
+def payload_columns_from_struct(raw: Column, text_mode: str = "decoded") -> list[Column]:
     """Typed staging payload columns from a legacy struct body."""
-    texts = {col: raw.getField(key).alias(col) for key, col in TEXT_FIELDS}
+    if text_mode == "json":
+        texts = {col: json_string_literal(raw.getField(key)).alias(col) for key, col in TEXT_FIELDS}
+    else:
+        texts = {col: raw.getField(key).alias(col) for key, col in TEXT_FIELDS}
     ints = {"comic_num": long_to_int(raw.getField("num")).alias("comic_num")}
     for key, col in INT_FIELDS[1:]:
         ints[col] = int_from_text(raw.getField(key)).alias(col)
@@ -69,28 +90,28 @@ def audit_columns(processed_time) -> list[Column]:
 
 
 def stage_text_rows(landing: DataFrame, processed_time=DEFAULT_PROCESSED_TIME,
-                    keep: list[str] | None = None) -> DataFrame:
+                    keep: list[str] | None = None, text_mode: str = "decoded") -> DataFrame:
     """Stage current-form landing rows (JSON text bodies)."""
     extra = [F.col(c) for c in (keep or [])]
     decoded = landing.select("*", parse_payload(F.col("raw_json")).alias(PARSED))
-    return decoded.select(*payload_columns_from_text(F.col("raw_json"), F.col(PARSED)),
+    return decoded.select(*payload_columns_from_text(F.col("raw_json"), F.col(PARSED), text_mode),
                           *audit_columns(processed_time), *extra)
 
 
 def stage_struct_rows(legacy: DataFrame, processed_time=DEFAULT_PROCESSED_TIME,
-                      keep: list[str] | None = None) -> DataFrame:
+                      keep: list[str] | None = None, text_mode: str = "decoded") -> DataFrame:
     """Stage legacy landing rows (struct bodies)."""
     extra = [F.col(c) for c in (keep or [])]
-    return legacy.select(*payload_columns_from_struct(F.col("raw_json")),
+    return legacy.select(*payload_columns_from_struct(F.col("raw_json"), text_mode),
                          *audit_columns(processed_time), *extra)
 
 
 def stage_landing_zone(current: DataFrame, legacy: DataFrame,
                        processed_time=DEFAULT_PROCESSED_TIME,
-                       keep: list[str] | None = None) -> DataFrame:
+                       keep: list[str] | None = None, text_mode: str = "decoded") -> DataFrame:
     """Stage current landing rows and legacy rows into one staging frame."""
-    return stage_text_rows(current, processed_time, keep).unionByName(
-        stage_struct_rows(legacy, processed_time, keep))
+    return stage_text_rows(current, processed_time, keep, text_mode).unionByName(
+        stage_struct_rows(legacy, processed_time, keep, text_mode))
 
 
 def high_watermark(staging: DataFrame) -> DataFrame:

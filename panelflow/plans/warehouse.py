@@ -71,15 +71,16 @@ def _mark_text(mark) -> str:
 
 def full_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, root: str,
                  processed_time=DEFAULT_PROCESSED_TIME, seed: int = DEFAULT_SEED,
-                 fail_on_test: bool = False) -> tuple[DataFrame, list]:
+                 fail_on_test: bool = False, text_mode: str = "decoded") -> tuple[DataFrame, list]:
     """Rebuild staging, dimension, facts and mart from the landing zone alone.
 
     Returns the mart (read back from the written tables) and the quality
-    report rows.  ``root`` must be a new folder: a full refresh writes a new
+    report rows.  ``text_mode="json"`` stages text values as their JSON text
+    (quotes and escapes kept), which prices titles as the original warehouse did.  ``root`` must be a new folder: a full refresh writes a new
     warehouse instead of deleting the old one.
     """
     wh = Warehouse(root)
-    staged = stage_landing_zone(current_landing(landing), legacy, processed_time)
+    staged = stage_landing_zone(current_landing(landing), legacy, processed_time, text_mode=text_mode)
     wh.staging.append(staged, "full")
     dim = build_dimension(wh.read_staging(spark)).select(
         F.col("comic_num").cast("bigint").alias("comic_num"), *S.DIMENSION_COLUMNS[1:])
@@ -99,7 +100,7 @@ def full_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, roo
 
 def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, wh: Warehouse,
                         processed_time=DEFAULT_PROCESSED_TIME, seed: int = DEFAULT_SEED,
-                        fail_on_test: bool = False) -> tuple[DataFrame, list, dict]:
+                        fail_on_test: bool = False, text_mode: str = "decoded") -> tuple[DataFrame, list, dict]:
     """One scheduled run against the warehouse ``wh``.
 
     1. stage the landing-zone rows after the staging time mark (none: all);
@@ -127,7 +128,8 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
         # Named after the mark it starts from: a retried run rewrites the same
         # segment, a later run (whose mark moved) writes a new one.
         segment = "after-" + ("none" if mark is None else mark.strftime("%Y%m%dT%H%M%S%f"))
-        wh.staging.append(stage_landing_zone(pending_new, pending_old, processed_time), segment)
+        wh.staging.append(stage_landing_zone(pending_new, pending_old, processed_time, text_mode=text_mode),
+                          segment)
     staging = wh.read_staging(spark)
     target = wh.dim.read(spark)
     merged = merge_dimension(target, winners(staging).withColumn(

@@ -95,3 +95,35 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date(F.col("t"))).first()[0] == dt.date(2025, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_json_text_mode_keeps_quotes_and_escapes(spark):
+    out = {}
+    bodies = ['{"title": "Red Kite"}', '{"title": "Say \\"hi\\""}', '{"title": 5}', '{"title": null}', '{}',
+              '{"title": "Caf\\u00e9"}']
+    rows = [(i, b, 200, T0, "20250101_000000", T0) for i, b in enumerate(bodies)]
+    for r in stage_text_rows(spark.createDataFrame(rows, S.LANDING), keep=["request_id"],
+                             text_mode="json").collect():
+        out[r["request_id"]] = r["title"]
+    assert out == {0: '"Red Kite"', 1: '"Say \\"hi\\""', 2: "5", 3: None, 4: None, 5: '"Café"'}
+
+
+def test_json_text_mode_cost_matches_json_mode_cost_job(spark):
+    import os
+    from panelflow.operators.dimension import build_dimension
+    from panelflow.operators.facts import cost_rows, json_mode_cost_rows
+    from panelflow.operators.staging import stage_landing_zone
+    from panelflow.sources.landing import current_landing, read_landing, read_legacy
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    landing, legacy = read_landing(spark, folder), read_legacy(spark, folder)
+    staged = stage_landing_zone(current_landing(landing), legacy)
+    decoded = build_dimension(staged)
+    quoted = build_dimension(stage_landing_zone(current_landing(landing), legacy, text_mode="json"))
+    # Ties between versions break on the text, and quoted text can order differently,
+    # so compare the keys with a single candidate version.
+    single = {r[0] for r in staged.where("http_status = 200 and comic_num is not null")
+              .groupBy("comic_num").count().where("count = 1").collect()}
+    want = {r["comic_num"]: r["cost_euro"] for r in json_mode_cost_rows(decoded).collect()
+            if r["comic_num"] in single}
+    got = {r["comic_num"]: r["cost_euro"] for r in cost_rows(quoted).collect() if r["comic_num"] in single}
+    assert len(got) > 100 and got == want
