@@ -91,7 +91,7 @@ def replaced_losses(landing: DataFrame) -> DataFrame:
     old = rows.where(F.col("landed_at") < F.col("_newest")).groupBy("batch", "request_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("superseded_rows"),
         F.max((F.col("http_status") == 200).cast("int")).alias("_ok"))
-    current_ids = rows.where(F.col("landed_at") == F.col("_newest")).select("batch", "request_id")
+    current_ids = rows.where(F.col("landed_at") == F.col("_newest")).select("batch", "request_id").distinct()
     return old.join(current_ids, ["batch", "request_id"], "left_anti").select(
         "batch", "request_id", "superseded_rows", (F.col("_ok") == 1).alias("had_success"))
 

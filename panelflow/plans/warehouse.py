@@ -55,10 +55,14 @@ class Warehouse:
         return out
 
     def publish(self, spark: SparkSession, name: str = MART_VIEW) -> DataFrame:
-        """(Re-)register the mart view over the current table folders."""
+        """(Re-)register the mart view over the current table folders.
+
+        The view reads the fact folders when queried, so fact rows appended
+        later show up; a new dimension version needs a new registration.
+        """
         version = self.dim.current_version(spark)
         return publish_mart_view(spark, self.dim.version_path(version),
-                                 *[self.facts[n].segments(spark) for n in FACTS], name=name)
+                                 *[self.facts[n].view_paths(spark) for n in FACTS], name=name)
 
 
 def _segment_name() -> str:

@@ -95,6 +95,11 @@ class SegmentTable:
         return self.base + [f"{self.path}/{name}" for name in list_children(spark, self.path)
                             if exists(spark, f"{self.path}/{name}/{SUCCESS}")]
 
+    def view_paths(self, spark: SparkSession) -> list[str]:
+        """Paths for a view that also sees segments appended after it is created."""
+        own = [name for name in list_children(spark, self.path) if name.startswith("segment=")]
+        return self.base + ([f"{self.path}/segment=*"] if own else [])
+
     def append(self, df: DataFrame, segment: str) -> None:
         """Write ``df`` as segment ``segment``; rewriting a segment replaces it."""
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \

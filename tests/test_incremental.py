@@ -97,3 +97,14 @@ def test_full_refresh_matches_dimension_rules(spark):
                      | (F.col("total_view") != F.round("total_view"))
                      | (F.col("total_rating") != F.round("total_rating", 2)))
     assert bad.count() == 0
+
+
+def test_mart_view_sees_later_fact_rows(spark):
+    legacy = spark.createDataFrame([], S.LEGACY_LANDING)
+    warehouse = wh.Warehouse(tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    wh.incremental_refresh(spark, _landing(spark, [(1, _body(1, "One"), 200, 1, 1)]), legacy, warehouse)
+    view = warehouse.publish(spark)
+    assert view.where("comic_num = 1").count() == 1
+    extra = spark.createDataFrame([(1, 3.0)], S.REVIEWS)
+    warehouse.facts["comic_reviews"].append(extra, "later")
+    assert spark.table("mart_comic_metrics").where("comic_num = 1").count() == 2
