@@ -107,7 +107,8 @@ def file_inventory(landing: DataFrame, legacy: DataFrame) -> DataFrame:
     later_runs = Window.orderBy(F.unix_micros("ingestion_time")).rangeBetween(1, Window.unboundedFollowing)
     new = new.withColumn("superseded", F.col("landed_at") < F.max("landed_at").over(newest)) \
         .withColumn("late", F.coalesce(F.min("landed_at").over(later_runs) < F.col("landed_at"), F.lit(False))) \
-        .withColumn("delay_seconds", (F.unix_seconds("landed_at") - F.unix_seconds("ingestion_time")))
+        .withColumn("delay_seconds", ((F.unix_micros("landed_at") - F.unix_micros("ingestion_time"))
+                                      / F.lit(1_000_000)).cast("bigint"))
     old = legacy.groupBy("source_file").agg(
         F.max("ingestion_time").alias("ingestion_time"), F.count(F.lit(1)).alias("rows"),
         F.count(F.when(failed, 1)).alias("failed"), F.min("raw_json.num").alias("min_id"),

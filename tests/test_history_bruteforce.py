@@ -47,13 +47,16 @@ def _files(spark, data_dir):
     return out
 
 
-def replay(files, apply_mark=True):
-    staging, dim, cost, mark, skipped = [], {}, {}, None, []
+def replay(files, apply_mark=True, reasons=None):
+    staging, dim, cost, mark, skipped, staged_times = [], {}, {}, None, [], set()
     for run, (ing, key, rows) in enumerate(files):
         if apply_mark and mark is not None and not ing > mark:
             skipped.append(key)
+            if reasons is not None:
+                reasons[key] = "replaced_time" if ing in staged_times else "late"
         else:
             staging += [(run, r) for r in rows]
+            staged_times.add(ing)
             mark = ing if mark is None else max(mark, ing)
         best = {}
         for run_k, r in staging:
@@ -117,9 +120,14 @@ def test_as_of_replays_only_files_landed_by_then(spark):
 def test_skipped_files_match_literal_replay(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     files = _files(spark, data_dir)
-    _, _, skipped = replay(files)
+    reasons = {}
+    _, _, skipped = replay(files, reasons=reasons)
     landing, legacy = read_landing(spark, data_dir), read_legacy(spark, data_dir)
     got = hx.skipped_rows(landing, legacy)
+    got_reasons = {(r["batch"], r["landed_at"]): r["reason"]
+                   for r in got.where(F.col("landed_at").isNotNull()).collect()}
+    assert got_reasons == {(k[2], k[1]): v for k, v in reasons.items() if k[0] == 1}
+    assert set(reasons.values()) == {"late", "replaced_time"}
     want_rows = sum(len(rows) for _, key, rows in files if key in skipped)
     assert got.count() == want_rows
     new_skipped = {(k[2], k[1]) for k in skipped if k[0] == 1}
