@@ -62,35 +62,68 @@ def test_plan(tables: dict[str, DataFrame]) -> list[tuple[str, str, str, DataFra
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per test: table_name, column_name, check_name, failures, passed.
 
-    Not-null and range tests of a table share one scan through conditional
-    counts; unique and relationship tests each aggregate or anti-join once.
+    Two grouped passes do all fifteen tests: the dimension grouped by key, and
+    the three facts, tagged and unioned, grouped by (table, key) with their
+    measure checks as conditional counts.  The fact keys then meet the
+    distinct dimension keys in one join, so each table is read once however
+    many tests it has.
     """
-    parts = []
     dim = tables["comic_dim"]
-    counts = {"comic_dim": dim.agg(
-        F.count(F.when(F.col("comic_num").isNull(), 1)).alias("comic_num:not_null"),
-        F.count(F.when(F.col("safe_title").isNull(), 1)).alias("safe_title:not_null"))}
+    per_dim_key = dim.groupBy("comic_num").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("safe_title").isNull(), 1)).alias("null_title"))
+    dim_row = per_dim_key.agg(
+        F.count(F.when(F.col("comic_num").isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(F.col("comic_num").isNull(), F.col("n"))), F.lit(0)).alias("key_null"),
+        F.coalesce(F.sum("null_title"), F.lit(0)).alias("title_null"))
+    dim_rows = dim_row.select(F.explode(F.array(
+        _test_row("comic_dim", "comic_num", "unique", F.col("unique")),
+        _test_row("comic_dim", "comic_num", "not_null", F.col("key_null")),
+        _test_row("comic_dim", "safe_title", "not_null", F.col("title_null")))).alias("r")).select("r.*")
+
+    parts = []
     for name, measure in FACT_MEASURES.items():
-        aggs = [F.count(F.when(F.col("comic_num").isNull(), 1)).alias("comic_num:not_null")]
-        if name != "comic_cost":
-            aggs.append(F.count(F.when(F.col(measure).isNull(), 1)).alias(f"{measure}:not_null"))
-        if name == "comic_reviews":
-            aggs.append(F.count(F.when(F.col(measure).isNotNull()
-                                       & ~F.col(measure).between(RATING_MIN, RATING_MAX), 1))
-                        .alias(f"{measure}:accepted_range"))
-        counts[name] = tables[name].agg(*aggs)
-    for table, column, check, violations in test_plan(tables):
-        if check in ("not_null", "accepted_range"):
-            failures = counts[table].select(F.col(f"`{column}:{check}`").alias("failures"))
-        else:
-            failures = violations.agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(failures.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                                     F.lit(check).alias("check_name"),
-                                     F.col("failures").cast("bigint").alias("failures")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+        m = F.col(measure)
+        out_of_range = m.isNotNull() & ~m.between(RATING_MIN, RATING_MAX) if name == "comic_reviews" \
+            else F.lit(False)
+        parts.append(tables[name].select(F.lit(name).alias("table_name"), F.col("comic_num").cast("bigint").alias("k"),
+                                         m.isNull().alias("_m_null"), out_of_range.alias("_m_range")))
+    facts = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    per_key = facts.groupBy("table_name", "k").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_m_null"), 1)).alias("m_null"),
+        F.count(F.when(F.col("_m_range"), 1)).alias("m_range"))
+    dim_keys = dim.select(F.col("comic_num").cast("bigint").alias("k")).where(F.col("k").isNotNull()) \
+        .distinct().withColumn("_in_dim", F.lit(True))
+    joined = per_key.join(dim_keys, "k", "left")
+    per_table = joined.groupBy("table_name").agg(
+        F.count(F.when(F.col("k").isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).alias("key_null"),
+        F.coalesce(F.sum(F.when(F.col("k").isNotNull() & F.col("_in_dim").isNull(), F.col("n"))),
+                   F.lit(0)).alias("orphans"),
+        F.sum("m_null").alias("m_null"), F.sum("m_range").alias("m_range"))
+    names = list(FACT_MEASURES)
+    all_tables = F.array(*[F.lit(n) for n in names])
+    present = per_table.select("table_name")
+    # Tables without rows still get their tests (with zero failures).
+    grid = present.sparkSession.range(1).select(F.explode(all_tables).alias("table_name"))
+    per_table = grid.join(per_table, "table_name", "left").na.fill(0)
+    fact_rows = per_table.select(F.explode(F.array(
+        _test_row(F.col("table_name"), "comic_num", "unique", F.col("unique")),
+        _test_row(F.col("table_name"), "comic_num", "not_null", F.col("key_null")),
+        _test_row(F.col("table_name"), "comic_num", "relationships", F.col("orphans")),
+        F.when(F.col("table_name") == "comic_views",
+               _test_row(F.col("table_name"), "total_view", "not_null", F.col("m_null"))),
+        F.when(F.col("table_name") == "comic_reviews",
+               _test_row(F.col("table_name"), "total_rating", "not_null", F.col("m_null"))),
+        F.when(F.col("table_name") == "comic_reviews",
+               _test_row(F.col("table_name"), "total_rating", "accepted_range", F.col("m_range"))))).alias("r")) \
+        .where(F.col("r").isNotNull()).select("r.*")
+    return dim_rows.unionByName(fact_rows).withColumn("passed", F.col("failures") == 0)
+
+
+def _test_row(table, column: str, check: str, failures):
+    table = F.lit(table) if isinstance(table, str) else table
+    return F.struct(table.alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
+                    failures.cast("bigint").alias("failures"))
 
 
 def unique_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
