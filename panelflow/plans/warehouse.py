@@ -65,6 +65,21 @@ class Warehouse:
                                  *[self.facts[n].view_paths(spark) for n in FACTS], name=name)
 
 
+def _write_together(writes: list[tuple[SegmentTable, DataFrame]], segment: str) -> None:
+    """Append to several tables at once: independent jobs share the cluster.
+
+    Each append is its own Spark job; submitting them from threads lets the
+    scheduler run their stages side by side.  Any failure is raised after
+    all finished; a rerun computes only the rows still missing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(table.append, df, segment) for table, df in writes]
+        for f in futures:
+            f.result()
+
+
 def _segment_name() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -91,9 +106,9 @@ def full_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, roo
     wh.dim.write(spark, dim)
     dim = wh.dim.read(spark)
     keys = dim.select("comic_num").distinct()
-    wh.facts["comic_cost"].append(fx.cost_rows(dim), "full")
-    wh.facts["comic_views"].append(fx.view_rows(keys, seed), "full")
-    wh.facts["comic_reviews"].append(fx.review_rows(keys, seed), "full")
+    _write_together([(wh.facts["comic_cost"], fx.cost_rows(dim)),
+                     (wh.facts["comic_views"], fx.view_rows(keys, seed)),
+                     (wh.facts["comic_reviews"], fx.review_rows(keys, seed))], "full")
     mart = wh.publish(spark)
     report = quality_report(wh.read_tables(spark)).collect()
     write_text(spark, wh.marker, "full")
@@ -142,9 +157,10 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
     dim = wh.dim.read(spark)
     tables = wh.read_tables(spark)
     segment = _segment_name()
-    wh.facts["comic_cost"].append(fx.new_cost_rows(dim, tables["comic_cost"]), segment)
-    wh.facts["comic_views"].append(fx.new_view_rows(dim, tables["comic_views"], seed), segment)
-    wh.facts["comic_reviews"].append(fx.new_review_rows(dim, tables["comic_reviews"], seed), segment)
+    _write_together([
+        (wh.facts["comic_cost"], fx.new_cost_rows(dim, tables["comic_cost"])),
+        (wh.facts["comic_views"], fx.new_view_rows(dim, tables["comic_views"], seed)),
+        (wh.facts["comic_reviews"], fx.new_review_rows(dim, tables["comic_reviews"], seed))], segment)
     mart = wh.publish(spark)
     report = quality_report(wh.read_tables(spark)).collect()
     final_mark = wh.read_staging(spark).agg(F.max("ingestion_time")).first()[0]

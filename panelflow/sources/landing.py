@@ -96,9 +96,16 @@ def unified_landing(landing: DataFrame, legacy: DataFrame) -> DataFrame:
     return current.unionByName(old)
 
 
-def write_unified_landing(unified: DataFrame, path: str) -> None:
-    """Write the unified landing as a dataset partitioned by batch."""
-    unified.repartition("batch").write.mode("overwrite").partitionBy("batch").parquet(path)
+def write_unified_landing(unified: DataFrame, path: str, writers_per_batch: int = 8) -> None:
+    """Write the unified landing as a dataset partitioned by batch.
+
+    Rows are spread over ``writers_per_batch`` tasks per batch by a hash of
+    the row, so one huge batch is written by several tasks while a small one
+    still gets few files; the hash keeps the layout stable when a task is
+    retried.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in LANDING_COLUMNS]), F.lit(writers_per_batch))
+    unified.repartition(F.col("batch"), spread).write.mode("overwrite").partitionBy("batch").parquet(path)
 
 
 def read_unified_landing(spark: SparkSession, path: str) -> DataFrame:
