@@ -196,3 +196,18 @@ def with_quarantine_reason(zone_text: DataFrame) -> DataFrame:
 def quarantine(zone_text: DataFrame) -> DataFrame:
     """Successful responses that cannot be staged cleanly, with the broken rule."""
     return with_quarantine_reason(zone_text).where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+def delay_daily(inventory: DataFrame) -> DataFrame:
+    """Per UTC day of run time: landed files, median and greatest delay, late files.
+
+    Built on the file inventory (one row per landed file), so the exact
+    median is over a day's files, a set bounded by the schedule.
+    """
+    files = inventory.where(F.col("landed_at").isNotNull())
+    return files.groupBy(utc_date(F.col("ingestion_time")).alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("files"),
+        F.median("delay_seconds").cast("double").alias("median_delay_seconds"),
+        F.max("delay_seconds").cast("bigint").alias("max_delay_seconds"),
+        F.count(F.when(F.col("late"), 1)).cast("bigint").alias("late_files"),
+        F.count(F.when(F.col("superseded"), 1)).cast("bigint").alias("superseded_files"))

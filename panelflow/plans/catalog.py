@@ -432,3 +432,8 @@ def unified_arrival_rows(landing: DataFrame, legacy: DataFrame) -> DataFrame:
     new_rows, old_rows = rows_with_file(landing, legacy, files)
     return new_rows.select(*LANDING_COLUMNS, "file_seq").unionByName(
         legacy_as_landing(old_rows, keep=["file_seq"]))
+
+
+def landing_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long runs took to land, per UTC day of run time, with late and replaced files."""
+    return lr.delay_daily(lr.file_inventory(*_zone(spark, data_dir)))

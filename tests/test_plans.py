@@ -59,3 +59,16 @@ def test_gate_sees_pending_rows(spark):
     landing = read_landing(spark, _dir())
     assert has_pending(landing)
     assert not has_pending(newer_than_mark(landing, dt.datetime(2100, 1, 1)))
+
+
+def test_per_key_choices_aggregate_partially_without_windows(spark):
+    from panelflow.operators.history import run_sequence
+
+    landing, legacy = read_landing(spark, _dir()), read_legacy(spark, _dir())
+    for df in (build_dimension(stage_landing_zone(current_landing(landing), legacy)),
+               run_sequence(landing, legacy)):
+        plan = _plan(df)
+        assert "partial_max" in plan
+        windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "comic_num" in line
+                   and "windowspecdefinition" in line]
+        assert not windows
