@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.functions.measures import DEFAULT_SEED
+from panelflow.functions.payload import utc_wall_clock
 from panelflow.operators import facts as fx
 from panelflow.operators.dimension import build_dimension, merge_dimension, winners
 from panelflow.operators.mart import MART_VIEW, build_mart, publish_mart_view
@@ -88,6 +89,7 @@ def _mark_text(mark) -> str:
     return "" if mark is None else mark.isoformat()
 
 
+
 def full_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, root: str,
                  processed_time=DEFAULT_PROCESSED_TIME, seed: int = DEFAULT_SEED,
                  fail_on_test: bool = False, text_mode: str = "decoded") -> tuple[DataFrame, list]:
@@ -111,7 +113,7 @@ def full_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, roo
                      (wh.facts["comic_reviews"], fx.review_rows(keys, seed))], "full")
     mart = wh.publish(spark)
     report = quality_report(wh.read_tables(spark)).collect()
-    write_text(spark, wh.marker, "full")
+    write_text(spark, wh.marker, _mark_text(wh.read_staging(spark).agg(F.max("ingestion_time")).first()[0]))
     if fail_on_test:
         raise_on_failures(report)
     return mart, report
@@ -119,7 +121,8 @@ def full_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, roo
 
 def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, wh: Warehouse,
                         processed_time=DEFAULT_PROCESSED_TIME, seed: int = DEFAULT_SEED,
-                        fail_on_test: bool = False, text_mode: str = "decoded") -> tuple[DataFrame, list, dict]:
+                        fail_on_test: bool = False, text_mode: str = "decoded",
+                        rerank: str = "all") -> tuple[DataFrame, list, dict]:
     """One scheduled run against the warehouse ``wh``.
 
     1. stage the landing-zone rows after the staging time mark (none: all);
@@ -131,7 +134,15 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
     When nothing is pending and the last run finished, the run stops after
     step 1 and changes nothing.  A run that stopped after staging is finished
     by the next one, which sees the marker behind the staging mark.
+
+    ``rerank="new"`` ranks only the rows staged after the last finished run
+    instead of all staging.  New rows carry a later processed_time, so they
+    win for their keys and every other key keeps the winner it already has;
+    when the dimension was built by these jobs the result is the same, at the
+    cost of the new rows instead of the whole staging history.
     """
+    if rerank not in ("all", "new"):
+        raise ValueError("rerank must be 'all' or 'new'")
     staging = wh.read_staging(spark)
     mark = staging.agg(F.max("ingestion_time")).first()[0]
     zone_current = current_landing(landing)
@@ -150,6 +161,11 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
         wh.staging.append(stage_landing_zone(pending_new, pending_old, processed_time, text_mode=text_mode),
                           segment)
     staging = wh.read_staging(spark)
+    if rerank == "new":
+        finished = read_text(spark, wh.marker)
+        if finished:
+            since = dt.datetime.fromisoformat(finished.strip())
+            staging = staging.where(F.col("ingestion_time") > utc_wall_clock(since))
     target = wh.dim.read(spark)
     merged = merge_dimension(target, winners(staging).withColumn(
         "comic_num", F.col("comic_num").cast("bigint")))

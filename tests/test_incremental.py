@@ -108,3 +108,18 @@ def test_mart_view_sees_later_fact_rows(spark):
     extra = spark.createDataFrame([(1, 3.0)], S.REVIEWS)
     warehouse.facts["comic_reviews"].append(extra, "later")
     assert spark.table("mart_comic_metrics").where("comic_num = 1").count() == 2
+
+
+def test_ranking_only_new_rows_matches_full_rerank_on_a_consistent_warehouse(spark):
+    from panelflow.sources.landing import read_landing, read_legacy
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    landing, legacy = read_landing(spark, data_dir), read_legacy(spark, data_dir)
+    early = landing.where(F.col("ingestion_time") < F.lit("2025-07-01 00:00:00").cast("timestamp"))
+    marts = []
+    for mode in ("all", "new"):
+        house = wh.Warehouse(tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+        wh.full_refresh(spark, early, legacy, house.root)
+        wh.incremental_refresh(spark, landing, legacy, house, rerank=mode)
+        marts.append(spark_rows(wh.mart_of(spark, house)))
+    assert len(marts[0]) > 100
+    assert_same_bag(marts[0], marts[1])
