@@ -60,3 +60,38 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the work root for one job run."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make this package importable on executors, wherever they run.
+
+    Zips the package in memory, writes the archive into the shared work
+    folder and adds it to the Python path of every executor (once per
+    SparkContext).  Returns the archive path.
+    """
+    import io
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_panelflow_archive", None)
+    if shipped:
+        return shipped
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    path = f"{work_root(spark)}/_pyfiles/panelflow-{uuid.uuid4().hex[:12]}.zip"
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(jpath, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(path)
+    sc._panelflow_archive = path
+    return path

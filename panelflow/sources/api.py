@@ -62,6 +62,10 @@ def fetch_records(ids: DataFrame, url_template: str, transport: Transport,
     ``ids`` has one column ``id``.  Every action on the result repeats the
     requests, so write it once (:func:`land_batch`) and read the landing back.
     """
+    from panelflow.session import ship_package
+
+    ship_package(ids.sparkSession)
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []

@@ -42,6 +42,18 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of sub-folders ``<prefix>*`` of ``path`` whose write finished.
+
+    One glob for ``<path>/<prefix>*/_SUCCESS`` instead of a check per folder.
+    """
+    fs, jpath = _fs(spark, f"{path}/{prefix}*/{SUCCESS}")
+    found = fs.globStatus(jpath)
+    if found is None:
+        return []
+    return sorted(st.getPath().getParent().getName() for st in found)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
@@ -92,8 +104,7 @@ class SegmentTable:
         self.base = list(base or [])
 
     def segments(self, spark: SparkSession) -> list[str]:
-        return self.base + [f"{self.path}/{name}" for name in list_children(spark, self.path)
-                            if exists(spark, f"{self.path}/{name}/{SUCCESS}")]
+        return self.base + [f"{self.path}/{name}" for name in committed_children(spark, self.path, "segment=")]
 
     def view_paths(self, spark: SparkSession) -> list[str]:
         """Paths for a view that also sees segments appended after it is created."""
@@ -125,9 +136,7 @@ class VersionedTable:
 
     def versions(self, spark: SparkSession) -> list[int]:
         out = [0] if self.base else []
-        for name in list_children(spark, self.path):
-            if name.startswith("v=") and exists(spark, f"{self.path}/{name}/{SUCCESS}"):
-                out.append(int(name[2:]))
+        out += [int(name[2:]) for name in committed_children(spark, self.path, "v=")]
         return sorted(out)
 
     def current_version(self, spark: SparkSession) -> int | None:

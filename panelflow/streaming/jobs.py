@@ -10,6 +10,7 @@ output instead of adding it twice.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,34 @@ def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     return writer.start()
 
 
+@contextmanager
+def _micro_batch_parallelism(spark: SparkSession):
+    """Shuffle into one partition per core while a micro-batch writes.
+
+    A micro-batch holds a file or a few; shuffling it into the session's
+    default partition count would cost more in task overhead than the work.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _start_stateful(spark: SparkSession, writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
+    """Start a query with state, one state partition per core of the cluster.
+
+    The state partition count is fixed in the checkpoint by the first start;
+    sizing it by the cluster's parallelism instead of the session's shuffle
+    setting keeps each micro-batch from committing hundreds of tiny stores.
+    Restarts reuse the checkpoint's count whatever the session says.
+    """
+    with _micro_batch_parallelism(spark):
+        return _start(writer, checkpoint, trigger)
+
+
 def _batch_table(path: str, schema) -> VersionedTable:
     return VersionedTable(path, schema)
 
@@ -71,7 +100,8 @@ def status_counts(spark: SparkSession, arrivals: DataFrame, out: str, checkpoint
         table.write(spark, batch.select("batch", "http_status", F.col("requests").cast("bigint")),
                     version=batch_id + 1)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
+    return _start_stateful(spark, counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint,
+                           trigger)
 
 
 def read_latest(spark: SparkSession, out: str, schema) -> DataFrame:
@@ -103,12 +133,17 @@ def hourly_fetch_counts(spark: SparkSession, arrivals: DataFrame, out: str, chec
     table = _batch_table(out, HOURLY)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        with _micro_batch_parallelism(spark):
+            _merge_windows(batch, batch_id)
+
+    def _merge_windows(batch: DataFrame, batch_id: int) -> None:
         prev = _previous_version(spark, table, batch_id)
         old = table.read(spark, prev) if prev is not None else spark.createDataFrame([], HOURLY)
         merged = old.join(batch.select("window_start"), "window_start", "left_anti").unionByName(batch)
         table.write(spark, merged, version=batch_id + 1)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
+    return _start_stateful(spark, counts.writeStream.outputMode("update").foreachBatch(write), checkpoint,
+                           trigger)
 
 
 # ---------------------------------------------------------------- dedup
@@ -125,7 +160,7 @@ def landing_dedup(spark: SparkSession, arrivals: DataFrame, out: str, checkpoint
     distinct = arrivals.withWatermark("landed_at", "1 day").dropDuplicates(LANDING_COLUMNS) \
         .select(*LANDING_COLUMNS)
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", out)
-    return _start(writer, checkpoint, trigger)
+    return _start_stateful(spark, writer, checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- new comic feed
@@ -147,6 +182,10 @@ def new_comic_feed(spark: SparkSession, arrivals: DataFrame, out: str, checkpoin
     table = SegmentTable(out, FEED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        with _micro_batch_parallelism(spark):
+            _announce(batch, batch_id)
+
+    def _announce(batch: DataFrame, batch_id: int) -> None:
         ok = batch.where(F.col("http_status") == 200)
         staged = stage_text_rows(ok, keep=["batch", "landed_at"]).where(F.col("comic_num").isNotNull())
         first = staged.groupBy("comic_num").agg(F.min(F.struct("landed_at", "batch")).alias("f"))
@@ -160,7 +199,7 @@ def new_comic_feed(spark: SparkSession, arrivals: DataFrame, out: str, checkpoin
             cand = cand.join(done.select("comic_num"), "comic_num", "left_anti")
         table.append(cand, f"{batch_id:012d}")
 
-    return _start(arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start_stateful(spark, arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def _segments_before(spark: SparkSession, table: SegmentTable, batch_id: int):
@@ -189,6 +228,10 @@ def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str
     cost = SegmentTable(f"{root}/comic_cost", S.COST)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        with _micro_batch_parallelism(spark):
+            _refresh_batch(batch, batch_id)
+
+    def _refresh_batch(batch: DataFrame, batch_id: int) -> None:
         stamp = F.timestamp_add("SECOND", F.col("file_seq"), utc_instant(STREAM_PROCESSED_BASE))
         segment = f"{batch_id:012d}"
         staging.append(stage_text_rows(batch, processed_time=stamp, keep=["file_seq"]).drop("file_seq"), segment)
@@ -209,7 +252,7 @@ def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str
         cost.append(new_keys.select("comic_num", cost_euro(F.col("first.safe_title")).alias("cost_euro")), segment)
         per_key.unpersist()
 
-    return _start(arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start_stateful(spark, arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def _merge_batch(old: DataFrame, per_key: DataFrame) -> DataFrame:
