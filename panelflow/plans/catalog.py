@@ -138,7 +138,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_folder(spark, "quarantine")
     # Judge every row once and keep the verdict: filtering the live plan on the
     # verdict would push the filter below the JSON decoding and decode again.
-    lr.with_quarantine_reason(zone).write.mode("overwrite").parquet(f"{root}/judged")
+    lr.with_quarantine_reason(zone).write.mode("errorifexists").parquet(f"{root}/judged")
     judged = spark.read.parquet(f"{root}/judged")
     bad_rows = judged.where(F.col("reason").isNotNull()).select(*lr.QUARANTINE_COLUMNS)
     bad = SegmentTable(f"{root}/quarantine", bad_rows.schema)
@@ -266,7 +266,7 @@ def refresh_run_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_sequence(spark: SparkSession, result: DataFrame, purpose: str) -> DataFrame:
     """Keep the replay's dimension and cost fact as tables and read them back."""
     root = fresh_folder(spark, purpose)
-    result.write.mode("overwrite").parquet(f"{root}/dim_with_cost")
+    result.write.mode("errorifexists").parquet(f"{root}/dim_with_cost")
     out = spark.read.parquet(f"{root}/dim_with_cost")
     return out.select(F.col("comic_num").cast("int").alias("comic_num"), *hx.SEQUENCE_COLUMNS[1:])
 

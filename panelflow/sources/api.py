@@ -96,6 +96,8 @@ class InvalidResponse(RuntimeError):
 def land_batch(spark: SparkSession, rows: DataFrame, root: str) -> str:
     """Write one run's landing rows as ``<root>/batch=<label>`` and return the path.
 
+    A batch that already finished is left as it is: rerunning a logical time
+    does nothing, and the ids it would have added are fetched by the next run.
     The write is the only action on the fetch.  A successful response with a
     body that is not a JSON object fails the run after the write, before the
     cursor can move, so nothing is silently lost.
@@ -104,6 +106,9 @@ def land_batch(spark: SparkSession, rows: DataFrame, root: str) -> str:
     if label is None:
         return ""
     path = f"{root.rstrip('/')}/batch={label['batch']}"
+    from panelflow.sources.tables import exists
+    if exists(spark, f"{path}/_SUCCESS"):
+        return path
     rows.select(*LANDING_COLUMNS).write.mode("overwrite").parquet(path)
     landed = spark.read.schema(LANDING).parquet(path)
     raw = F.col("raw_json")

@@ -97,7 +97,7 @@ def unified_landing(landing: DataFrame, legacy: DataFrame) -> DataFrame:
 
 
 def write_unified_landing(unified: DataFrame, path: str, writers_per_batch: int = 8) -> None:
-    """Write the unified landing as a dataset partitioned by batch.
+    """Write the unified landing as a dataset partitioned by batch into a new folder.
 
     Rows are spread over ``writers_per_batch`` tasks per batch by a hash of
     the row, so one huge batch is written by several tasks while a small one
@@ -105,7 +105,7 @@ def write_unified_landing(unified: DataFrame, path: str, writers_per_batch: int
     retried.
     """
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in LANDING_COLUMNS]), F.lit(writers_per_batch))
-    unified.repartition(F.col("batch"), spread).write.mode("overwrite").partitionBy("batch").parquet(path)
+    unified.repartition(F.col("batch"), spread).write.mode("errorifexists").partitionBy("batch").parquet(path)
 
 
 def read_unified_landing(spark: SparkSession, path: str) -> DataFrame:

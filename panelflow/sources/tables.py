@@ -111,10 +111,19 @@ class SegmentTable:
         own = [name for name in list_children(spark, self.path) if name.startswith("segment=")]
         return self.base + ([f"{self.path}/segment=*"] if own else [])
 
-    def append(self, df: DataFrame, segment: str) -> None:
-        """Write ``df`` as segment ``segment``; rewriting a segment replaces it."""
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
-            .parquet(f"{self.path}/segment={segment}")
+    def append(self, df: DataFrame, segment: str) -> bool:
+        """Write ``df`` as segment ``segment``; returns False when it was already there.
+
+        A finished segment is never rewritten: callers name segments so that
+        their content is fixed by the name (a micro-batch id, the mark a run
+        starts from), so a replay can skip it.  Only the leftovers of an
+        unfinished write of the same segment are replaced.
+        """
+        target = f"{self.path}/segment={segment}"
+        if exists(df.sparkSession, f"{target}/{SUCCESS}"):
+            return False
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
+        return True
 
     def read(self, spark: SparkSession) -> DataFrame:
         paths = self.segments(spark)
@@ -144,12 +153,19 @@ class VersionedTable:
         return versions[-1] if versions else None
 
     def write(self, spark: SparkSession, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a new version (or rewrite ``version``) and return its number."""
+        """Write ``df`` as a new version (or as ``version``) and return its number.
+
+        A finished version is never rewritten; writing an explicit version
+        that already finished (a replayed micro-batch) is skipped.  Only the
+        leftovers of an unfinished write of the same version are replaced.
+        """
         if version is None:
             current = self.current_version(spark)
             version = 1 if current is None else current + 1
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
-            .parquet(f"{self.path}/v={version:08d}")
+        target = f"{self.path}/v={version:08d}"
+        if exists(spark, f"{target}/{SUCCESS}"):
+            return version
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
         return version
 
     def version_path(self, version: int) -> str:
