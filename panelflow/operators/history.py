@@ -153,15 +153,28 @@ def title_versions(staging: DataFrame, landing_staged: DataFrame) -> DataFrame:
 def title_changes(versions: DataFrame) -> DataFrame:
     """Consecutive versions of a comic whose titles differ.
 
-    The window runs over distinct titles per run only; a comic requested in
-    every run has a few of them per run, so no key outgrows one task.
+    Neighbours are found inside (comic, UTC day of the run) groups, which the
+    polling schedule keeps small; the first version of a day is compared with
+    the last version of the comic's previous day through a table of one row
+    per comic and day.  No window ever holds a comic's whole history.
     """
-    order = Window.partitionBy("comic_num").orderBy("ingestion_time", "src", "processed_time", "title")
-    prev = versions.withColumn("old_title", F.lag("title").over(order)) \
-        .withColumn("_n", F.row_number().over(order))
-    return prev.where((F.col("_n") > 1) & ~F.col("old_title").eqNullSafe(F.col("title"))).select(
-        "comic_num", F.col("ingestion_time").alias("changed_at"), "old_title",
-        F.col("title").alias("new_title"))
+    order = ["ingestion_time", "src", "processed_time", "title"]
+    v = versions.withColumn("_day", F.to_date("ingestion_time"))
+    in_day = Window.partitionBy("comic_num", "_day").orderBy(*order)
+    within = v.withColumn("old_title", F.lag("title").over(in_day)) \
+        .withColumn("_n", F.row_number().over(in_day)) \
+        .where((F.col("_n") > 1) & ~F.col("old_title").eqNullSafe(F.col("title"))) \
+        .select("comic_num", F.col("ingestion_time").alias("changed_at"), "old_title",
+                F.col("title").alias("new_title"))
+    edges = v.groupBy("comic_num", "_day").agg(F.min(F.struct(*order)).alias("first"),
+                                               F.max(F.struct(*order)).alias("last"))
+    by_day = Window.partitionBy("comic_num").orderBy("_day")
+    across = edges.withColumn("_prev_title", F.lag("last.title").over(by_day)) \
+        .withColumn("_has_prev", F.lag("_day").over(by_day).isNotNull()) \
+        .where(F.col("_has_prev") & ~F.col("_prev_title").eqNullSafe(F.col("first.title"))) \
+        .select("comic_num", F.col("first.ingestion_time").alias("changed_at"),
+                F.col("_prev_title").alias("old_title"), F.col("first.title").alias("new_title"))
+    return within.unionByName(across)
 
 
 def latest_versions(staging: DataFrame, landing_staged: DataFrame) -> DataFrame:
