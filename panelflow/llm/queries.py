@@ -2,15 +2,52 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelflow.llm import near_dedup
+from panelflow.llm import near_dedup, packing, quality, substring_dedup, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their distinct runs of four words."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), width=4, percent=80)
+
+
+def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and longest-match tokens of every document."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"),
+                                     _vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document loses to passages of 13 words held by earlier documents."""
+    cut = substring_dedup.cut_repeats(_table(spark, folder, "documents"))
+    words = F.regexp_replace(F.trim(F.col("text"), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+", " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all documents by a classifier that never sees the held-out quarter's labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    trees = quality.train(docs, labels.filter(~held_out))
+    return quality.scored(docs.select("doc_id", "text"), trees).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
