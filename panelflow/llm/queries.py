@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.llm import near_dedup, packing, quality, substring_dedup, token_counts
+from panelflow.llm import (
+    exact_search, near_dedup, packing, piece_codec, quality, sharding, site_lines, substring_dedup, token_counts,
+    vector_dedup,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,11 +22,45 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes, equal texts together."""
+    return sharding.shard(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of all web pages without the lines that more than a tenth of their host's pages hold."""
+    host = F.lower(F.expr("try_parse_url(url, 'HOST')"))
+    pages = _table(spark, folder, "pages").select(
+        "page_id", "url", host.alias("host"), site_lines.html_lines(F.col("html")).alias("text"))
+    return site_lines.drop_boilerplate(pages, F.col("host"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 80 % of their distinct runs of four words."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), width=4, percent=80)
 
 
+def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector id, on components in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = _table(spark, folder, "embeddings").filter(exact_search.finite(F.col("embedding")))
+    return exact_search.top_k(vectors.select("vec_id", steps.alias("embedding")), F.col("vec_id") % 20 == 0).select(
+        "query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label linked by a cosine of 0.93 or more."""
+    return vector_dedup.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    return piece_codec.encode(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model")).select(
+        "doc_id", F.size("ids").alias("n_ids"), "ids")
+
+
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and longest-match tokens of every document."""
     return token_counts.count_tokens(_table(spark, folder, "documents"),
