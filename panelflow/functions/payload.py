@@ -25,35 +25,32 @@ TEXT_FIELDS = [("title", "title"), ("safe_title", "safe_title"), ("img", "image_
 INT_FIELDS = [("num", "comic_num"), ("year", "release_year"),
               ("month", "release_month"), ("day", "release_day")]
 
-CORRUPT = "_corrupt_record"
-
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def payload_schema() -> T.StructType:
-    """Every payload key read as text, plus a column that flags invalid JSON.
-
-    Integers are read as text too: a typed field would silently turn a quoted
-    number such as "2020" into NULL.
-    """
-    fields = [T.StructField(k, T.StringType()) for k in EXPECTED_PAYLOAD_KEYS]
-    fields.append(T.StructField(CORRUPT, T.StringType()))
-    return T.StructType(fields)
+# Closes the array that a body is parsed in; see parse_payload.
+_END = "end of response body"
 
 
-def parse_payload(raw: Column) -> Column:
-    """Parse a JSON body into a struct of text fields plus ``_corrupt_record``.
+def parse_payload(raw: Column, keys: list[str] = EXPECTED_PAYLOAD_KEYS) -> Column:
+    """Parse a JSON body into a struct of text fields; NULL unless it is exactly one JSON object.
 
-    A body that is not a JSON object (truncated text, an array, an HTML page)
-    fills ``_corrupt_record``; callers treat it as having no fields.
+    Every key is read as text: a typed field would silently turn a quoted number
+    such as "2020" into NULL.  The parser ignores what follows the first value, so
+    the body is parsed as the first element of an array that ends in a known second
+    one; truncated, empty, repeated or trailing content cannot give that array.
     """
-    return F.from_json(raw, payload_schema(), {"columnNameOfCorruptRecord": CORRUPT,
-                                               "mode": "PERMISSIVE"})
+    schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in [*keys, _END]]))
+    elements = F.from_json(F.concat(F.lit("["), raw, F.lit(f'\n,{{"{_END}": "yes"}}]')), schema,
+                           {"allowSingleQuotes": "false"})
+    # the lambda's variable holds the elements, so the text is decoded once
+    return F.transform(F.array(elements), lambda x: F.when(
+        (F.size(x) == 2) & x[0].isNotNull() & x[0][_END].isNull() & (x[1][_END] == "yes"), x[0]))[0]
 
 
 def is_json_object(parsed: Column, raw: Column) -> Column:
     """True when the body parsed as a JSON object."""
-    return raw.isNotNull() & parsed.getField(CORRUPT).isNull()
+    return raw.isNotNull() & parsed.isNotNull()
 
 
 def payload_field(parsed: Column, raw: Column, key: str) -> Column:
@@ -72,12 +69,12 @@ def int_from_text(text: Column, raw: Column | None = None, key: str | None = Non
     rare negative case checks the value's JSON type.  Anything else (empty
     string, decimals, words, out of range) gives NULL.
     """
-    digits = text.rlike("^[0-9]+$")
+    digits = text.rlike(r"^[0-9]+\z")
     out = F.when(digits, text.try_cast("int"))
     if raw is not None and key is not None:
         value_type = F.schema_of_variant(
             F.try_variant_get(F.try_parse_json(raw), f"$.{key}", "variant"))
-        out = out.when(text.rlike("^-[0-9]+$") & (value_type == F.lit("BIGINT")),
+        out = out.when(text.rlike(r"^-[0-9]+\z") & (value_type == F.lit("BIGINT")),
                        text.try_cast("int"))
     return out
 

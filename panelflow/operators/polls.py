@@ -1,28 +1,26 @@
 """The latest-record endpoint: usable polls, availability and run decisions.
 
-The poll table follows the polling schedule (one row per poll), so its
-ordered windows stay small whatever the size of the landing zone.
+What came before a poll is found within its UTC day and from the days before, so
+no window holds more than a day's polls or one row per day.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from panelflow.functions.payload import CORRUPT, utc_date
+from panelflow.functions.payload import is_json_object, parse_payload, utc_date
 
 
 def poll_head(body_col: str = "body"):
     """(is_usable_body, head): body is a JSON object with an integer ``num``."""
     raw = F.col(body_col)
-    schema = T.StructType([T.StructField("num", T.StringType()), T.StructField(CORRUPT, T.StringType())])
-    parsed = F.from_json(raw, schema, {"columnNameOfCorruptRecord": CORRUPT})
-    obj = parsed.getField(CORRUPT).isNull() & raw.isNotNull()
-    text = F.when(obj, parsed.getField("num"))
+    parsed = parse_payload(raw, ["num"])
+    obj = is_json_object(parsed, raw)
+    text = parsed.getField("num")
     value_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(raw), "$.num", "variant"))
-    head = F.when(text.rlike("^[0-9]+$"), text.try_cast("bigint")) \
-        .when(text.rlike("^-[0-9]+$") & (value_type == F.lit("BIGINT")), text.try_cast("bigint"))
+    head = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")) \
+        .when(text.rlike(r"^-[0-9]+\z") & (value_type == F.lit("BIGINT")), text.try_cast("bigint"))
     return obj & head.isNotNull(), head
 
 
@@ -45,15 +43,22 @@ def availability_daily(polls: DataFrame) -> DataFrame:
                       .cast("double").alias("availability"))
 
 
-def _before(order_cols):
-    return Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+def with_prior_head(usable: DataFrame) -> DataFrame:
+    """Add ``prior_max``, the greatest head of all earlier polls (NULL for the first)."""
+    def before(window):
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    dated = usable.withColumn("_day", utc_date(F.col("poll_time")))
+    days = dated.groupBy("_day").agg(F.max("head").alias("_top")).select(
+        "_day", F.max("_top").over(before(Window.orderBy("_day"))).alias("_earlier_days"))
+    within = F.max("head").over(before(Window.partitionBy("_day").orderBy("poll_time", "poll_id")))
+    return dated.withColumn("_same_day", within).join(days, "_day").withColumn(
+        "prior_max", F.greatest("_same_day", "_earlier_days")).drop("_day", "_same_day", "_earlier_days")
 
 
 def head_regressions(polls: DataFrame) -> DataFrame:
     """Usable polls whose head is below the greatest earlier head."""
-    usable = usable_polls(polls)
-    prior = F.max("head").over(_before(["poll_time", "poll_id"]))
-    return usable.withColumn("prior_max", prior).where(F.col("head") < F.col("prior_max")).select(
+    return with_prior_head(usable_polls(polls)).where(F.col("head") < F.col("prior_max")).select(
         "poll_id", "poll_time", "head", "prior_max", (F.col("prior_max") - F.col("head")).alias("gap"))
 
 
@@ -63,10 +68,8 @@ def run_decisions(polls: DataFrame, c0: int = 0) -> DataFrame:
     The cursor before a poll is the greatest of ``c0`` and every earlier head,
     because a run moves the cursor to its head and nothing else moves it.
     """
-    usable = usable_polls(polls)
-    prior = F.max("head").over(_before(["poll_time", "poll_id"]))
-    cursor = F.greatest(F.lit(c0).cast("bigint"), F.coalesce(prior, F.lit(c0).cast("bigint")))
-    d = usable.withColumn("cursor_before", cursor)
+    d = with_prior_head(usable_polls(polls)).withColumn(
+        "cursor_before", F.greatest(F.lit(c0).cast("bigint"), "prior_max"))
     starts = F.col("head") > F.col("cursor_before")
     return d.select("poll_id", "poll_time", "head", "cursor_before", starts.alias("starts_run"),
                     F.when(starts, F.col("cursor_before") + 1).alias("first_id"),

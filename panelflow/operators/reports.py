@@ -93,7 +93,8 @@ def running_view_totals(dim: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def duplicate_titles(dim: DataFrame) -> DataFrame:
-    key = F.lower(strip_whitespace(F.col("title")))
+    # simple case mapping: one letter for one, whatever its place in the word
+    key = F.lower(F.translate(strip_whitespace(F.col("title")), "Σİ", "σi"))
     keyed = dim.select(key.alias("title_key"), "comic_num").where(
         F.col("title_key").isNotNull() & (F.length("title_key") > 0))
     return keyed.groupBy("title_key").agg(
