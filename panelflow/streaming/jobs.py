@@ -28,11 +28,6 @@ from panelflow.sources.tables import SegmentTable, VersionedTable, list_children
 # processed_time of file 0 of the stream; file n is n seconds later.
 STREAM_PROCESSED_BASE = dt.datetime(2026, 1, 1, 0, 0, 0)
 
-# Files land at most ten days after their run; an hour more keeps every
-# window open until the last file of its hour can have arrived.
-LATENESS_BOUND = "241 hours"
-
-
 def _start(writer, checkpoint: str, trigger: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger is None:
@@ -120,12 +115,11 @@ def hourly_fetch_counts(spark: SparkSession, arrivals: DataFrame, out: str, chec
                         trigger: str | None = None) -> StreamingQuery:
     """Requests and failures per UTC hour of run time, updated as late files land.
 
-    Update mode with a watermark on the run time: windows stay open for the
-    lateness bound, so no file is dropped, and state for older hours is freed.
-    Each micro-batch merges its updated windows into the previous result.
+    No watermark: the state is one row per hour, small enough to keep, so a file
+    is counted however late it lands.  Each micro-batch merges its updated windows
+    into the previous result.
     """
-    counts = arrivals.withWatermark("ingestion_time", LATENESS_BOUND) \
-        .groupBy(F.window("ingestion_time", "1 hour")) \
+    counts = arrivals.groupBy(F.window("ingestion_time", "1 hour")) \
         .agg(F.count(F.lit(1)).alias("requests"),
              F.count(F.when(F.col("http_status") != 200, 1)).alias("failures")) \
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
@@ -148,19 +142,36 @@ def hourly_fetch_counts(spark: SparkSession, arrivals: DataFrame, out: str, chec
 
 # ---------------------------------------------------------------- dedup
 
+def _row_digest():
+    """One value for all columns of a landing row, so bodies are not shuffled to be compared."""
+    return F.sha2(F.to_json(F.struct(
+        "request_id", "raw_json", "http_status", F.unix_micros("ingestion_time").alias("run"), "batch",
+        F.unix_micros("landed_at").alias("landed"))), 256)
+
+
 def landing_dedup(spark: SparkSession, arrivals: DataFrame, out: str, checkpoint: str,
                   trigger: str | None = None) -> StreamingQuery:
     """Pass each distinct landing row once, dropping later equal rows.
 
-    Equal rows share landed_at, so they arrive in the same file; the
-    watermark on landed_at lets the state forget rows a day older than the
-    newest file instead of growing forever.  The Parquet sink commits each
-    micro-batch exactly once through its own log.
+    The rows already passed are the memory of the job: a micro-batch is compared
+    with those that share its span of landing times, a filter that reaches the
+    scan.  Nothing is forgotten, so a file may be picked up in any order.
     """
-    distinct = arrivals.withWatermark("landed_at", "1 day").dropDuplicates(LANDING_COLUMNS) \
-        .select(*LANDING_COLUMNS)
-    writer = distinct.writeStream.outputMode("append").format("parquet").option("path", out)
-    return _start_stateful(spark, writer, checkpoint, trigger)
+    table = SegmentTable(out, S.LANDING)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with _micro_batch_parallelism(spark):
+            new = batch.select(*LANDING_COLUMNS).withColumn("_digest", _row_digest()).dropDuplicates(["_digest"])
+            done = _segments_before(spark, table, batch_id)
+            if done is not None:
+                first, last = batch.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
+                if first is not None:
+                    done = done.where(F.col("landed_at").isNull() | F.col("landed_at").between(
+                        F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+                new = new.join(done.select(_row_digest().alias("_digest")), "_digest", "left_anti")
+            table.append(new, f"{batch_id:012d}")
+
+    return _start(arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- new comic feed
@@ -232,6 +243,8 @@ def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str
             _refresh_batch(batch, batch_id)
 
     def _refresh_batch(batch: DataFrame, batch_id: int) -> None:
+        # batches that a fetch landed carry no file number; they count in micro-batch order
+        batch = batch.withColumn("file_seq", F.coalesce("file_seq", F.lit(batch_id)))
         stamp = F.timestamp_add("SECOND", F.col("file_seq"), utc_instant(STREAM_PROCESSED_BASE))
         segment = f"{batch_id:012d}"
         staging.append(stage_text_rows(batch, processed_time=stamp, keep=["file_seq"]).drop("file_seq"), segment)

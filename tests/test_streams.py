@@ -1,10 +1,12 @@
 """Streams give the same final result as the batch computation, also across a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelflow.operators import history as hx
 from panelflow.sources import schemas as S
@@ -59,10 +61,26 @@ def test_dedup_passes_each_row_once(spark, data_dir):
     landing = read_landing(spark, data_dir)
     root = _two_step(spark, landing_file_sequence(landing),
                      lambda a, r: jobs.landing_dedup(spark, a, f"{r}/out", f"{r}/ck"), files_per_batch=4)
-    got = spark_rows(spark.read.schema(S.LANDING).parquet(f"{root}/out"))
+    got = spark_rows(jobs.SegmentTable(f"{root}/out", S.LANDING).read(spark))
     assert_same_bag(got, spark_rows(landing.distinct()))
 
 
+def test_very_late_and_unordered_files_are_kept(spark):
+    """Made-up files: one lands 13 days after its run, one is picked up after a later one."""
+    def file(seq, run_day, landed_day, ids):
+        run, landed = (dt.datetime(2025, 3, d, tzinfo=dt.timezone.utc) for d in (run_day, landed_day))
+        return [(i, "{}", 404, run, f"{run:%Y%m%d_%H%M%S}", landed, seq) for i in ids]
+
+    rows = file(1, 20, 20, [1, 2]) + file(2, 21, 21, [3, 3]) + file(3, 7, 20, [4, 5]) + file(4, 18, 18, [6])
+    frame = spark.createDataFrame(
+        rows, T.StructType([*S.LANDING.fields, T.StructField("file_seq", T.IntegerType())]))
+    root = _two_step(spark, frame, lambda a, r: jobs.hourly_fetch_counts(spark, a, f"{r}/out", f"{r}/ck"))
+    assert sum(r["requests"] for r in jobs.read_latest(spark, f"{root}/out", jobs.HOURLY).collect()) == 7
+    root = _two_step(spark, frame, lambda a, r: jobs.landing_dedup(spark, a, f"{r}/out", f"{r}/ck"))
+    got = jobs.SegmentTable(f"{root}/out", S.LANDING).read(spark).select("request_id").collect()
+    assert sorted(r[0] for r in got) == [1, 2, 3, 4, 5, 6]
+
+
 def test_new_comic_feed_announces_once(spark, data_dir):
     landing = read_landing(spark, data_dir)
     root = _two_step(spark, landing_file_sequence(landing),
