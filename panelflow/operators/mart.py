@@ -37,23 +37,20 @@ def build_mart(dim: DataFrame, cost: DataFrame, views: DataFrame, reviews: DataF
     return out.select(*MART_COLUMNS)
 
 
-def publish_mart_view(spark: SparkSession, dim_path: str, cost_paths: list[str] | str,
-                      views_paths: list[str] | str, reviews_paths: list[str] | str,
-                      name: str = MART_VIEW) -> DataFrame:
-    """Register the mart as a temporary view over the table folders.
-
-    The view is SQL over the folders themselves, so every query of it lists
-    the files again and sees rows appended since it was registered.
-    Re-register after a table moves to a new folder (a new dimension version).
+def publish_mart_view(spark: SparkSession, dim: list[str], cost: list[str], views: list[str],
+                      reviews: list[str], name: str = MART_VIEW) -> DataFrame:
+    """Register the mart as a temporary view; each table is given as the relations that hold its rows.
+
+    A relation is a catalog table or a folder as ``parquet.`path```.  The view
+    reads them when it is queried, so it follows the tables.
     """
-    def src(paths):
-        paths = [paths] if isinstance(paths, str) else list(paths)
-        if not paths:
-            raise ValueError("a fact table has no committed segment yet")
-        return "(" + " UNION ALL ".join(
-            f"SELECT comic_num, * EXCEPT (comic_num) FROM parquet.`{p}`" for p in paths) + ")"
-
-    sql = MART_SQL.format(dim=f"parquet.`{dim_path}`", cost=src(cost_paths),
-                          views=src(views_paths), reviews=src(reviews_paths))
+    def rows(relations: list[str]) -> str:
+        return "(" + " UNION ALL ".join(f"SELECT * FROM {r}" for r in relations) + ")"
+
+    def fact(relations: list[str], measure: str) -> str:
+        return "(" + " UNION ALL ".join(f"SELECT comic_num, {measure} FROM {r}" for r in relations) + ")"
+
+    sql = MART_SQL.format(dim=rows(dim), cost=fact(cost, "cost_euro"), views=fact(views, "total_view"),
+                          reviews=fact(reviews, "total_rating"))
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
     return spark.table(name)

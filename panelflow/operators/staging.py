@@ -114,11 +114,6 @@ def stage_landing_zone(current: DataFrame, legacy: DataFrame,
         stage_struct_rows(legacy, processed_time, keep, text_mode))
 
 
-def high_watermark(staging: DataFrame) -> DataFrame:
-    """One row, one column ``mark``: the greatest staged ingestion_time (NULL if empty)."""
-    return staging.agg(F.max("ingestion_time").alias("mark"))
-
-
 def newer_than_mark(landing: DataFrame, mark) -> DataFrame:
     """Landing rows whose UTC wall-clock ingestion_time is strictly after ``mark``.
 

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelflow.functions.measures import DEFAULT_SEED
 from panelflow.operators import facts as fx
@@ -18,7 +19,9 @@ from panelflow.operators import history as hx
 from panelflow.operators import landing_reports as lr
 from panelflow.operators import polls as px
 from panelflow.operators import quality as qx
+from panelflow.operators import repair as rp
 from panelflow.operators import reports as rx
+from panelflow.operators import versions as vx
 from panelflow.operators.dimension import build_dimension, merge_dimension, merge_preview, winners
 from panelflow.operators.mart import build_mart, publish_mart_view
 from panelflow.operators.staging import (DEFAULT_PROCESSED_TIME, newer_than_mark, stage_landing_zone,
@@ -26,14 +29,17 @@ from panelflow.operators.staging import (DEFAULT_PROCESSED_TIME, newer_than_mark
 from panelflow.plans import warehouse as wh
 from panelflow.session import fresh_folder
 from panelflow.sources import schemas as S
-from panelflow.sources.landing import (LANDING_COLUMNS, current_landing, legacy_as_landing,
+from panelflow.sources.landing import (LANDING_COLUMNS, current_landing, landing_files, legacy_as_landing,
                                        read_landing, read_legacy, read_unified_landing,
                                        unified_landing, write_unified_landing)
-from panelflow.sources.tables import SegmentTable, VersionedTable, read_table
+from panelflow.sources.tables import SegmentTable, VersionedTable, measured, read_table
 
 # Default moment for the as-of reconstruction.
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 
+# The mart view of the warehouse that a rebuild replaces.
+LIVE_VIEW = "live_comic_metrics"
+
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -217,22 +223,26 @@ def cost_fact_json_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, legacy = _zone(spark, data_dir)
-    mart, _ = wh.full_refresh(spark, landing, legacy, fresh_folder(spark, "warehouse"))
+    mart, _ = wh.full_refresh(spark, landing, legacy, fresh_folder(spark, "warehouse"), DEFAULT_PROCESSED_TIME)
     return mart.select(F.col("comic_num").cast("int").alias("comic_num"), *mart.columns[1:])
 
 
+def _live_warehouse(spark: SparkSession, data_dir: str) -> wh.Warehouse:
+    """The folder's warehouse tables, with a new folder for what jobs add to them."""
+    existing = {n: _path(data_dir, n) for n in ("comic_staging", "comic_dim", "comic_cost",
+                                                "comic_views", "comic_reviews")}
+    return wh.Warehouse(fresh_folder(spark, "warehouse"), existing)
+
+
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, legacy = _zone(spark, data_dir)
-    existing = {n: _path(data_dir, n) for n in ("comic_staging", "comic_dim", "comic_cost",
-                                                  "comic_views", "comic_reviews")}
-    warehouse = wh.Warehouse(fresh_folder(spark, "warehouse"), existing)
-    mart, _, _ = wh.incremental_refresh(spark, landing, legacy, warehouse)
-    return mart
+    return wh.incremental_refresh(spark, landing, legacy, _live_warehouse(spark, data_dir),
+                                  DEFAULT_PROCESSED_TIME)[0]
 
 
 def publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_mart_view(spark, _path(data_dir, "comic_dim"), _path(data_dir, "comic_cost"),
-                             _path(data_dir, "comic_views"), _path(data_dir, "comic_reviews"))
+    return publish_mart_view(spark, *[[f"parquet.`{_path(data_dir, n)}`"] for n in (
+        "comic_dim", "comic_cost", "comic_views", "comic_reviews")])
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,17 +268,21 @@ def rating_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 def refresh_run_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final dimension and cost after one scheduled run per landed file."""
-    landing, legacy = _zone(spark, data_dir)
-    return _write_sequence(spark, hx.run_sequence(landing, legacy), "run_sequence")
+    """Final dimension and cost after one scheduled run per landed file.
 
-
-def _write_sequence(spark: SparkSession, result: DataFrame, purpose: str) -> DataFrame:
-    """Keep the replay's dimension and cost fact as tables and read them back."""
-    root = fresh_folder(spark, purpose)
-    result.write.mode("errorifexists").parquet(f"{root}/dim_with_cost")
-    out = spark.read.parquet(f"{root}/dim_with_cost")
-    return out.select(F.col("comic_num").cast("int").alias("comic_num"), *hx.SEQUENCE_COLUMNS[1:])
+    Staging, dimension and cost fact are kept as tables.
+    """
+    landing, legacy = _zone(spark, data_dir)
+    root = fresh_folder(spark, "run_sequence")
+    staged_schema = T.StructType([*S.STAGING.fields, T.StructField("file_seq", T.IntegerType())])
+    staging, dim, cost = (SegmentTable(f"{root}/{name}", schema) for name, schema in (
+        ("comic_staging", staged_schema), ("comic_dim", S.DIMENSION), ("comic_cost", S.COST)))
+    staging.append(hx.staged_rows(landing, legacy, hx.schedule_files(landing_files(landing, legacy))), "all")
+    result = hx.replay_dimension(staging.read(spark)).withColumn("comic_num", F.col("comic_num").cast("bigint"))
+    dim.append(result, "all")
+    cost.append(result, "all")
+    return dim.read(spark).join(cost.read(spark), "comic_num").select(
+        F.col("comic_num").cast("int").alias("comic_num"), *hx.SEQUENCE_COLUMNS[1:])
 
 
 def dimension_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -398,7 +412,7 @@ def streaming_landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root, arrivals = _arrivals_of_landing(spark, data_dir, "stream_dedup")
     jobs.landing_dedup(spark, arrivals, f"{root}/result", f"{root}/checkpoint").awaitTermination()
-    return spark.read.schema(S.LANDING).parquet(f"{root}/result")
+    return SegmentTable(f"{root}/result", S.LANDING).read(spark)
 
 
 def streaming_new_comic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,3 +451,90 @@ def unified_arrival_rows(landing: DataFrame, legacy: DataFrame) -> DataFrame:
 def landing_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long runs took to land, per UTC day of run time, with late and replaced files."""
     return lr.delay_daily(lr.file_inventory(*_zone(spark, data_dir)))
+
+
+def landing_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long runs took to land, per UTC day of run time, with late files."""
+    return landing_delay_daily(spark, data_dir).drop("superseded_files")
+
+
+# ---------------------------------------------------------------- runs on a live warehouse
+
+# Run times of the jobs that fetch new records, and of the second of two runs.
+FETCH_TIME = dt.datetime(2026, 1, 2, 10, 0, 0)
+REFETCH_TIME = dt.datetime(2026, 1, 2, 10, 5, 0)
+SECOND_RUN = DEFAULT_PROCESSED_TIME + dt.timedelta(days=1)
+
+
+def incremental_refresh_twice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A second run over the same landing zone finds nothing to do and returns the same mart."""
+    landing, legacy = _zone(spark, data_dir)
+    house = _live_warehouse(spark, data_dir)
+    wh.incremental_refresh(spark, landing, legacy, house, DEFAULT_PROCESSED_TIME)
+    return wh.incremental_refresh(spark, landing, legacy, house, SECOND_RUN)[0]
+
+
+def rebuild_live_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a warehouse in use from the landing zone; its mart view then shows the new tables."""
+    landing, legacy = _zone(spark, data_dir)
+    house = _live_warehouse(spark, data_dir)
+    house.publish(spark, LIVE_VIEW)
+    wh.full_refresh(spark, landing, legacy, house.root, DEFAULT_PROCESSED_TIME, view=LIVE_VIEW)
+    return spark.table(LIVE_VIEW)
+
+
+def _answers(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
+    """What the API answers to each of some ids (column id); 404 where it has no record."""
+    records = read_table(spark, data_dir, "api_records")
+    return ids.join(records, ids["id"] == records["comic_num"], "left").select(
+        ids["id"].alias("request_id"), F.coalesce("http_status", F.lit(404)).cast("bigint").alias("http_status"),
+        "body")
+
+
+def api_to_mart_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scheduled run: land the answers above the cursor, refresh the warehouse, check it."""
+    landing, legacy = _zone(spark, data_dir)
+    cursor = lr.resume_cursor(landing, legacy).first()["last_id"]
+    new = read_table(spark, data_dir, "api_records").where(F.col("comic_num") > cursor).select(
+        F.col("comic_num").alias("id"))
+    return wh.run_with_responses(spark, _answers(spark, data_dir, new), landing, legacy,
+                                 _live_warehouse(spark, data_dir), FETCH_TIME)[0]
+
+
+def refetch_failed_comics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request again what only ever failed; what came of each id, with the refreshed title."""
+    landing, legacy = _zone(spark, data_dir)
+    house = _live_warehouse(spark, data_dir)
+    known = house.read_tables(spark)["comic_dim"].select("comic_num").distinct()
+    failed = lr.retry_list(landing).select(F.col("request_id").alias("id"))
+    _, landed = wh.run_with_responses(spark, _answers(spark, data_dir, failed), landing, legacy, house, REFETCH_TIME)
+    answers = stage_text_rows(landed, REFETCH_TIME, keep=["request_id"]).select(
+        "request_id", F.col("http_status").cast("bigint").alias("http_status"),
+        F.when(F.col("http_status") == 200, F.col("comic_num")).cast("bigint").alias("comic_num"))
+    titles = house.read_tables(spark)["comic_dim"].groupBy("comic_num").agg(F.max("title").alias("title"))
+    return (answers.join(known.withColumn("_known", F.lit(True)), "comic_num", "left")
+            .join(titles, "comic_num", "left")
+            .select("request_id", "http_status", "comic_num",
+                    F.coalesce("_known", F.lit(False)).alias("was_known"), "title"))
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair dimension and facts so that every data test passes; returns their mart."""
+    tables = rp.repair(_tables(spark, data_dir), build_dimension(read_table(spark, data_dir, "comic_staging")))
+    house = wh.Warehouse(fresh_folder(spark, "repaired"))
+    house.dim.write(spark, tables.pop("comic_dim"))
+    keys = house.dim.read(spark)
+    for name, kept in tables.items():
+        house.facts[name].append(kept.join(keys.select("comic_num"), "comic_num", "left_semi"), "kept")
+    facts = {name: table.read(spark) for name, table in house.facts.items()}
+    house.facts["comic_cost"].append(fx.new_cost_rows(keys, facts["comic_cost"]), "new")
+    house.facts["comic_views"].append(fx.new_view_rows(keys, facts["comic_views"], DEFAULT_SEED), "new")
+    house.facts["comic_reviews"].append(fx.new_review_rows(keys, facts["comic_reviews"], DEFAULT_SEED), "new")
+    qx.raise_on_failures(qx.quality_report(house.read_tables(spark)).collect())
+    return house.publish(spark)
+
+
+def comic_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each comic with the period in which it was valid, kept as a table."""
+    rows = read_table(spark, data_dir, "comic_staging").unionByName(_landing_zone_staged(spark, data_dir))
+    return measured(vx.version_history(rows), "comic_versions")

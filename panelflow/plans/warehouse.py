@@ -9,6 +9,7 @@ finished by the next run and a repeated run changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,7 @@ from panelflow.operators import facts as fx
 from panelflow.operators.dimension import build_dimension, merge_dimension, winners
 from panelflow.operators.mart import MART_VIEW, build_mart, publish_mart_view
 from panelflow.operators.quality import quality_report, raise_on_failures
-from panelflow.operators.staging import (DEFAULT_PROCESSED_TIME, has_pending, newer_than_mark,
-                                         stage_landing_zone)
+from panelflow.operators.staging import has_pending, newer_than_mark, stage_landing_zone
 from panelflow.sources import schemas as S
 from panelflow.sources.landing import current_landing
 from panelflow.sources.tables import SegmentTable, VersionedTable, read_text, write_text
@@ -33,37 +33,52 @@ class Warehouse:
     """Table locations below one root folder.
 
     ``existing`` optionally maps table names to Parquet paths holding the
-    tables as they stand before the first run here.
+    tables as they stand before the first run here.  A full refresh builds new
+    tables in a folder of their own; once they are complete, the root names that
+    folder as the current one and :meth:`open` turns to it.
     """
 
     def __init__(self, root: str, existing: dict[str, str] | None = None):
         self.root = root.rstrip("/")
-        existing = existing or {}
-        self.staging = SegmentTable(f"{self.root}/comic_staging", S.STAGING,
+        self.current = f"{self.root}/_current"
+        self._place(self.root, existing or {})
+
+    def _place(self, folder: str, existing: dict[str, str]) -> None:
+        self.folder = folder
+        self.staging = SegmentTable(f"{folder}/comic_staging", S.STAGING,
                                     [existing["comic_staging"]] if "comic_staging" in existing else None)
-        self.dim = VersionedTable(f"{self.root}/comic_dim", S.DIMENSION, existing.get("comic_dim"))
-        self.facts = {name: SegmentTable(f"{self.root}/{name}", schema,
+        self.dim = VersionedTable(f"{folder}/comic_dim", S.DIMENSION, existing.get("comic_dim"))
+        self.facts = {name: SegmentTable(f"{folder}/{name}", schema,
                                          [existing[name]] if name in existing else None)
                       for name, schema in FACTS.items()}
-        self.marker = f"{self.root}/_last_finished_mark"
+        self.marker = f"{folder}/_last_finished_mark"
+
+    def open(self, spark: SparkSession) -> Warehouse:
+        """Turn to the tables of the last finished full refresh, if there was one."""
+        name = read_text(spark, self.current)
+        if name and self.folder != f"{self.root}/{name.strip()}":
+            self._place(f"{self.root}/{name.strip()}", {})
+        return self
 
     def read_staging(self, spark: SparkSession) -> DataFrame:
-        return self.staging.read(spark)
+        return self.open(spark).staging.read(spark)
 
     def read_tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        self.open(spark)
         out = {"comic_dim": self.dim.read(spark)}
         out.update({n: t.read(spark) for n, t in self.facts.items()})
         return out
 
     def publish(self, spark: SparkSession, name: str = MART_VIEW) -> DataFrame:
-        """(Re-)register the mart view over the current table folders.
+        """(Re-)register the mart view over the current tables.
 
-        The view reads the fact folders when queried, so fact rows appended
-        later show up; a new dimension version needs a new registration.
+        The view follows the tables' catalog entries: finished appends and new
+        dimension versions show up, unfinished writes do not.
         """
-        version = self.dim.current_version(spark)
-        return publish_mart_view(spark, self.dim.version_path(version),
-                                 *[self.facts[n].view_paths(spark) for n in FACTS], name=name)
+        self.open(spark)
+        tag = hashlib.md5(self.folder.encode()).hexdigest()[:12]
+        return publish_mart_view(spark, self.dim.register(spark, f"comic_dim_{tag}"),
+                                 *[self.facts[n].register(spark, f"{n}_{tag}") for n in FACTS], name=name)
 
 
 def _write_together(writes: list[tuple[SegmentTable, DataFrame]], segment: str) -> None:
@@ -89,18 +104,21 @@ def _mark_text(mark) -> str:
     return "" if mark is None else mark.isoformat()
 
 
-
 def full_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, root: str,
-                 processed_time=DEFAULT_PROCESSED_TIME, seed: int = DEFAULT_SEED,
-                 fail_on_test: bool = False, text_mode: str = "decoded") -> tuple[DataFrame, list]:
+                 processed_time=None, seed: int = DEFAULT_SEED,
+                 fail_on_test: bool = False, text_mode: str = "decoded",
+                 view: str = MART_VIEW) -> tuple[DataFrame, list]:
     """Rebuild staging, dimension, facts and mart from the landing zone alone.
 
     Returns the mart (read back from the written tables) and the quality
-    report rows.  ``text_mode="json"`` stages text values as their JSON text
-    (quotes and escapes kept), which prices titles as the original warehouse did.  ``root`` must be a new folder: a full refresh writes a new
-    warehouse instead of deleting the old one.
+    report rows.  ``root`` may hold a warehouse in use: the new tables get a
+    folder of their own, and readers see the old ones until all are complete.
+    ``processed_time`` is the current time when not given.  ``text_mode="json"``
+    stages text values as their JSON text (quotes and escapes kept), which prices
+    titles as a warehouse does that casts the raw JSON value to text.
     """
-    wh = Warehouse(root)
+    name = f"rebuilt-{_segment_name()}"
+    wh = Warehouse(f"{root.rstrip('/')}/{name}")
     staged = stage_landing_zone(current_landing(landing), legacy, processed_time, text_mode=text_mode)
     wh.staging.append(staged, "full")
     dim = build_dimension(wh.read_staging(spark)).select(
@@ -111,16 +129,16 @@ def full_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, roo
     _write_together([(wh.facts["comic_cost"], fx.cost_rows(dim)),
                      (wh.facts["comic_views"], fx.view_rows(keys, seed)),
                      (wh.facts["comic_reviews"], fx.review_rows(keys, seed))], "full")
-    mart = wh.publish(spark)
     report = quality_report(wh.read_tables(spark)).collect()
-    write_text(spark, wh.marker, _mark_text(wh.read_staging(spark).agg(F.max("ingestion_time")).first()[0]))
     if fail_on_test:
         raise_on_failures(report)
-    return mart, report
+    write_text(spark, wh.marker, _mark_text(wh.read_staging(spark).agg(F.max("ingestion_time")).first()[0]))
+    write_text(spark, Warehouse(root).current, name)
+    return Warehouse(root).publish(spark, view), report
 
 
 def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, wh: Warehouse,
-                        processed_time=DEFAULT_PROCESSED_TIME, seed: int = DEFAULT_SEED,
+                        processed_time=None, seed: int = DEFAULT_SEED,
                         fail_on_test: bool = False, text_mode: str = "decoded",
                         rerank: str = "all") -> tuple[DataFrame, list, dict]:
     """One scheduled run against the warehouse ``wh``.
@@ -140,13 +158,15 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
     win for their keys and every other key keeps the winner it already has;
     when the dimension was built by these jobs the result is the same, at the
     cost of the new rows instead of the whole staging history.
+
+    ``processed_time`` is the current time when not given.
     """
     if rerank not in ("all", "new"):
         raise ValueError("rerank must be 'all' or 'new'")
     staging = wh.read_staging(spark)
     mark = staging.agg(F.max("ingestion_time")).first()[0]
-    zone_current = current_landing(landing)
-    pending_new = newer_than_mark(zone_current, mark)
+    # All files of a batch share their run time, so the mark can come first.
+    pending_new = current_landing(newer_than_mark(landing, mark))
     pending_old = newer_than_mark(legacy, mark)
     info = {"mark_before": mark, "skipped": False}
     if not (has_pending(pending_new) or has_pending(pending_old)):
@@ -187,6 +207,33 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
     return mart, report, info
 
 
+def run_with_responses(spark: SparkSession, responses: DataFrame, landing: DataFrame, legacy: DataFrame,
+                       wh: Warehouse, logical_time: dt.datetime, **options) -> tuple[DataFrame, DataFrame]:
+    """Land API responses as one batch and run the refresh over the landing zone with it.
+
+    ``responses`` has request_id, http_status and body, each id requested once.
+    Returns the mart and the landed rows.  A run without responses lands nothing;
+    a repeated run finds its batch landed and leaves it.
+    """
+    from panelflow.sources.api import land_batch, landing_rows
+
+    path = land_batch(spark, landing_rows(responses, logical_time), f"{wh.root}/landing", logical_time)
+    landed = spark.read.schema(S.LANDING).parquet(path) if path else spark.createDataFrame([], S.LANDING)
+    mart = incremental_refresh(spark, landing.unionByName(landed), legacy, wh, **options)[0]
+    return mart, landed
+
+
+def api_run(spark: SparkSession, landing_root: str, wh: Warehouse, logical_time: dt.datetime,
+            transport, host: str, parallelism: int = 8, **options) -> tuple[DataFrame, dict]:
+    """One scheduled run from the API to the mart: fetch what is new, land it, refresh, check."""
+    from panelflow.sources.api import fetch_and_land, landed_batches
+
+    fetched = fetch_and_land(spark, landing_root, logical_time, transport, host, parallelism)
+    landing = landed_batches(spark, landing_root)
+    legacy = spark.createDataFrame([], S.LEGACY_LANDING)
+    return incremental_refresh(spark, landing, legacy, wh, **options)[0], fetched
+
+
 def mart_of(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The mart computed from the warehouse tables as DataFrames."""
     t = wh.read_tables(spark)

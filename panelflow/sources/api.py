@@ -9,9 +9,11 @@ standard-library one with a timeout and bounded retries.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 from panelflow.functions.payload import batch_label, is_json_object, parse_payload, utc_instant
 from panelflow.sources.landing import LANDING_COLUMNS
 from panelflow.sources.schemas import LANDING
+from panelflow.sources.tables import SUCCESS, committed_children, exists, move
 
 RECORD_URL = "https://{host}/{id}/info.0.json"
 LATEST_URL = "https://{host}/info.0.json"
@@ -93,31 +96,39 @@ class InvalidResponse(RuntimeError):
     """A successful response whose body is not a JSON object."""
 
 
-def land_batch(spark: SparkSession, rows: DataFrame, root: str) -> str:
+def land_batch(spark: SparkSession, rows: DataFrame, root: str, logical_time: dt.datetime) -> str | None:
     """Write one run's landing rows as ``<root>/batch=<label>`` and return the path.
 
-    A batch that already finished is left as it is: rerunning a logical time
-    does nothing, and the ids it would have added are fetched by the next run.
-    The write is the only action on the fetch.  A successful response with a
-    body that is not a JSON object fails the run after the write, before the
-    cursor can move, so nothing is silently lost.
+    Rows are written once, to a pending folder that readers of the landing zone
+    skip, then checked there and moved into place.  A successful response whose
+    body is not a JSON object fails the run, which then lands nothing; a retry
+    fetches and checks anew.  A batch that already landed is left as it is.  Without
+    rows nothing lands and the result is None.
     """
-    label = rows.select("batch").first()
-    if label is None:
-        return ""
-    path = f"{root.rstrip('/')}/batch={label['batch']}"
-    from panelflow.sources.tables import exists
-    if exists(spark, f"{path}/_SUCCESS"):
+    label = logical_time.strftime("%Y%m%d_%H%M%S")
+    path = f"{root.rstrip('/')}/batch={label}"
+    if exists(spark, f"{path}/{SUCCESS}"):
         return path
-    rows.select(*LANDING_COLUMNS).write.mode("overwrite").parquet(path)
-    landed = spark.read.schema(LANDING).parquet(path)
+    pending = f"{root.rstrip('/')}/_pending/{label}-{uuid.uuid4().hex[:8]}"
+    rows.select(*LANDING_COLUMNS).write.parquet(pending)
+    landed = spark.read.schema(LANDING).parquet(pending)
     raw = F.col("raw_json")
-    bad = landed.where((F.col("http_status") == 200) & ~is_json_object(parse_payload(raw), raw)).count()
+    total, bad = landed.agg(F.count("*"), F.count_if(
+        (F.col("http_status") == 200) & ~is_json_object(parse_payload(raw), raw))).first()
     if bad:
-        raise InvalidResponse(f"{bad} successful responses in {path} are not JSON objects")
+        raise InvalidResponse(f"{bad} successful responses in {pending} are not JSON objects")
+    if not total:
+        return None
+    move(spark, pending, path)
     return path
 
 
+def landed_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of all batches whose landing finished."""
+    paths = [f"{root.rstrip('/')}/{name}" for name in committed_children(spark, root.rstrip("/"), "batch=")]
+    return spark.read.schema(LANDING).parquet(*paths) if paths else spark.createDataFrame([], LANDING)
+
+
 def latest_head(transport: Transport, url: str) -> int | None:
     """The newest record number the API reports, or None when unusable."""
     import json
@@ -142,20 +153,16 @@ def fetch_and_land(spark: SparkSession, landing_root: str, logical_time, transpo
                    host: str, parallelism: int = 8) -> dict:
     """One extraction run: newest head, pending ids, parallel fetch, landed batch.
 
-    The cursor is read from the landing zone itself (the greatest landed id),
-    so it advances exactly when the batch write has finished.
+    The cursor is the greatest id in finished batches, so it advances exactly
+    when a batch is in place.
     """
     from panelflow.operators.polls import pending_ids
-    from panelflow.sources.tables import exists
 
-    cursor = 0
-    if exists(spark, landing_root):
-        value = spark.read.schema(LANDING).parquet(landing_root).agg(F.max("request_id")).first()[0]
-        cursor = int(value or 0)
+    cursor = int(landed_batches(spark, landing_root).agg(F.max("request_id")).first()[0] or 0)
     head = latest_head(transport, LATEST_URL.format(host=host))
-    ids = pending_ids(spark, cursor, head)
     if head is None or head <= cursor:
         return {"cursor": cursor, "head": head, "path": None}
-    responses = fetch_records(ids, RECORD_URL.replace("{host}", host), transport, parallelism)
-    path = land_batch(spark, landing_rows(responses, logical_time), landing_root)
+    responses = fetch_records(pending_ids(spark, cursor, head), RECORD_URL.replace("{host}", host), transport,
+                              parallelism)
+    path = land_batch(spark, landing_rows(responses, logical_time), landing_root, logical_time)
     return {"cursor": head, "head": head, "path": path}

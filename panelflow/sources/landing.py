@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.functions.payload import EXPECTED_PAYLOAD_KEYS, batch_label, utc_instant
-from panelflow.sources.tables import read_table
+from panelflow.functions.payload import EXPECTED_PAYLOAD_KEYS
+from panelflow.sources.tables import measured, read_table
 
 LANDING_COLUMNS = ["request_id", "raw_json", "http_status", "ingestion_time", "batch", "landed_at"]
 
@@ -73,7 +73,7 @@ def newest_file_per_batch(landing: DataFrame) -> DataFrame:
 
 def with_current_flag(landing: DataFrame) -> DataFrame:
     """Add ``current``: false exactly when a later file of the same batch exists."""
-    newest = newest_file_per_batch(landing)
+    newest = measured(newest_file_per_batch(landing), "newest-files")
     return landing.join(newest, "batch", "left") \
         .withColumn("current", F.col("landed_at") >= F.col("newest_landed_at")) \
         .drop("newest_landed_at")
@@ -81,7 +81,7 @@ def with_current_flag(landing: DataFrame) -> DataFrame:
 
 def current_landing(landing: DataFrame) -> DataFrame:
     """Only the rows of the newest file of each batch."""
-    newest = newest_file_per_batch(landing)
+    newest = measured(newest_file_per_batch(landing), "newest-files")
     return landing.join(newest, (landing["batch"] == newest["batch"])
                         & (landing["landed_at"] == newest["newest_landed_at"]), "left_semi")
 
@@ -96,16 +96,13 @@ def unified_landing(landing: DataFrame, legacy: DataFrame) -> DataFrame:
     return current.unionByName(old)
 
 
-def write_unified_landing(unified: DataFrame, path: str, writers_per_batch: int = 8) -> None:
+def write_unified_landing(unified: DataFrame, path: str) -> None:
     """Write the unified landing as a dataset partitioned by batch into a new folder.
 
-    Rows are spread over ``writers_per_batch`` tasks per batch by a hash of
-    the row, so one huge batch is written by several tasks while a small one
-    still gets few files; the hash keeps the layout stable when a task is
-    retried.
+    Adaptive execution deals the rows by batch and sizes the writers: small
+    batches share a task, a huge one is split over several.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in LANDING_COLUMNS]), F.lit(writers_per_batch))
-    unified.repartition(F.col("batch"), spread).write.mode("errorifexists").partitionBy("batch").parquet(path)
+    unified.hint("rebalance", F.col("batch")).write.mode("errorifexists").partitionBy("batch").parquet(path)
 
 
 def read_unified_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -138,12 +135,8 @@ def landing_files(landing: DataFrame, legacy: DataFrame) -> DataFrame:
 
 def rows_with_file(landing: DataFrame, legacy: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Attach ``file_seq`` to the rows of both forms (joins with the small file table)."""
+    files = measured(files, "files")
     new_files = files.where(~F.col("legacy")).select("batch", "landed_at", "file_seq")
     old_files = files.where(F.col("legacy")).select("source_file", "file_seq")
     return (landing.join(new_files, ["batch", "landed_at"], "inner"),
             legacy.join(old_files, ["source_file"], "inner"))
-
-
-def label_for(ts) -> Column:
-    """Batch label column for a Python datetime."""
-    return batch_label(utc_instant(ts))

@@ -74,6 +74,12 @@ POLLS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+API_RECORDS = T.StructType([
+    T.StructField("comic_num", T.LongType()),
+    T.StructField("http_status", T.LongType()),
+    T.StructField("body", T.StringType()),
+])
+
 # Parquet file name of each table inside a data folder.
 TABLE_SCHEMAS = {
     "comic_landing": LANDING,
@@ -84,4 +90,5 @@ TABLE_SCHEMAS = {
     "comic_views": VIEWS,
     "comic_reviews": REVIEWS,
     "api_polls": POLLS,
+    "api_records": API_RECORDS,
 }

@@ -9,6 +9,9 @@ patterns of the pipeline:
 * replaced tables (the dimension) are folders of numbered versions; a new
   version is written next to the old one and readers take the newest version
   whose write finished, so nobody sees a half-written table.
+
+Views read the tables through Spark's catalog, which learns of a segment or
+version only when its write has finished.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from panelflow.session import fresh_folder
 from panelflow.sources.schemas import TABLE_SCHEMAS
 
 SUCCESS = "_SUCCESS"
@@ -59,6 +63,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that this run wrote to a place where nothing finished lies yet."""
+    fs, jpath = _fs(spark, source)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(to) or not fs.rename(jpath, to):
+        raise FileExistsError(f"{source} cannot become {target}: it exists or cannot be written")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (overwrites)."""
     fs, jpath = _fs(spark, path)
@@ -91,6 +103,22 @@ def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
         fs.setTimes(files.next().getPath(), millis, -1)
 
 
+def ddl(schema: T.StructType) -> str:
+    """The columns of a schema as in CREATE TABLE."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def measured(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table that is expected to be small and read it back.
+
+    Joins then know its real size, and Spark broadcasts it if that is below its
+    limit instead of shuffling the large side.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class SegmentTable:
     """An append-only table stored as one folder per append.
 
@@ -102,14 +130,27 @@ class SegmentTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.base = list(base or [])
+        self.name: str | None = None
 
     def segments(self, spark: SparkSession) -> list[str]:
         return self.base + [f"{self.path}/{name}" for name in committed_children(spark, self.path, "segment=")]
 
-    def view_paths(self, spark: SparkSession) -> list[str]:
-        """Paths for a view that also sees segments appended after it is created."""
-        own = [name for name in list_children(spark, self.path) if name.startswith("segment=")]
-        return self.base + ([f"{self.path}/segment=*"] if own else [])
+    def register(self, spark: SparkSession, name: str) -> list[str]:
+        """Keep the catalog table ``name`` in step with the finished segments.
+
+        Returns the relations that together hold the table's rows.
+        """
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self.schema)}, segment STRING) USING parquet "
+                  f"PARTITIONED BY (segment) LOCATION '{self.path}'")
+        self.name = name
+        for segment in committed_children(spark, self.path, "segment="):
+            self._show(spark, segment.split("=", 1)[1])
+        return [f"parquet.`{path}`" for path in self.base] + [name]
+
+    def _show(self, spark: SparkSession, segment: str) -> None:
+        if self.name:
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (segment='{segment}') "
+                      f"LOCATION '{self.path}/segment={segment}'")
 
     def append(self, df: DataFrame, segment: str) -> bool:
         """Write ``df`` as segment ``segment``; returns False when it was already there.
@@ -123,6 +164,7 @@ class SegmentTable:
         if exists(df.sparkSession, f"{target}/{SUCCESS}"):
             return False
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
+        self._show(df.sparkSession, segment)
         return True
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -142,6 +184,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.base = base
+        self.name: str | None = None
 
     def versions(self, spark: SparkSession) -> list[int]:
         out = [0] if self.base else []
@@ -166,8 +209,22 @@ class VersionedTable:
         if exists(spark, f"{target}/{SUCCESS}"):
             return version
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
+        self._show(spark)
         return version
 
+    def register(self, spark: SparkSession, name: str) -> list[str]:
+        """Keep the catalog table ``name`` at the newest finished version."""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(self.schema)}) USING parquet LOCATION '{self.path}'")
+        self.name = name
+        self._show(spark)
+        return [name]
+
+    def _show(self, spark: SparkSession) -> None:
+        if self.name:
+            path = self.version_path(self.current_version(spark))
+            spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(self.name)
+
     def version_path(self, version: int) -> str:
         return self.base if version == 0 else f"{self.path}/v={version:08d}"
 
