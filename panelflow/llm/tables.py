@@ -28,8 +28,11 @@ def in_python(df: DataFrame, function, schema: str) -> DataFrame:
 
 
 def own_names(df: DataFrame, **columns: str) -> DataFrame:
-    """Only the named input columns, under the operator's names; others cannot clash."""
-    return df.select(*[df[column].alias(name) for name, column in columns.items()])
+    """Only the named input columns, under the operator's names; others cannot clash.
+
+    Rows without an id cannot be told apart in a result and take no part.
+    """
+    return df.select(*[df[column].alias(name) for name, column in columns.items()]).filter("id IS NOT NULL")
 
 
 def numbered(df: DataFrame, key: str, order: list[Column], name: str = "number") -> DataFrame:
