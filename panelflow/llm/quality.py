@@ -94,7 +94,7 @@ def fit(x: np.ndarray, good: np.ndarray) -> Trees:
     share = (good.sum() + 0.5) / (len(good) + 1)
     start = float(np.log(share / (1 - share)))
     n_nodes, n_features = 2**DEPTH - 1, x.shape[1]
-    if good.min(initial=1) == good.max(initial=0):
+    if not len(good) or good.min() == good.max():
         return Trees(start, np.zeros((0, n_nodes), int), np.zeros((0, n_nodes)), np.zeros((0, n_nodes + 1)))
     limits = np.quantile(x, np.linspace(0, 1, BINS + 1)[1:-1], axis=0)
     binned = np.stack([np.searchsorted(limits[:, i], x[:, i]) for i in range(n_features)], axis=1)
