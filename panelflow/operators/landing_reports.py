@@ -9,6 +9,7 @@ from panelflow.functions.payload import (EXPECTED_PAYLOAD_KEYS, int_from_text, i
                                          parse_payload, payload_field, release_date,
                                          utc_date)
 from panelflow.sources.landing import LANDING_COLUMNS, legacy_batch
+from panelflow.sources.tables import measured
 
 
 def successful_response(raw_col: str = "raw_json", status_col: str = "http_status"):
@@ -53,8 +54,11 @@ def retry_list(landing: DataFrame) -> DataFrame:
 
 def repeat_counts(landing: DataFrame) -> DataFrame:
     """Rows equal in all six columns that occur at least twice, with the count."""
-    return landing.groupBy(*LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("copies")) \
-        .where(F.col("copies") > 1).select(*LANDING_COLUMNS, F.col("copies").cast("bigint"))
+    # Bodies are compared by their digest; only those of the repeats are read again.
+    key = [c for c in LANDING_COLUMNS if c != "raw_json"] + ["_digest"]
+    rows = landing.withColumn("_digest", F.sha2("raw_json", 256))
+    repeats = measured(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1), "repeats")
+    return rows.join(repeats, key).dropDuplicates(key).select(*LANDING_COLUMNS, F.col("copies").cast("bigint"))
 
 
 def resume_cursor(landing: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -125,8 +129,8 @@ def file_inventory(landing: DataFrame, legacy: DataFrame) -> DataFrame:
 
 def schema_drift(landing: DataFrame) -> DataFrame:
     """Per batch, how many successful responses carried each top-level key."""
-    ok = landing.where(successful_response()).select(
-        "batch", F.array_distinct(F.json_object_keys("raw_json")).alias("keys"))
+    ok = measured(landing.where(successful_response()).select(
+        "batch", F.array_distinct(F.json_object_keys("raw_json")).alias("keys")), "payload_keys")
     per_batch = ok.groupBy("batch").agg(F.count(F.lit(1)).alias("responses"))
     present = ok.select("batch", F.explode("keys").alias("key_name")) \
         .groupBy("batch", "key_name").agg(F.count(F.lit(1)).alias("present"))

@@ -29,6 +29,7 @@ from panelflow.operators.staging import (DEFAULT_PROCESSED_TIME, newer_than_mark
 from panelflow.plans import warehouse as wh
 from panelflow.session import fresh_folder
 from panelflow.sources import schemas as S
+from panelflow.sources.api import land_batch, landed_batches, landing_rows
 from panelflow.sources.landing import (LANDING_COLUMNS, current_landing, landing_files, legacy_as_landing,
                                        read_landing, read_legacy, read_unified_landing,
                                        unified_landing, write_unified_landing)
@@ -308,13 +309,13 @@ def incremental_vs_full_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_table(spark, data_dir, "comic_staging")
-    versions = hx.title_versions(staging, _landing_zone_staged(spark, data_dir))
+    versions = hx.title_versions(staging, measured(_landing_zone_staged(spark, data_dir), "staged"))
     return hx.title_changes(versions)
 
 
 def frozen_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = read_table(spark, data_dir, "comic_staging")
-    latest = hx.latest_versions(staging, _landing_zone_staged(spark, data_dir))
+    latest = hx.latest_versions(staging, measured(_landing_zone_staged(spark, data_dir), "staged"))
     return hx.frozen_drift(read_table(spark, data_dir, "comic_dim"), latest)
 
 
@@ -491,13 +492,24 @@ def _answers(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:
         "body")
 
 
+def _new_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API's answers to every record number above the cursor."""
+    cursor = lr.resume_cursor(*_zone(spark, data_dir)).first()["last_id"]
+    return _answers(spark, data_dir, read_table(spark, data_dir, "api_records").where(
+        F.col("comic_num") > cursor).select(F.col("comic_num").alias("id")))
+
+
+def fetch_and_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the answers to all new record numbers as one checked batch and return its rows."""
+    root = fresh_folder(spark, "landing")
+    land_batch(spark, landing_rows(_new_answers(spark, data_dir), FETCH_TIME), root, FETCH_TIME)
+    return landed_batches(spark, root)
+
+
 def api_to_mart_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled run: land the answers above the cursor, refresh the warehouse, check it."""
     landing, legacy = _zone(spark, data_dir)
-    cursor = lr.resume_cursor(landing, legacy).first()["last_id"]
-    new = read_table(spark, data_dir, "api_records").where(F.col("comic_num") > cursor).select(
-        F.col("comic_num").alias("id"))
-    return wh.run_with_responses(spark, _answers(spark, data_dir, new), landing, legacy,
+    return wh.run_with_responses(spark, _new_answers(spark, data_dir), landing, legacy,
                                  _live_warehouse(spark, data_dir), FETCH_TIME)[0]
 
 

@@ -23,6 +23,7 @@ from panelflow.operators.mart import MART_VIEW, build_mart, publish_mart_view
 from panelflow.operators.quality import quality_report, raise_on_failures
 from panelflow.operators.staging import has_pending, newer_than_mark, stage_landing_zone
 from panelflow.sources import schemas as S
+from panelflow.sources.api import fetch_and_land, land_batch, landed_batches, landing_rows
 from panelflow.sources.landing import current_landing
 from panelflow.sources.tables import SegmentTable, VersionedTable, read_text, write_text
 
@@ -215,8 +216,6 @@ def run_with_responses(spark: SparkSession, responses: DataFrame, landing: DataF
     Returns the mart and the landed rows.  A run without responses lands nothing;
     a repeated run finds its batch landed and leaves it.
     """
-    from panelflow.sources.api import land_batch, landing_rows
-
     path = land_batch(spark, landing_rows(responses, logical_time), f"{wh.root}/landing", logical_time)
     landed = spark.read.schema(S.LANDING).parquet(path) if path else spark.createDataFrame([], S.LANDING)
     mart = incremental_refresh(spark, landing.unionByName(landed), legacy, wh, **options)[0]
@@ -226,8 +225,6 @@ def run_with_responses(spark: SparkSession, responses: DataFrame, landing: DataF
 def api_run(spark: SparkSession, landing_root: str, wh: Warehouse, logical_time: dt.datetime,
             transport, host: str, parallelism: int = 8, **options) -> tuple[DataFrame, dict]:
     """One scheduled run from the API to the mart: fetch what is new, land it, refresh, check."""
-    from panelflow.sources.api import fetch_and_land, landed_batches
-
     fetched = fetch_and_land(spark, landing_root, logical_time, transport, host, parallelism)
     landing = landed_batches(spark, landing_root)
     legacy = spark.createDataFrame([], S.LEGACY_LANDING)

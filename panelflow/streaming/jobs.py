@@ -222,21 +222,22 @@ def _segments_before(spark: SparkSession, table: SegmentTable, batch_id: int):
 
 # ---------------------------------------------------------------- refresh
 
+# The best valid row of each comic in each file: what a file contributes to the dimension.
+CHANGES = T.StructType([T.StructField("comic_num", T.LongType()), T.StructField("file_seq", T.LongType()),
+                        *S.DIMENSION.fields[1:]])
+
+
 def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str,
             trigger: str | None = None) -> StreamingQuery:
-    """Keep staging, dimension and cost fact current, one landed file per micro-batch.
-
-    Every arriving file is staged (late and re-run files included).  The
-    newest file always wins the ranking, so re-ranking all staging equals
-    merging this micro-batch's winners into the previous dimension: existing
-    keys take the four updatable columns of their best row in the newest
-    file, new keys are inserted from their first file (which also prices
-    them).  Staging segment, dimension version and cost segment are all named
-    by the batch id, so a replayed micro-batch rewrites them identically.
+    """Stage arriving files and note what each contributes to the dimension.
+
+    Every arriving file is staged (late and re-run files included).  A
+    micro-batch writes its own rows only; :func:`build_streamed_tables` makes the
+    dimension and the cost fact of them once the stream has caught up.  Segments
+    are named by the batch id, so a replayed micro-batch adds nothing twice.
     """
     staging = SegmentTable(f"{root}/comic_staging", S.STAGING)
-    dim = VersionedTable(f"{root}/comic_dim", S.DIMENSION)
-    cost = SegmentTable(f"{root}/comic_cost", S.COST)
+    changes = SegmentTable(f"{root}/comic_changes", CHANGES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with _micro_batch_parallelism(spark):
@@ -251,39 +252,33 @@ def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str
         # Rank from the segment just written rather than decoding the bodies again.
         staged = spark.read.schema(S.STAGING).parquet(f"{staging.path}/segment={segment}") \
             .withColumn("file_seq", F.unix_seconds("processed_time") - F.unix_seconds(utc_instant(STREAM_PROCESSED_BASE)))
-        rows = with_release_date(staged.where(F.col("http_status") == 200))
-        payload = [F.col(c) for c in TIE_BREAK_COLUMNS]
-        valid = is_valid_record()
-        per_key = rows.groupBy(F.col("comic_num").cast("bigint").alias("comic_num")).agg(
-            F.max(F.when(valid, F.struct(F.col("file_seq"), *payload))).alias("last"),
-            F.max(F.when(valid, F.struct((-F.col("file_seq")).alias("neg"), *payload))).alias("first")) \
-            .where(F.col("last").isNotNull()).persist()
-        prev = _previous_version(spark, dim, batch_id)
-        old = dim.read(spark, prev) if prev is not None else spark.createDataFrame([], S.DIMENSION)
-        dim.write(spark, _merge_batch(old, per_key), version=batch_id + 1)
-        new_keys = per_key.join(old.select("comic_num"), "comic_num", "left_anti")
-        cost.append(new_keys.select("comic_num", cost_euro(F.col("first.safe_title")).alias("cost_euro")), segment)
-        per_key.unpersist()
+        best = with_release_date(staged.where(is_valid_record())).groupBy(
+            F.col("comic_num").cast("bigint").alias("comic_num"), "file_seq").agg(
+            F.max(F.struct(*TIE_BREAK_COLUMNS)).alias("row"))
+        changes.append(best.select("comic_num", "file_seq", "row.*"), segment)
 
     return _start_stateful(spark, arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def _merge_batch(old: DataFrame, per_key: DataFrame) -> DataFrame:
-    t = old.select(*[F.col(c).alias(f"t_{c}") for c in S.DIMENSION_COLUMNS], F.lit(True).alias("_t"))
-    joined = t.join(per_key, t["t_comic_num"] == per_key["comic_num"], "full_outer")
-    has_t = F.col("_t").isNotNull()
-    has_s = F.col("last").isNotNull()
-    out = [F.coalesce(F.col("t_comic_num"), F.col("comic_num")).alias("comic_num")]
-    for c in S.DIMENSION_COLUMNS[1:]:
-        if c in S.UPDATABLE_COLUMNS:
-            out.append(F.when(has_s, F.col(f"last.{c}")).otherwise(F.col(f"t_{c}")).alias(c))
-        else:
-            out.append(F.when(has_t, F.col(f"t_{c}")).otherwise(F.col(f"first.{c}")).alias(c))
-    return joined.select(*out)
+def build_streamed_tables(spark: SparkSession, root: str) -> tuple[VersionedTable, VersionedTable]:
+    """Write the dimension and the cost fact as they stand after all files staged so far.
+
+    The newest file with a comic gives its updatable columns, the first one its
+    frozen columns and its price, as if each file had been merged on arrival.
+    """
+    payload = [F.col(c) for c in TIE_BREAK_COLUMNS]
+    keys = SegmentTable(f"{root}/comic_changes", CHANGES).read(spark).groupBy("comic_num").agg(
+        F.max(F.struct("file_seq", *payload)).alias("last"),
+        F.max(F.struct((-F.col("file_seq")).alias("order"), *payload)).alias("first"))
+    dim = VersionedTable(f"{root}/comic_dim", S.DIMENSION)
+    cost = VersionedTable(f"{root}/comic_cost", S.COST)
+    dim.write(spark, keys.select("comic_num", *[
+        F.col(f"{'last' if c in S.UPDATABLE_COLUMNS else 'first'}.{c}").alias(c) for c in S.DIMENSION_COLUMNS[1:]]))
+    cost.write(spark, keys.select("comic_num", cost_euro(F.col("first.safe_title")).alias("cost_euro")))
+    return dim, cost
 
 
 def read_refresh_result(spark: SparkSession, root: str) -> DataFrame:
     """The streamed dimension with each key's cost."""
-    dim = VersionedTable(f"{root}/comic_dim", S.DIMENSION).read(spark)
-    cost = SegmentTable(f"{root}/comic_cost", S.COST).read(spark)
-    return dim.join(cost, "comic_num", "left")
+    dim, cost = build_streamed_tables(spark, root)
+    return dim.read(spark).join(cost.read(spark), "comic_num", "left")
