@@ -28,6 +28,22 @@ def test_time_mark_reaches_the_parquet_scan(spark):
     assert "GreaterThan(ingestion_time" in plan
 
 
+def test_bodies_stay_in_place_when_current_files_are_chosen(spark):
+    """The file table's real size is known, so it is broadcast even under a low limit."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "20k", "spark.sql.maxMetadataStringLength": "1000"}
+    previous = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        plan = _plan(current_landing(newer_than_mark(read_landing(spark, _dir()), dt.datetime(2025, 6, 1))))
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    bodies = [part for part in plan.split("\n\n") if "ReadSchema" in part and "raw_json:" in part]
+    assert bodies and all("GreaterThan(ingestion_time" in part for part in bodies)
+
+
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(catalog.fetch_status_daily(spark, _dir()))
     assert "raw_json" not in plan.split("ReadSchema")[1].split("\n")[0]
