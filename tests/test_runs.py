@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.payload import int_from_text, is_json_object, parse_payload
 from panelflow.operators import reports as rx
+from panelflow.operators.landing_reports import approx_distinct_per_month
 from panelflow.operators.polls import head_regressions, run_decisions
 from panelflow.operators.repair import repair
 from panelflow.operators.versions import version_history
+from panelflow.plans import catalog
 from panelflow.plans import warehouse as wh
 from panelflow.sources import api
 from panelflow.sources import schemas as S
@@ -157,3 +159,23 @@ def test_version_periods_meet_and_differ(spark):
     got = version_history(spark.createDataFrame(rows, S.STAGING)).orderBy("version").collect()
     assert [(r["version"], r["title"], r["valid_from"], r["valid_to"], r["is_current"]) for r in got] == [
         (1, "A", _day(1), _day(3), False), (2, "B", _day(3), _day(4), False), (3, "Z", _day(4), None, True)]
+
+
+def test_replay_differs_from_rebuild_where_the_merge_freezes(spark):
+    folder = _new("zone")
+    bodies = [(1, {"num": 1, "title": "A", "safe_title": "A", "transcript": "first"}),
+              (2, {"num": 1, "title": "Bee", "safe_title": "Bee", "transcript": "second"})]
+    rows = [(1, json.dumps(b), 200, _day(d), f"202501{d:02}_000000", _day(d)) for d, b in bodies]
+    spark.createDataFrame(rows, S.LANDING).write.parquet(f"{folder}/comic_landing.parquet")
+    spark.createDataFrame([], S.LEGACY_LANDING).write.parquet(f"{folder}/comic_landing_legacy.parquet")
+    assert sorted(tuple(r) for r in catalog.incremental_vs_full_diff(spark, folder).collect()) == [
+        (1, "cost_euro", "5.0", "15.0"), (1, "raw_transcript", "first", "second")]
+
+
+def test_estimates_are_exact_on_few_rows(spark):
+    rows = [(i % 3, "{}", 404, _day(1) + dt.timedelta(days=20 * i), "b", _day(1)) for i in range(5)]
+    got = approx_distinct_per_month(spark.createDataFrame(rows, S.LANDING), 0.01).orderBy("month").collect()
+    assert [(r["month"].month, round(r["approx_comics"])) for r in got] == [(1, 2), (2, 1), (3, 2)]
+    views = spark.createDataFrame([(i, float(i)) for i in range(1, 101)] + [(0, None)], S.VIEWS)
+    got = rx.measure_quantiles(views, spark.createDataFrame([(1, 4.5)], S.REVIEWS)).orderBy("n").collect()
+    assert [tuple(r) for r in got] == [("total_rating", 1, 4.5, 4.5, 4.5, 4.5), ("total_view", 100, 25.0, 50.0, 75.0, 90.0)]
