@@ -15,6 +15,8 @@ from panelflow.llm import near_dedup, packing, quality, site_lines, substring_de
 from panelflow.llm.tables import written
 
 LEAST_SCORE = 0.5
+#: High enough that a text copied many times within a source keeps its lines for the next stage.
+LINE_RATIO = 0.2
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many documents of their source share."""
-    return _measured(site_lines.drop_boilerplate(docs, F.col("source")))
+    return _measured(site_lines.drop_boilerplate(docs, F.col("source"), ratio=LINE_RATIO))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
