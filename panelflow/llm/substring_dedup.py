@@ -6,7 +6,8 @@ run of that many words probes the blocks of all other documents.  Around the
 hits, the windows are compared exactly (64-bit hashes of all their words), and
 neighbouring repeated windows join to maximal repeats.
 
-Blocks and probes meet in buckets of bounded size.  A task first settles what
+Blocks and probes meet in buckets of bounded size; what is found returns packed
+to groups of documents of the same size.  A task first settles what
 repeats among its own texts and sends one holder of each run, so a passage that
 a third of all documents share puts one entry for each slice of text into its
 bucket.
@@ -27,12 +28,14 @@ from pyspark.sql import functions as F
 
 from panelflow.llm.tables import in_python, own_names, written
 from panelflow.llm.words import Words, find_words, slices, windows
+from panelflow.session import ship_package
 
 #: Text bytes whose runs meet in one bucket: about three million words.
 BUCKET_BYTES = 16 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 DEALT = "bucket int, ids binary, counts binary, codes binary, found binary"
+DEALT_TYPES = pa.schema([("bucket", pa.int32())] + [(x, pa.binary()) for x in ("ids", "counts", "codes", "found")])
 
 
 def _runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,11 +52,19 @@ def _short(codes: np.ndarray, buckets: int) -> np.ndarray:
     return (codes // n % np.uint64(1 << 31)) * n + codes % n
 
 
-def _per_id(ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    """Codes grouped by id: distinct ids, their counts, the codes cut by id."""
-    order = np.argsort(ids, kind="stable")
-    own, first, counts = np.unique(ids[order], return_index=True, return_counts=True)
-    return own, counts, np.split(codes[order], first[1:]) if len(own) else []
+def homes(ids: np.ndarray, n: int) -> np.ndarray:
+    """Which of n groups of documents each id is in; equals pmod(xxhash64(id), n) in SQL."""
+    one, two, three, four, five = (np.uint64(x) for x in (
+        0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+
+    def turn(x: np.ndarray, bits: int) -> np.ndarray:
+        return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+    x = np.full(len(ids), 42 + 8, np.uint64) + five
+    x = turn(x ^ (turn(ids.astype(np.uint64) * two, 31) * one), 27) * one + four
+    x = (x ^ (x >> np.uint64(33))) * two
+    x = (x ^ (x >> np.uint64(29))) * three
+    return (x ^ (x >> np.uint64(32))).astype(np.int64) % n
 
 
 def _grouped(codes: np.ndarray, ids: np.ndarray):
@@ -66,10 +77,25 @@ def _grouped(codes: np.ndarray, ids: np.ndarray):
     return order, begins, sizes, later
 
 
-def _found(ids: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-    own, _, parts = _per_id(ids, codes)
-    return pa.record_batch({"id": pa.array(own, pa.int64()),
-                            "codes": pa.array([x.tobytes() for x in parts], pa.binary())})
+def _found(ids: np.ndarray, codes: np.ndarray, n_homes: int) -> pa.RecordBatch:
+    """One row for each home of some ids: the ids, how many codes each has, and the codes."""
+    home = homes(ids, n_homes)
+    order = np.lexsort((ids, home))
+    home, first = np.unique(home[order], return_index=True)
+    rows = []
+    for part in np.split(order, first[1:]) if len(order) else []:
+        own, counts = np.unique(ids[part], return_counts=True)
+        rows.append((own.tobytes(), counts.astype(np.int32).tobytes(), codes[part].tobytes()))
+    columns = list(zip(*rows)) or [(), (), ()]
+    return pa.record_batch([pa.array(home, pa.int64()), *(pa.array(x, pa.binary()) for x in columns)],
+                           names=["home", "ids", "counts", "codes"])
+
+
+def _packed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
 def _deal(ids: np.ndarray, codes: np.ndarray, blocks: np.ndarray | None, buckets: int) -> pa.RecordBatch:
@@ -86,48 +112,48 @@ def _deal(ids: np.ndarray, codes: np.ndarray, blocks: np.ndarray | None, buckets
         settled = np.repeat(many, sizes)
     else:
         flag, settled = np.zeros(len(begins), bool), later
-    hit_ids, hit_codes = ids[settled], codes[settled]
+    here = _packed(_found(ids[settled], codes[settled], buckets))
     ids, codes = ids[begins], codes[begins]
     bucket = (codes % np.uint64(buckets)).astype(np.int64)
     if blocks is not None:
         codes = ((codes // np.uint64(buckets)).astype(np.uint32) << np.uint32(1)) | flag.astype(np.uint32)
     order = np.lexsort((ids, bucket))
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    hit_bucket = (hit_codes % np.uint64(buckets)).astype(np.int64)
     rows = []
     for b in range(buckets):
         part = order[cuts[b]:cuts[b + 1]]
         own, counts = np.unique(ids[part], return_counts=True)
-        here = hit_bucket == b
-        batch = _found(hit_ids[here], hit_codes[here])
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as stream:
-            stream.write_batch(batch)
+        # what is settled here only passes through, by way of any bucket
         rows.append((b, own.tobytes(), counts.astype(np.int32).tobytes(), codes[part].tobytes(),
-                     sink.getvalue().to_pybytes()))
+                     here if b == (int(ids[0]) if len(ids) else 0) % buckets else None))
     return pa.record_batch([pa.array(x, t) for x, t in zip(
         zip(*rows), [pa.int32()] + [pa.binary()] * 4)], names=["bucket", "ids", "counts", "codes", "found"])
 
 
+def _unpacked(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and codes, one for one, of rows that hold them packed."""
+    ids = [np.repeat(np.frombuffer(a.as_buffer(), np.int64), np.frombuffer(b.as_buffer(), np.int32))
+           for a, b in zip(table.column("ids"), table.column("counts"))]
+    codes = [np.frombuffer(x.as_buffer(), kind) for x in table.column("codes")]
+    return np.concatenate([np.zeros(0, np.int64), *ids]), np.concatenate([np.zeros(0, kind), *codes])
+
+
 def _meet(blocks: bool, buckets: int):
     """Compare the codes of one bucket over all documents."""
     def run(table: pa.Table) -> pa.Table:
-        column = {c: [x.as_buffer() for x in table.column(c)] for c in table.column_names if c != "bucket"}
-        ids = np.concatenate([np.repeat(np.frombuffer(a, np.int64), np.frombuffer(b, np.int32))
-                              for a, b in zip(column["ids"], column["counts"])])
-        codes = np.concatenate([np.frombuffer(x, np.uint32 if blocks else np.uint64)
-                                for x in column["codes"]])
+        ids, codes = _unpacked(table, np.uint32 if blocks else np.uint64)
         flag = codes & codes.dtype.type(1)
         if blocks:
             codes = codes >> np.uint32(1)
         order, begins, sizes, later = _grouped(codes, ids)
         ids, codes = ids[order], codes[order]
         if blocks:
-            hit = (sizes > 1) & np.logical_or.reduceat(flag[order] > 0, begins)
+            hit = ((sizes > 1) & np.logical_or.reduceat(flag[order] > 0, begins)) if len(begins) else sizes > 1
             later = np.repeat(hit, sizes)
             codes = codes.astype(np.uint64) * np.uint64(buckets) + np.uint64(table.column("bucket")[0].as_py())
-        here = pa.Table.from_batches([_found(ids[later], codes[later])])
-        return pa.concat_tables([here] + [pa.ipc.open_stream(x).read_all() for x in column["found"]])
+        here = pa.Table.from_batches([_found(ids[later], codes[later], buckets)])
+        return pa.concat_tables([here] + [pa.ipc.open_stream(x.as_buffer()).read_all()
+                                          for x in table.column("found") if x.is_valid])
     return run
 
 
@@ -143,17 +169,25 @@ def _blocks(width: int, buckets: int):
     return run
 
 
-def _marked(codes: np.ndarray, text: np.ndarray, lists: list) -> np.ndarray:
-    """Which runs of each text are in the text's own list of codes."""
+def _marked(codes: np.ndarray, ids: np.ndarray, found: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Which runs, each of a text with an id, are among the codes found for that id."""
+    known_ids, known = found
     marked = np.zeros(len(codes), bool)
-    cuts = np.searchsorted(text, np.arange(len(lists) + 1))
-    for i, parts in enumerate(lists):
-        if parts:
-            wanted = np.concatenate([np.frombuffer(x, np.uint64) for x in parts])
-            marked[cuts[i]:cuts[i + 1]] = np.isin(codes[cuts[i]:cuts[i + 1]], wanted)
+    begins = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else ids
+    ends = np.append(begins[1:], len(ids))
+    for a, b, x, y in zip(begins, ends, np.searchsorted(known_ids, ids[begins]),
+                          np.searchsorted(known_ids, ids[begins], side="right")):
+        if x < y:
+            marked[a:b] = np.isin(codes[a:b], known[x:y])
     return marked
 
 
+def _by_id(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    ids, codes = _unpacked(table, np.uint64)
+    order = np.argsort(ids, kind="stable")
+    return ids[order], codes[order]
+
+
 def _covered(places: np.ndarray, width: int, n: int) -> np.ndarray:
     """Which of n positions lie in a run of ``width`` that begins at one of the places."""
     steps = np.zeros(n + 1, np.int64)
@@ -164,49 +198,48 @@ def _covered(places: np.ndarray, width: int, n: int) -> np.ndarray:
 
 def _extend(window: int, width: int, buckets: int):
     """Whole windows around the hits, to be compared exactly."""
-    def run(batches):
-        for batch in batches:
-            own, found = batch.column("id").to_numpy(), batch.column("found").to_pylist()
-            for texts in slices(batch.column("text"), SLICE_BYTES):
-                words = find_words(texts)
-                codes, text, place = _runs(words, width)
-                hits = place[_marked(_short(codes, buckets), text, found[texts.first:texts.last])]
-                codes, text, place = _runs(words, window)
-                # a window holds a hit if the hit begins in its first words
-                near = _covered(np.maximum(hits - (window - width), 0), window - width + 1,
-                                len(words.codes))[place]
-                yield _deal(own[texts.first + text[near]], codes[near], None, buckets)
+    def run(docs: pa.Table, hits: pa.Table) -> pa.Table:
+        own, found, dealt = docs.column("id").to_numpy(), _by_id(hits), []
+        for texts in slices(docs.column("text").combine_chunks(), SLICE_BYTES):
+            words = find_words(texts)
+            codes, text, place = _runs(words, width)
+            hit = place[_marked(_short(codes, buckets), own[texts.first + text], found)]
+            codes, text, place = _runs(words, window)
+            # a window holds a hit if the hit begins in its first words
+            near = _covered(np.maximum(hit - (window - width), 0), window - width + 1,
+                            len(words.codes))[place]
+            dealt.append(_deal(own[texts.first + text[near]], codes[near], None, buckets))
+        return pa.Table.from_batches(dealt, DEALT_TYPES)
     return run
 
 
 def _cut(window: int):
-    def run(batches):
-        for batch in batches:
-            found = batch.column("found").to_pylist()
-            kept, n_words, n_removed, repeats = [], [], [], []
-            for texts in slices(batch.column("text"), SLICE_BYTES):
-                words = find_words(texts)
-                codes, text, place = _runs(words, window)
-                gone = _covered(place[_marked(codes, text, found[texts.first:texts.last])], window,
-                                len(words.codes))
-                for i, (a, b) in enumerate(zip(words.firsts, words.firsts[1:])):
-                    begin, end = texts.offsets[i], texts.offsets[i + 1]
-                    edges = np.flatnonzero(np.diff(np.concatenate(([False], gone[a:b], [False]))))
-                    spans = list(zip(edges[::2].tolist(), edges[1::2].tolist()))
-                    parts = []
-                    for x, y in spans:
-                        parts.append(texts.data[begin:words.starts[a + x]].tobytes())
-                        begin = words.starts[a + y] if a + y < b else end
-                    parts.append(texts.data[begin:end].tobytes())
-                    kept.append(b"".join(parts))
-                    n_words.append(b - a)
-                    n_removed.append(int(gone[a:b].sum()))
-                    repeats.append([{"first_word": x, "n_words": y - x} for x, y in spans])
-            yield pa.record_batch({
-                "id": batch.column("id"), "text": pa.array(kept, pa.binary()).cast(pa.string()),
-                "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
-                "repeats": pa.array(repeats, pa.list_(pa.struct(
-                    [("first_word", pa.int64()), ("n_words", pa.int64())])))})
+    """Texts without their repeated windows."""
+    def run(docs: pa.Table, repeated: pa.Table) -> pa.Table:
+        own, found = docs.column("id").to_numpy(), _by_id(repeated)
+        kept, n_words, n_removed, repeats = [], [], [], []
+        for texts in slices(docs.column("text").combine_chunks(), SLICE_BYTES):
+            words = find_words(texts)
+            codes, text, place = _runs(words, window)
+            gone = _covered(place[_marked(codes, own[texts.first + text], found)], window, len(words.codes))
+            for i, (a, b) in enumerate(zip(words.firsts, words.firsts[1:])):
+                begin, end = texts.offsets[i], texts.offsets[i + 1]
+                edges = np.flatnonzero(np.diff(np.concatenate(([False], gone[a:b], [False]))))
+                spans = list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+                parts = []
+                for x, y in spans:
+                    parts.append(texts.data[begin:words.starts[a + x]].tobytes())
+                    begin = words.starts[a + y] if a + y < b else end
+                parts.append(texts.data[begin:end].tobytes())
+                kept.append(b"".join(parts))
+                n_words.append(b - a)
+                n_removed.append(int(gone[a:b].sum()))
+                repeats.append([{"first_word": x, "n_words": y - x} for x, y in spans])
+        return pa.table({
+            "id": docs.column("id"), "text": pa.array(kept, pa.binary()).cast(pa.string()),
+            "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
+            "repeats": pa.array(repeats, pa.list_(pa.struct(
+                [("first_word", pa.int64()), ("n_words", pa.int64())])))})
     return run
 
 
@@ -220,14 +253,15 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source = own_names(docs, id=id_col, text=text_col)
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, width = size // BUCKET_BYTES + 1, (window + 1) // 2
-
-    def exchange(dealt: DataFrame, blocks: bool) -> DataFrame:
-        met = dealt.groupBy("bucket").applyInArrow(_meet(blocks, buckets), "id long, codes binary")
-        found = written(met, "repeats").groupBy("id").agg(F.collect_list("codes").alias("found"))
-        return source.join(found, "id", "left")
-
-    hits = exchange(in_python(source, _blocks(width, buckets), DEALT), True)
-    near = in_python(hits.filter("found IS NOT NULL"), _extend(window, width, buckets), DEALT)
-    return in_python(exchange(near, False), _cut(window),
-                     "id long, text string, n_words long, n_removed long, "
-                     "repeats array<struct<first_word: long, n_words: long>>").withColumnRenamed("id", id_col)
+    ship_package(docs.sparkSession)
+    grouped = source.withColumn("home", F.pmod(F.xxhash64("id"), F.lit(buckets))).groupBy("home")
+
+    def meet(dealt: DataFrame, blocks: bool):
+        return written(dealt.groupBy("bucket").applyInArrow(
+            _meet(blocks, buckets), "home long, ids binary, counts binary, codes binary"), "repeats").groupBy("home")
+
+    hits = meet(in_python(source, _blocks(width, buckets), DEALT), True)
+    repeated = meet(grouped.cogroup(hits).applyInArrow(_extend(window, width, buckets), DEALT), False)
+    return grouped.cogroup(repeated).applyInArrow(
+        _cut(window), "id long, text string, n_words long, n_removed long, "
+        "repeats array<struct<first_word: long, n_words: long>>").withColumnRenamed("id", id_col)
