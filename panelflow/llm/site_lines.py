@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.llm.tables import written
+
 BLOCKS = ("address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|"
           "head|header|hr|html|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul")
 
@@ -41,6 +43,8 @@ def drop_boilerplate(pages: DataFrame, site: Column, text_col: str = "text", rat
     sites = whole.groupBy("site").agg(F.count("*").alias("all_pages"))
     common = (counted.join(sites, "site").filter(F.col("pages") > ratio * F.col("all_pages"))
               .groupBy("site").agg(F.collect_list("line").alias("common")))
+    # written first, so that Spark knows its size and need not shuffle the pages if it is small
+    common = written(common, "boilerplate")
     kept = F.array_join(F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("common", F.xxhash64(x))),
                         "\n")
     cleaned = F.when(F.col("common").isNull(), text).otherwise(kept)
