@@ -11,6 +11,7 @@ from panelflow.llm import (
     exact_search, near_dedup, packing, piece_codec, quality, sharding, site_lines, substring_dedup, token_counts,
     vector_dedup,
 )
+from panelflow.llm.tables import written
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,7 +35,8 @@ def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     host = F.lower(F.expr("try_parse_url(url, 'HOST')"))
     pages = _table(spark, folder, "pages").select(
         "page_id", "url", host.alias("host"), site_lines.html_lines(F.col("html")).alias("text"))
-    return site_lines.drop_boilerplate(pages, F.col("host"))
+    # written, as the text is read twice and costs far more to extract than to store
+    return site_lines.drop_boilerplate(written(pages, "page-text"), F.col("host"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
