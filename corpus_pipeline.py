@@ -32,8 +32,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that many documents of their source share."""
-    return _measured(site_lines.drop_boilerplate(docs, F.col("source"), ratio=LINE_RATIO))
+    """Documents without the lines that many documents of their source share; copied texts stay whole."""
+    return _measured(site_lines.drop_boilerplate(docs, F.col("source"), ratio=LINE_RATIO, spare_copies=True))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

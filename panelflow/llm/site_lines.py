@@ -10,6 +10,10 @@ without a site keep all lines; blank lines stay; a line repeated within a page
 counts once; repeated rows count as pages of their own; lines on fewer than
 ``least_pages`` pages stay, whatever their share; an empty table gives an empty
 result.  All other columns pass through unchanged, whatever their names.
+
+A text that many pages of a site copy has common lines too.  With ``spare_copies``
+these stay, for a later step to reduce the copies to one: a line then goes only if
+enough pages hold it beside mostly other text, and no page loses all its text.
 """
 
 from __future__ import annotations
@@ -31,22 +35,36 @@ def html_lines(html: Column) -> Column:
 
 
 def drop_boilerplate(pages: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.1,
-                     least_pages: int = 5) -> DataFrame:
+                     least_pages: int = 5, spare_copies: bool = False) -> DataFrame:
     """Drop each line that more than ``ratio`` of its site's pages hold; keeps all columns and rows."""
     whole = pages.select(F.struct("*").alias("row"), site.alias("site"))
     text = F.col("row")[text_col]
     lines = F.split(text, "\n")
     hashed = F.transform(F.filter(lines, lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x))
-    counted = (whole.filter(F.col("site").isNotNull()).select("site", F.explode(F.array_distinct(hashed)).alias("line"))
-               .groupBy("site", "line").agg(F.count("*").alias("pages"))
-               .filter(F.col("pages") >= least_pages))
     sites = whole.groupBy("site").agg(F.count("*").alias("all_pages"))
-    common = (counted.join(sites, "site").filter(F.col("pages") > ratio * F.col("all_pages"))
-              .groupBy("site").agg(F.collect_list("line").alias("common")))
-    # written first, so that Spark knows its size and need not shuffle the pages if it is small
-    common = written(common, "boilerplate")
+
+    def common_lines(held: DataFrame) -> DataFrame:
+        """The common ones of each site's lines, given as one row for each page that holds them."""
+        counted = held.groupBy("site", "line").agg(F.count("*").alias("pages")).filter(F.col("pages") >= least_pages)
+        common = (counted.join(sites, "site").filter(F.col("pages") > ratio * F.col("all_pages"))
+                  .groupBy("site").agg(F.collect_list("line").alias("common")))
+        # written first, so that Spark knows its size and need not shuffle the pages if it is small
+        return written(common, "boilerplate")
+
+    def length(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda n, x: n + F.length(F.trim(x)))
+
+    common = common_lines(whole.filter(F.col("site").isNotNull())
+                          .select("site", F.explode(F.array_distinct(hashed)).alias("line")))
+    if spare_copies:
+        shared = F.filter(lines, lambda x: F.array_contains("common", F.xxhash64(x)))
+        common = common_lines(whole.join(common, "site").filter(2 * length(shared) <= length(lines))
+                              .select("site", F.explode(F.array_intersect(hashed, "common")).alias("line")))
     kept = F.array_join(F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("common", F.xxhash64(x))),
                         "\n")
-    cleaned = F.when(F.col("common").isNull(), text).otherwise(kept)
+    whole_text = F.col("common").isNull()
+    if spare_copies:
+        whole_text |= F.trim(kept, F.lit(" \n")) == ""
+    cleaned = F.when(whole_text, text).otherwise(kept)
     return whole.join(common, "site", "left").select(
         *[(cleaned if c == text_col else F.col("row")[c]).alias(c) for c in pages.columns])

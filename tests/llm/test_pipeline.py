@@ -37,5 +37,23 @@ def test_each_stage_takes_effect(spark):
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(cut)
 
 
+def test_one_of_many_copies_stays(spark):
+    copied = [prose(7000 + i, 30) for i in range(4)]
+    texts = []
+    for i in range(90):
+        lines = list(copied) if i % 3 == 0 else [prose(i, 40), prose(-i, 40)]
+        if i % 6 == 0:
+            lines[i // 6 % 4] += " edited"
+        texts.append("\n".join([*lines, "Subscribe now"] if i % 2 else lines))
+    texts[1] = "short note\nSubscribe now"
+    docs = spark.createDataFrame([(i, t, "site", 0) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string, n_chars long")
+    lines = corpus_pipeline.written(corpus_pipeline.drop_boilerplate(spark, docs, ""), "stage")
+    assert {r["doc_id"]: r["text"] for r in lines.collect()} == {
+        i: t.replace("\nSubscribe now", "") for i, t in enumerate(texts)}
+    near = {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, lines, "").collect()}
+    assert near == {i for i in range(90) if i % 3} | {0}
+
+
 def test_empty_tables(spark):
     assert corpus_pipeline.run(spark, _folder(spark, [], [])).count() == 0
