@@ -15,8 +15,8 @@ from panelflow.llm import near_dedup, packing, quality, site_lines, substring_de
 from panelflow.llm.tables import written
 
 LEAST_SCORE = 0.5
-#: High enough that a text copied many times within a source keeps its lines for the next stage.
-LINE_RATIO = 0.2
+#: Share of a source's documents above which a line is boilerplate.
+LINE_RATIO = 0.1
 
 
 def _measured(docs: DataFrame) -> DataFrame:

@@ -55,5 +55,12 @@ def test_one_of_many_copies_stays(spark):
     assert near == {i for i in range(90) if i % 3} | {0}
 
 
+def test_a_line_in_an_eighth_of_a_source_goes(spark):
+    texts = [prose(i, 30) + ("\nSubscribe now" if i % 8 == 0 else "") for i in range(80)]
+    docs = spark.createDataFrame([(i, t, "site") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_boilerplate(spark, docs, "").collect()}
+    assert got == {i: t.replace("\nSubscribe now", "") for i, t in enumerate(texts)}
+
+
 def test_empty_tables(spark):
     assert corpus_pipeline.run(spark, _folder(spark, [], [])).count() == 0
