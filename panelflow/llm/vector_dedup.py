@@ -3,10 +3,14 @@
 Equal vectors of a label are one class.  Coarse centroids, fitted on a bounded
 sample, split all classes into inverted lists; the residual to the centroid is
 coded by one codeword for each subspace, and its exact coding error is kept.  A
-query probes the lists it is nearest to and reads distances from a lookup table.
-As a true distance lies within the coding error of the table's, no pair of a
-probed list is lost; those left get their exact cosine.  A pair is missed only if
-neither vector probes the other's list (recall in tests: above 0.99).
+query reads distances from a lookup table.  As a true distance lies within the
+coding error of the table's, no pair of a probed list is lost; those left get
+their exact cosine.
+
+A query probes every list that can hold a vector within the link distance: those
+whose border with its own list is no farther away.  So no link is missed, however
+many lists a group of near copies is split over.  Where vectors have no clusters
+these are most lists, and the work grows with the square of a label's vectors.
 
 Lists are compared in pairs of blocks of bounded size, so a crowded list is
 spread over many tasks.
@@ -35,7 +39,7 @@ from panelflow.llm.tables import in_python, own_names, written
 #: Vectors the centroids and codewords are fitted on, at most.
 SAMPLE_ROWS = 20_000
 ROWS_PER_LIST, MOST_LISTS = 256, 1024
-PROBES, SUBSPACES, CODEWORDS, STEPS = 8, 8, 64, 8
+SUBSPACES, CODEWORDS, STEPS = 8, 64, 8
 BLOCK_ROWS = 2048
 
 
@@ -77,23 +81,41 @@ def _unit(column: pa.Array) -> np.ndarray:
     return x / np.sqrt((x**2).sum(1, keepdims=True))
 
 
-def _list(indexes: dict[int, Index]):
+def _reach(least: float) -> float:
+    """Greatest distance of two unit vectors with a cosine of ``least``."""
+    return np.sqrt(2 - 2 * least) + 1e-9
+
+
+def _probes(x: np.ndarray, centroids: np.ndarray, reach: float) -> list[np.ndarray]:
+    """Each vector's own list, then the later ones that can hold a vector within ``reach``.
+
+    Earlier lists are left out, as their vectors probe this one.
+    """
+    near = _distances(x, centroids)
+    own = near.argmin(1)
+    # the difference of squared distances is twice the centroids' distance times that to the border
+    border = 2 * reach * np.sqrt(_distances(centroids, centroids))[own] + 1e-9
+    able = near - near[np.arange(len(x)), own][:, None] <= border
+    able &= np.arange(len(centroids)) >= own[:, None]
+    return [np.flatnonzero(row) for row in able]
+
+
+def _list(indexes: dict[int, Index], least: float):
     """The lists each vector probes, its own first."""
     def run(batches):
         for batch in batches:
             length = batch.column("length").to_numpy()
             for n in np.unique(length):
                 rows = batch.filter(pa.array(length == n))
-                near = _distances(_unit(rows.column("vector")), indexes[n].centroids)
-                near = np.argsort(near, axis=1, kind="stable")[:, :PROBES]
+                probes = _probes(_unit(rows.column("vector")), indexes[n].centroids, _reach(least))
                 yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(list(near), pa.list_(pa.int64()))], [*rows.schema.names, "probes"])
+                    [*rows.columns, pa.array(probes, pa.list_(pa.int64()))], [*rows.schema.names, "probes"])
     return run
 
 
 def _compare(indexes: dict[int, Index], least: float):
     """Pairs of a query and a row of one list with a cosine of ``least`` or more."""
-    reach = np.sqrt(2 - 2 * least) + 1e-9
+    reach = _reach(least)
 
     def run(table: pa.Table) -> pa.Table:
         asks, ids = table.column("asks").to_numpy(), table.column("id").to_numpy()
@@ -123,14 +145,16 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
     classes = written(source.filter(usable).groupBy("label", "vector").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("length", F.size("vector")), "classes")
     indexes = {}
-    for length, n in classes.groupBy("length").count().collect():
+    # a list is compared within one label, so the largest label decides how many there are
+    largest = classes.groupBy("length", "label").count().groupBy("length").agg(F.max("count"))
+    for length, n in largest.collect():
         sample = (classes.filter(F.col("length") == length).orderBy(F.xxhash64("id"), "id")
                   .limit(SAMPLE_ROWS).select("vector").toArrow().column(0).combine_chunks())
         indexes[length] = fit(_unit(sample), min(n // ROWS_PER_LIST + 1, MOST_LISTS))
 
     schema = classes.select("id", "label", "length", "vector").schema.add(
         "probes", T.ArrayType(T.LongType()))
-    listed = written(in_python(classes.select("id", "label", "length", "vector"), _list(indexes), schema), "lists")
+    listed = written(in_python(classes.select("id", "label", "length", "vector"), _list(indexes, least), schema), "lists")
     key = ["label", "length", "list"]
     rows = listed.withColumn("list", F.col("probes")[0])
     queries = listed.withColumn("list", F.explode("probes"))

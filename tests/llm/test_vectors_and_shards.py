@@ -60,6 +60,18 @@ def test_near_vectors_reach_brute_force_recall(vectors, monkeypatch):
     assert vector_dedup.near_duplicates(vectors.limit(0)).count() == 0
 
 
+def test_near_copies_in_many_lists_all_link(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "ROWS_PER_LIST", 10)
+    rng = np.random.default_rng(3)
+    copies = rng.normal(size=24) + rng.normal(size=(600, 24)) * 0.1
+    unit = copies / np.linalg.norm(copies, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, x.tolist(), 1) for i, x in enumerate(copies)],
+                                 "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vector_dedup.near_duplicates(rows).collect()}
+    links = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert links.min() > 500 and got == dict(enumerate(links.tolist()))
+
+
 def test_shards_balance_and_keep_copies_together(spark, monkeypatch):
     monkeypatch.setattr(sharding, "ITEMS_PER_TASK", 60)  # so that tasks' partitions are combined in turn
     texts = odd_texts()[:8] + [prose(i % 150, 5 + i % 150) for i in range(400)]
