@@ -7,6 +7,7 @@ feed and carriage return.  Null texts count as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -73,12 +74,19 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[Texts]:
         first = last
 
 
-def find_words(texts: Texts, lower: bool = False) -> Words:
-    """Spans and 64-bit hashes of every word; ``lower`` folds A-Z before hashing."""
+def find_words(texts: Texts, lower: bool = False, between: np.ndarray = IS_SPACE,
+               cuts: np.ndarray | None = None) -> Words:
+    """Spans and 64-bit hashes of every word; ``lower`` folds A-Z before hashing.
+
+    ``between`` marks the bytes that separate words; a word also ends before each
+    position in ``cuts``.
+    """
     data, offsets = texts.data, texts.offsets
-    inside = ~IS_SPACE[data]
+    inside = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
@@ -111,3 +119,18 @@ def shingle_set(codes: np.ndarray, width: int) -> np.ndarray:
     if not len(codes):
         return codes
     return np.unique(windows(codes, min(width, len(codes)), seed=2 + min(width, len(codes))))
+
+
+def spelled(texts: Texts, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> pa.Array:
+    """The strings between some byte positions; ``lower`` folds A-Z."""
+    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+    data = texts.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
+    data = LOWER[data] if lower else data
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+
+
+def name_codes(names: list[str | None], other: str = "") -> np.ndarray:
+    """A 64-bit hash of each name; null counts as ``other``."""
+    known = {x: int.from_bytes(blake2b((other if x is None else x).encode(), digest_size=8).digest(), "little")
+             for x in set(names)}
+    return np.array([known[x] for x in names], np.uint64)
