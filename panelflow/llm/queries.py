@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.llm import (
-    exact_search, near_dedup, packing, piece_codec, quality, sharding, site_lines, substring_dedup, token_counts,
-    vector_dedup,
+    collocations, exact_search, near_dedup, packing, piece_codec, quality, sharding, site_lines, substring_dedup,
+    swap_packing, token_counts, vector_dedup,
 )
 from panelflow.llm.tables import written
 
@@ -90,3 +90,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.scored(docs.select("doc_id", "text"), trees).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def documents_in_fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document, cut only if longer than a sequence, lies in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"), end_id=0,
+                                  cut=swap_packing.whole_lengths)
+    piece = F.floor(F.col("start") / swap_packing.CAPACITY).cast("int").alias("piece")
+    return swap_packing.pack(pieces.select("doc_id", piece, "start", "length", F.crc32("ids").alias("ids_crc32")))
