@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.llm import (
-    collocations, exact_search, near_dedup, packing, piece_codec, quality, sharding, site_lines, substring_dedup,
-    swap_packing, token_counts, vector_dedup,
+    collocations, divergence, exact_search, near_dedup, packing, piece_codec, quality, sharding, site_lines,
+    substring_dedup, swap_packing, token_counts, vector_dedup,
 )
 from panelflow.llm.tables import written
 
@@ -103,3 +103,8 @@ def documents_in_fewest_sequences(spark: SparkSession, folder: str) -> DataFrame
                                   cut=swap_packing.whole_lengths)
     piece = F.floor(F.col("start") / swap_packing.CAPACITY).cast("int").alias("piece")
     return swap_packing.pack(pieces.select("doc_id", piece, "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and each source's most typical terms."""
+    return divergence.divergence(_table(spark, folder, "documents"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelflow.llm import collocations, swap_packing
+from panelflow.llm import collocations, divergence, swap_packing
 from tests.llm.odd_rows import documents, odd_texts, prose
 
 
@@ -112,3 +112,43 @@ def test_ids_of_odd_words_equal_the_tokenizer():
         ids, firsts = encoder.of(some)
         for i, (a, b) in enumerate(zip(firsts, firsts[1:])):
             assert encoder.tokenizer.encode(texts[some.first + i], add_special_tokens=False).ids == ids[a:b].tolist()
+
+
+def _divergence(docs, least_docs, top):
+    counts, held, groups = collections.defaultdict(collections.Counter), collections.Counter(), set()
+    for r in docs:
+        lang, source = r["lang"] or "", r["source"] or ""
+        groups.add((lang, source))
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), r["text"] or "")
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text)
+        counts[lang, source].update(terms)
+        held.update((lang, t) for t in set(terms))
+    out = []
+    for lang in {x for x, _ in groups}:
+        kept = {t for (x, t), n in held.items() if x == lang and n >= least_docs}
+        own = {s: {t: counts[x, s][t] for t in kept} for x, s in groups if x == lang}
+
+        def price(count, some):
+            return 1 + 10**9 * (count + 5) // (sum(some.values()) + 5 * len(kept))
+
+        everything = {t: sum(c[t] for c in own.values()) for t in kept}
+        for source, c in own.items():
+            pairs = [(-sum(abs(price(c[t], c) - price(d[t], d)) for t in kept), other.encode())
+                     for other, d in own.items() if other != source]
+            terms = [(price(everything[t], everything) - price(c[t], c), t.encode()) for t in kept
+                     if c[t] and price(c[t], c) > price(everything[t], everything)]
+            for part, found in (("pair", sorted(pairs)), ("term", sorted(terms)[:top])):
+                out += [(lang, source, part, item.decode(), -v, i + 1) for i, (v, item) in enumerate(found)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("least_docs,top", [(3, 50), (8, 2), (10_000, 50)])
+def test_divergence_equals_brute_force(spark, monkeypatch, least_docs, top):
+    monkeypatch.setattr(divergence, "TASK_TERMS", 7)
+    monkeypatch.setattr(divergence, "BLOCK_TERMS", 4)
+    monkeypatch.setattr(divergence, "BLOCK_SOURCES", 2)
+    docs = documents(spark, odd_texts()[:8] + _made_up(90)).withColumn(
+        "source", F.when(F.col("doc_id") % 7 > 0, F.concat(F.lit("s"), F.col("doc_id") % 6))).repartition(3)
+    got = divergence.divergence(docs, least_docs=least_docs, top_terms=top).collect()
+    assert sorted(map(tuple, got)) == _divergence(docs.collect(), least_docs, top) and got
+    assert divergence.divergence(docs.limit(0)).count() == 0
