@@ -37,20 +37,21 @@ def build_mart(dim: DataFrame, cost: DataFrame, views: DataFrame, reviews: DataF
     return out.select(*MART_COLUMNS)
 
 
-def publish_mart_view(spark: SparkSession, dim: list[str], cost: list[str], views: list[str],
-                      reviews: list[str], name: str = MART_VIEW) -> DataFrame:
-    """Register the mart as a temporary view; each table is given as the relations that hold its rows.
+def mart_sql(dim: list[str], cost: list[str], views: list[str], reviews: list[str]) -> str:
+    """The mart as a query; each table is given as the relations that together hold its rows.
 
-    A relation is a catalog table or a folder as ``parquet.`path```.  The view
-    reads them when it is queried, so it follows the tables.
+    A relation is a catalog table or a folder as ``parquet.`path```.
     """
-    def rows(relations: list[str]) -> str:
-        return "(" + " UNION ALL ".join(f"SELECT * FROM {r}" for r in relations) + ")"
+    def rows(relations: list[str], columns: str) -> str:
+        return "(" + " UNION ALL ".join(f"SELECT {columns} FROM {r}" for r in relations) + ")"
+
+    return MART_SQL.format(
+        dim=rows(dim, ", ".join(DIMENSION_COLUMNS)), cost=rows(cost, "comic_num, cost_euro"),
+        views=rows(views, "comic_num, total_view"), reviews=rows(reviews, "comic_num, total_rating"))
 
-    def fact(relations: list[str], measure: str) -> str:
-        return "(" + " UNION ALL ".join(f"SELECT comic_num, {measure} FROM {r}" for r in relations) + ")"
 
-    sql = MART_SQL.format(dim=rows(dim), cost=fact(cost, "cost_euro"), views=fact(views, "total_view"),
-                          reviews=fact(reviews, "total_rating"))
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
+def publish_mart_view(spark: SparkSession, dim: list[str], cost: list[str], views: list[str],
+                      reviews: list[str], name: str = MART_VIEW) -> DataFrame:
+    """Register the mart over some relations as a temporary view, read anew whenever it is queried."""
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {mart_sql(dim, cost, views, reviews)}")
     return spark.table(name)

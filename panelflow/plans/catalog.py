@@ -424,19 +424,32 @@ def streaming_new_comic_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return SegmentTable(f"{root}/result", jobs.FEED).read(spark)
 
 
-def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream both landing forms, one landed file per micro-batch, into the warehouse."""
+def _stream_into_warehouse(spark: SparkSession, data_dir: str) -> str:
+    """Stream both landing forms, one landed file per micro-batch; the folder of the refreshed tables."""
     from panelflow.streaming import jobs
     from panelflow.streaming.arrivals import lay_out_files, read_arrivals
 
-    landing, legacy = _zone(spark, data_dir)
     root = fresh_folder(spark, "stream_refresh")
-    rows = unified_arrival_rows(landing, legacy)
-    lay_out_files(spark, rows, f"{root}/arrivals")
+    lay_out_files(spark, unified_arrival_rows(*_zone(spark, data_dir)), f"{root}/arrivals")
     arrivals = read_arrivals(spark, f"{root}/arrivals", S.LANDING)
     jobs.refresh(spark, arrivals, f"{root}/warehouse", f"{root}/checkpoint").awaitTermination()
-    out = jobs.read_refresh_result(spark, f"{root}/warehouse")
-    return out.select(F.col("comic_num").cast("int").alias("comic_num"), *hx.SEQUENCE_COLUMNS[1:])
+    return f"{root}/warehouse"
+
+
+def streaming_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension and costs after a stream of all landed files, each merged on arrival."""
+    from panelflow.streaming import jobs
+
+    out = jobs.read_refresh_result(spark, _stream_into_warehouse(spark, data_dir))
+    return out.withColumn("comic_num", F.col("comic_num").cast("int"))
+
+
+def streaming_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that the stream of landed files made to the dimension, file by file."""
+    from panelflow.streaming import jobs
+
+    out = jobs.read_change_feed(spark, _stream_into_warehouse(spark, data_dir))
+    return out.withColumn("comic_num", F.col("comic_num").cast("int"))
 
 
 def unified_arrival_rows(landing: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -480,8 +493,8 @@ def rebuild_live_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, legacy = _zone(spark, data_dir)
     house = _live_warehouse(spark, data_dir)
     house.publish(spark, LIVE_VIEW)
-    wh.full_refresh(spark, landing, legacy, house.root, DEFAULT_PROCESSED_TIME, view=LIVE_VIEW)
-    return spark.table(LIVE_VIEW)
+    wh.full_refresh(spark, landing, legacy, house.root, DEFAULT_PROCESSED_TIME)
+    return spark.table(LIVE_VIEW)  # made before the rebuild
 
 
 def _answers(spark: SparkSession, data_dir: str, ids: DataFrame) -> DataFrame:

@@ -19,13 +19,14 @@ from panelflow.functions.measures import DEFAULT_SEED
 from panelflow.functions.payload import utc_wall_clock
 from panelflow.operators import facts as fx
 from panelflow.operators.dimension import build_dimension, merge_dimension, winners
-from panelflow.operators.mart import MART_VIEW, build_mart, publish_mart_view
+from panelflow.operators.mart import MART_VIEW, build_mart, mart_sql
 from panelflow.operators.quality import quality_report, raise_on_failures
 from panelflow.operators.staging import has_pending, newer_than_mark, stage_landing_zone
 from panelflow.sources import schemas as S
 from panelflow.sources.api import fetch_and_land, land_batch, landed_batches, landing_rows
 from panelflow.sources.landing import current_landing
-from panelflow.sources.tables import SegmentTable, VersionedTable, read_text, write_text
+from panelflow.sources.ranges import RangedTable
+from panelflow.sources.tables import SegmentTable, measured, read_text, write_text
 
 FACTS = {"comic_cost": S.COST, "comic_views": S.VIEWS, "comic_reviews": S.REVIEWS}
 
@@ -37,18 +38,22 @@ class Warehouse:
     tables as they stand before the first run here.  A full refresh builds new
     tables in a folder of their own; once they are complete, the root names that
     folder as the current one and :meth:`open` turns to it.
+
+    The catalog view ``self.view``, named after the root, shows the mart of the last
+    finished run or rebuild, and all views made by :meth:`publish` read through it.
     """
 
     def __init__(self, root: str, existing: dict[str, str] | None = None):
         self.root = root.rstrip("/")
         self.current = f"{self.root}/_current"
+        self.view = f"comic_metrics_{_tag(self.root)}"
         self._place(self.root, existing or {})
 
     def _place(self, folder: str, existing: dict[str, str]) -> None:
         self.folder = folder
         self.staging = SegmentTable(f"{folder}/comic_staging", S.STAGING,
                                     [existing["comic_staging"]] if "comic_staging" in existing else None)
-        self.dim = VersionedTable(f"{folder}/comic_dim", S.DIMENSION, existing.get("comic_dim"))
+        self.dim = RangedTable(f"{folder}/comic_dim", S.DIMENSION, "comic_num", existing.get("comic_dim"))
         self.facts = {name: SegmentTable(f"{folder}/{name}", schema,
                                          [existing[name]] if name in existing else None)
                       for name, schema in FACTS.items()}
@@ -70,16 +75,29 @@ class Warehouse:
         out.update({n: t.read(spark) for n, t in self.facts.items()})
         return out
 
+    def _fact_tables(self) -> dict[str, str]:
+        return {n: f"{n}_{_tag(self.folder)}" for n in FACTS}
+
     def publish(self, spark: SparkSession, name: str = MART_VIEW) -> DataFrame:
-        """(Re-)register the mart view over the current tables.
+        """Show the tables as they are now in all mart views of this root, and add the view ``name``.
 
-        The view follows the tables' catalog entries: finished appends and new
-        dimension versions show up, unfinished writes do not.
+        One catalog statement switches all views, so readers see the tables of a whole
+        run or rebuild, never some new and some old ones.
         """
         self.open(spark)
-        tag = hashlib.md5(self.folder.encode()).hexdigest()[:12]
-        return publish_mart_view(spark, self.dim.register(spark, f"comic_dim_{tag}"),
-                                 *[self.facts[n].register(spark, f"{n}_{tag}") for n in FACTS], name=name)
+        facts = [self.facts[n].register(spark, table) for n, table in self._fact_tables().items()]
+        spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {mart_sql([self.dim.relation(spark)], *facts)}")
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS SELECT * FROM {self.view}")
+        return spark.table(name)
+
+    def withdraw(self, spark: SparkSession) -> None:
+        """Take the tables out of the catalog once no view reads them; their files stay."""
+        for table in self._fact_tables().values():
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _tag(path: str) -> str:
+    return hashlib.md5(path.encode()).hexdigest()[:12]
 
 
 def _write_together(writes: list[tuple[SegmentTable, DataFrame]], segment: str) -> None:
@@ -134,14 +152,17 @@ def full_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, roo
     if fail_on_test:
         raise_on_failures(report)
     write_text(spark, wh.marker, _mark_text(wh.read_staging(spark).agg(F.max("ingestion_time")).first()[0]))
-    write_text(spark, Warehouse(root).current, name)
-    return Warehouse(root).publish(spark, view), report
+    replaced = Warehouse(root).open(spark)
+    write_text(spark, replaced.current, name)
+    mart = Warehouse(root).publish(spark, view)
+    replaced.withdraw(spark)
+    return mart, report
 
 
 def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFrame, wh: Warehouse,
                         processed_time=None, seed: int = DEFAULT_SEED,
                         fail_on_test: bool = False, text_mode: str = "decoded",
-                        rerank: str = "all") -> tuple[DataFrame, list, dict]:
+                        rerank: str | None = None) -> tuple[DataFrame, list, dict]:
     """One scheduled run against the warehouse ``wh``.
 
     1. stage the landing-zone rows after the staging time mark (none: all);
@@ -154,15 +175,16 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
     step 1 and changes nothing.  A run that stopped after staging is finished
     by the next one, which sees the marker behind the staging mark.
 
-    ``rerank="new"`` ranks only the rows staged after the last finished run
-    instead of all staging.  New rows carry a later processed_time, so they
-    win for their keys and every other key keeps the winner it already has;
-    when the dimension was built by these jobs the result is the same, at the
-    cost of the new rows instead of the whole staging history.
+    ``rerank="new"`` ranks only the rows staged after the last finished run and
+    rewrites only the key ranges of the dimension that they touch.  New rows carry a
+    later processed_time, so they win for their keys and every other key keeps the
+    winner it has.  That needs a dimension that these jobs built, so it is the default
+    once a run has finished here; the first run over tables built elsewhere ranks
+    ``"all"`` staging.
 
     ``processed_time`` is the current time when not given.
     """
-    if rerank not in ("all", "new"):
+    if rerank not in (None, "all", "new"):
         raise ValueError("rerank must be 'all' or 'new'")
     staging = wh.read_staging(spark)
     mark = staging.agg(F.max("ingestion_time")).first()[0]
@@ -182,16 +204,16 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
         wh.staging.append(stage_landing_zone(pending_new, pending_old, processed_time, text_mode=text_mode),
                           segment)
     staging = wh.read_staging(spark)
-    if rerank == "new":
-        finished = read_text(spark, wh.marker)
-        if finished:
-            since = dt.datetime.fromisoformat(finished.strip())
-            staging = staging.where(F.col("ingestion_time") > utc_wall_clock(since))
-    target = wh.dim.read(spark)
-    merged = merge_dimension(target, winners(staging).withColumn(
-        "comic_num", F.col("comic_num").cast("bigint")))
-    wh.dim.write(spark, merged)
-    dim = wh.dim.read(spark)
+    finished = read_text(spark, wh.marker)
+    if rerank != "all" and finished:
+        since = dt.datetime.fromisoformat(finished.strip())
+        staging = staging.where(F.col("ingestion_time") > utc_wall_clock(since))
+    best = winners(staging).withColumn("comic_num", F.col("comic_num").cast("bigint"))
+    if rerank != "all" and finished:
+        dim = wh.dim.read(spark, wh.dim.merge(spark, measured(best, "winners"), merge_dimension))
+    else:
+        wh.dim.write(spark, merge_dimension(wh.dim.read(spark), best))
+        dim = wh.dim.read(spark)
     tables = wh.read_tables(spark)
     segment = _segment_name()
     _write_together([

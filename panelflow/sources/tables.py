@@ -58,6 +58,12 @@ def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]
     return sorted(st.getPath().getParent().getName() for st in found)
 
 
+def list_glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern."""
+    fs, jpath = _fs(spark, pattern)
+    return [str(st.getPath()) for st in fs.globStatus(jpath) or []]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

@@ -19,10 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelflow.functions.measures import cost_euro
 from panelflow.functions.payload import utc_instant
-from panelflow.operators.dimension import TIE_BREAK_COLUMNS, is_valid_record, with_release_date
+from panelflow.operators.dimension import (TIE_BREAK_COLUMNS, is_valid_record, null_safe_differs,
+                                           with_release_date)
 from panelflow.operators.staging import stage_text_rows
 from panelflow.sources import schemas as S
 from panelflow.sources.landing import LANDING_COLUMNS
+from panelflow.sources.ranges import RangedTable
 from panelflow.sources.tables import SegmentTable, VersionedTable, list_children
 
 # processed_time of file 0 of the stream; file n is n seconds later.
@@ -222,22 +224,34 @@ def _segments_before(spark: SparkSession, table: SegmentTable, batch_id: int):
 
 # ---------------------------------------------------------------- refresh
 
-# The best valid row of each comic in each file: what a file contributes to the dimension.
-CHANGES = T.StructType([T.StructField("comic_num", T.LongType()), T.StructField("file_seq", T.LongType()),
-                        *S.DIMENSION.fields[1:]])
+STAGED_FILES = T.StructType([*S.STAGING.fields, T.StructField("file_seq", T.LongType()),
+                             T.StructField("batch", T.StringType()), T.StructField("landed_at", T.TimestampType())])
+
+# The dimension and each comic's cost, with the number and the file of its latest change.
+STREAMED = T.StructType([*S.DIMENSION.fields, S.COST["cost_euro"], T.StructField("change_no", T.LongType()),
+                         T.StructField("changed_by", T.LongType()), T.StructField("batch", T.StringType()),
+                         T.StructField("landed_at", T.TimestampType())])
+
+CHANGE_FEED = T.StructType([f for f in STREAMED.fields if f.name != "changed_by"])
+
+
+def streamed_dimension(root: str) -> RangedTable:
+    """The table that :func:`refresh` keeps current below ``root``."""
+    return RangedTable(f"{root}/comic_dim", STREAMED, "comic_num")
 
 
 def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str,
             trigger: str | None = None) -> StreamingQuery:
-    """Stage arriving files and note what each contributes to the dimension.
+    """Keep staging, dimension and cost current, and publish every change of the dimension.
 
-    Every arriving file is staged (late and re-run files included).  A
-    micro-batch writes its own rows only; :func:`build_streamed_tables` makes the
-    dimension and the cost fact of them once the stream has caught up.  Segments
-    are named by the batch id, so a replayed micro-batch adds nothing twice.
+    Every arriving file is staged (late and re-run files included), its winners are
+    merged into the key ranges they touch, and what the merge inserted or changed is
+    appended to the feed, all before the next micro-batch.  Each write is named by the
+    batch id, so a replayed micro-batch adds nothing twice.
     """
-    staging = SegmentTable(f"{root}/comic_staging", S.STAGING)
-    changes = SegmentTable(f"{root}/comic_changes", CHANGES)
+    staging = SegmentTable(f"{root}/comic_staging", STAGED_FILES)
+    dim = streamed_dimension(root)
+    feed = SegmentTable(f"{root}/change_feed", CHANGE_FEED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with _micro_batch_parallelism(spark):
@@ -245,40 +259,57 @@ def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str
 
     def _refresh_batch(batch: DataFrame, batch_id: int) -> None:
         # batches that a fetch landed carry no file number; they count in micro-batch order
-        batch = batch.withColumn("file_seq", F.coalesce("file_seq", F.lit(batch_id)))
+        batch = batch.withColumn("file_seq", F.coalesce("file_seq", F.lit(batch_id)).cast("long"))
         stamp = F.timestamp_add("SECOND", F.col("file_seq"), utc_instant(STREAM_PROCESSED_BASE))
         segment = f"{batch_id:012d}"
-        staging.append(stage_text_rows(batch, processed_time=stamp, keep=["file_seq"]).drop("file_seq"), segment)
+        staging.append(stage_text_rows(batch, processed_time=stamp, keep=["file_seq", "batch", "landed_at"]), segment)
         # Rank from the segment just written rather than decoding the bodies again.
-        staged = spark.read.schema(S.STAGING).parquet(f"{staging.path}/segment={segment}") \
-            .withColumn("file_seq", F.unix_seconds("processed_time") - F.unix_seconds(utc_instant(STREAM_PROCESSED_BASE)))
-        best = with_release_date(staged.where(is_valid_record())).groupBy(
-            F.col("comic_num").cast("bigint").alias("comic_num"), "file_seq").agg(
-            F.max(F.struct(*TIE_BREAK_COLUMNS)).alias("row"))
-        changes.append(best.select("comic_num", "file_seq", "row.*"), segment)
+        staged = spark.read.schema(STAGED_FILES).parquet(f"{staging.path}/segment={segment}")
+        touched = dim.merge(spark, _file_winners(staged), lambda old, new: _merge_files(old, new, batch_id),
+                            version=batch_id + 1)
+        if touched:
+            changed = dim.read(spark, touched, before=batch_id + 2).where(F.col("changed_by") == batch_id)
+            feed.append(changed, segment)
 
     return _start_stateful(spark, arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def build_streamed_tables(spark: SparkSession, root: str) -> tuple[VersionedTable, VersionedTable]:
-    """Write the dimension and the cost fact as they stand after all files staged so far.
-
-    The newest file with a comic gives its updatable columns, the first one its
-    frozen columns and its price, as if each file had been merged on arrival.
-    """
-    payload = [F.col(c) for c in TIE_BREAK_COLUMNS]
-    keys = SegmentTable(f"{root}/comic_changes", CHANGES).read(spark).groupBy("comic_num").agg(
-        F.max(F.struct("file_seq", *payload)).alias("last"),
-        F.max(F.struct((-F.col("file_seq")).alias("order"), *payload)).alias("first"))
-    dim = VersionedTable(f"{root}/comic_dim", S.DIMENSION)
-    cost = VersionedTable(f"{root}/comic_cost", S.COST)
-    dim.write(spark, keys.select("comic_num", *[
-        F.col(f"{'last' if c in S.UPDATABLE_COLUMNS else 'first'}.{c}").alias(c) for c in S.DIMENSION_COLUMNS[1:]]))
-    cost.write(spark, keys.select("comic_num", cost_euro(F.col("first.safe_title")).alias("cost_euro")))
-    return dim, cost
+def _file_winners(staged: DataFrame) -> DataFrame:
+    """Per comic, the best valid row of the first and of the last file that has one."""
+    row = [F.col(c) for c in [*TIE_BREAK_COLUMNS, "batch", "landed_at"]]
+    return with_release_date(staged.where(is_valid_record())).groupBy(
+        F.col("comic_num").cast("bigint").alias("comic_num")).agg(
+        F.max(F.struct((-F.col("file_seq")).alias("order"), *row)).alias("first"),
+        F.max(F.struct("file_seq", *row)).alias("last"))
+
+
+def _merge_files(old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
+    """Merge winners as if file by file: updatable columns follow the last, others and the cost stay as inserted."""
+    both = old.alias("old").join(new.alias("new"), "comic_num", "full_outer")
+    known, found = F.col("old.change_no").isNotNull(), F.col("new.last").isNotNull()
+    changed = F.lit(False)
+    columns = []
+    for c in S.DIMENSION_COLUMNS[1:]:
+        if c in S.UPDATABLE_COLUMNS:
+            changed = changed | null_safe_differs(F.col(f"old.{c}"), F.col(f"new.last.{c}"))
+            columns.append(F.when(found, F.col(f"new.last.{c}")).otherwise(F.col(f"old.{c}")).alias(c))
+        else:
+            columns.append(F.when(known, F.col(f"old.{c}")).otherwise(F.col(f"new.first.{c}")).alias(c))
+    changed = found & (~known | changed)
+    cost = F.when(known, F.col("old.cost_euro")).otherwise(cost_euro(F.col("new.first.safe_title")))
+    return both.select(
+        "comic_num", *columns, cost.alias("cost_euro"),
+        (F.coalesce("old.change_no", F.lit(0)) + changed.cast("long")).alias("change_no"),
+        F.when(changed, F.lit(batch_id)).otherwise(F.col("old.changed_by")).cast("long").alias("changed_by"),
+        *[F.when(changed, F.col(f"new.last.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in ("batch", "landed_at")])
 
 
 def read_refresh_result(spark: SparkSession, root: str) -> DataFrame:
-    """The streamed dimension with each key's cost."""
-    dim, cost = build_streamed_tables(spark, root)
-    return dim.read(spark).join(cost.read(spark), "comic_num", "left")
+    """The streamed dimension with each key's cost, as of the last finished micro-batch."""
+    return streamed_dimension(root).read(spark).select(*S.DIMENSION_COLUMNS, "cost_euro")
+
+
+def read_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every change published so far: the comic's row right after it, and the file that made it."""
+    return SegmentTable(f"{root}/change_feed", CHANGE_FEED).read(spark).select(
+        "comic_num", "change_no", "batch", "landed_at", *S.DIMENSION_COLUMNS[1:], "cost_euro")
