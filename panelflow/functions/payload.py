@@ -42,7 +42,7 @@ def parse_payload(raw: Column, keys: list[str] = EXPECTED_PAYLOAD_KEYS) -> Colum
     """
     schema = T.ArrayType(T.StructType([T.StructField(k, T.StringType()) for k in [*keys, _END]]))
     elements = F.from_json(F.concat(F.lit("["), raw, F.lit(f'\n,{{"{_END}": "yes"}}]')), schema,
-                           {"allowSingleQuotes": "false"})
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     # the lambda's variable holds the elements, so the text is decoded once
     return F.transform(F.array(elements), lambda x: F.when(
         (F.size(x) == 2) & x[0].isNotNull() & x[0][_END].isNull() & (x[1][_END] == "yes"), x[0]))[0]
@@ -136,6 +136,11 @@ def strip_whitespace(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
+def lower_simple(text: Column) -> Column:
+    """Lower case by simple mapping: one letter for one, whatever its place in the word."""
+    return F.lower(F.translate(text, "Σİ", "σi"))
+
+
 def json_string_literal(text: Column) -> Column:
     """A string serialised as a JSON string literal, quotes included.
 

@@ -52,8 +52,12 @@ def schedule_files(files: DataFrame, apply_time_mark: bool = True) -> DataFrame:
 
 def staged_rows(landing: DataFrame, legacy: DataFrame, files: DataFrame) -> DataFrame:
     """Staging rows of the staged files, each tagged with its ``file_seq``."""
-    chosen = files.where(F.col("staged"))
-    new_rows, old_rows = rows_with_file(landing, legacy, chosen)
+    return rows_of_files(landing, legacy, files.where(F.col("staged")))
+
+
+def rows_of_files(landing: DataFrame, legacy: DataFrame, files: DataFrame) -> DataFrame:
+    """Staging rows of some landed files, each tagged with its ``file_seq``."""
+    new_rows, old_rows = rows_with_file(landing, legacy, files)
     return stage_text_rows(new_rows, DEFAULT_PROCESSED_TIME, keep=["file_seq"]).unionByName(
         stage_struct_rows(old_rows, DEFAULT_PROCESSED_TIME, keep=["file_seq"]))
 

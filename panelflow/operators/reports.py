@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions.measures import cost_euro
-from panelflow.functions.payload import strip_whitespace
+from panelflow.functions.payload import lower_simple, strip_whitespace
 from panelflow.operators.quality import RATING_MAX, RATING_MIN
+from panelflow.sources.schemas import DIMENSION_COLUMNS
 
 # ISO weekday names, Monday (1) to Sunday (7).
 WEEKDAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -93,8 +94,7 @@ def running_view_totals(dim: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def duplicate_titles(dim: DataFrame) -> DataFrame:
-    # simple case mapping: one letter for one, whatever its place in the word
-    key = F.lower(F.translate(strip_whitespace(F.col("title")), "Σİ", "σi"))
+    key = lower_simple(strip_whitespace(F.col("title")))
     keyed = dim.select(key.alias("title_key"), "comic_num").where(
         F.col("title_key").isNotNull() & (F.length("title_key") > 0))
     return keyed.groupBy("title_key").agg(
@@ -150,3 +150,22 @@ def measure_quantiles(views: DataFrame, reviews: DataFrame, accuracy: int = 1000
             .select("measure", "n", *[F.col("_p")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90"])])
 
     return one(views, "total_view").unionByName(one(reviews, "total_rating"))
+
+
+def applied_edits(edits: DataFrame, dim: DataFrame) -> DataFrame:
+    """Add to each edit (comic_num, column_name, new_value) whether all the comic's rows hold the new value."""
+    values = dim.select("comic_num", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in DIMENSION_COLUMNS[1:]])).alias("now")).select("comic_num", "now.*")
+    held = edits.join(values, ["comic_num", "column_name"], "left").groupBy("comic_num", "column_name").agg(
+        F.bool_and(F.col("value").eqNullSafe(F.col("new_value"))).alias("applied"))
+    return edits.join(held, ["comic_num", "column_name"]).select(
+        F.col("comic_num").cast("int").alias("comic_num"), "column_name", "old_value", "new_value", "applied")
+
+
+def raise_on_difference(one: DataFrame, two: DataFrame) -> None:
+    """Fail unless two tables hold the same rows equally often."""
+    for a, b in ((one, two), (two, one)):
+        row = a.exceptAll(b).first()
+        if row:
+            raise RuntimeError(f"the tables differ, for example in {row}")

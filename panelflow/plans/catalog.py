@@ -19,9 +19,12 @@ from panelflow.operators import history as hx
 from panelflow.operators import landing_reports as lr
 from panelflow.operators import polls as px
 from panelflow.operators import quality as qx
+from panelflow.operators import recovery as rc
 from panelflow.operators import repair as rp
 from panelflow.operators import reports as rx
+from panelflow.operators import search_index as sx
 from panelflow.operators import versions as vx
+from panelflow.operators.freshness import comic_freshness as freshness_of
 from panelflow.operators.dimension import build_dimension, merge_dimension, merge_preview, winners
 from panelflow.operators.mart import build_mart, publish_mart_view
 from panelflow.operators.staging import (DEFAULT_PROCESSED_TIME, newer_than_mark, stage_landing_zone,
@@ -268,24 +271,57 @@ def rating_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
+def _sequence_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, SegmentTable]]:
+    """Staging, dimension and cost fact after one scheduled run per landed file, and the file table."""
+    landing, legacy = _zone(spark, data_dir)
+    root = fresh_folder(spark, "run_sequence")
+    files = measured(rc.recovery_order(hx.schedule_files(landing_files(landing, legacy))), "files")
+    tables = {name: SegmentTable(f"{root}/{name}", schema) for name, schema in (
+        ("comic_staging", STAGED_SEQUENCE), ("comic_dim", S.DIMENSION), ("comic_cost", S.COST))}
+    tables["comic_staging"].append(_rows_of_files(landing, legacy, files.where("staged")), "runs")
+    # both tables come from one pass over the staged rows
+    result = measured(hx.replay_dimension(tables["comic_staging"].read(spark)).withColumn(
+        "comic_num", F.col("comic_num").cast("bigint")), "replayed")
+    tables["comic_dim"].append(result, "runs")
+    tables["comic_cost"].append(result, "runs")
+    return files, tables
+
+
+STAGED_SEQUENCE = T.StructType([*S.STAGING.fields, T.StructField("file_seq", T.IntegerType())])
+
+
+def _rows_of_files(landing: DataFrame, legacy: DataFrame, files: DataFrame) -> DataFrame:
+    """Staging rows of landed files, stamped with their file's processed_time."""
+    stamps = files.select("file_seq", "processed_time")
+    return hx.rows_of_files(landing, legacy, files).drop("processed_time").join(stamps, "file_seq")
+
+
 def refresh_run_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final dimension and cost after one scheduled run per landed file.
 
     Staging, dimension and cost fact are kept as tables.
     """
-    landing, legacy = _zone(spark, data_dir)
-    root = fresh_folder(spark, "run_sequence")
-    staged_schema = T.StructType([*S.STAGING.fields, T.StructField("file_seq", T.IntegerType())])
-    staging, dim, cost = (SegmentTable(f"{root}/{name}", schema) for name, schema in (
-        ("comic_staging", staged_schema), ("comic_dim", S.DIMENSION), ("comic_cost", S.COST)))
-    staging.append(hx.staged_rows(landing, legacy, hx.schedule_files(landing_files(landing, legacy))), "all")
-    result = hx.replay_dimension(staging.read(spark)).withColumn("comic_num", F.col("comic_num").cast("bigint"))
-    dim.append(result, "all")
-    cost.append(result, "all")
-    return dim.read(spark).join(cost.read(spark), "comic_num").select(
+    _, tables = _sequence_tables(spark, data_dir)
+    return tables["comic_dim"].read(spark).join(tables["comic_cost"].read(spark), "comic_num").select(
         F.col("comic_num").cast("int").alias("comic_num"), *hx.SEQUENCE_COLUMNS[1:])
 
 
+def recover_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the files that the scheduled runs skipped into the tables those runs left."""
+    files, tables = _sequence_tables(spark, data_dir)
+    known = tables["comic_dim"].read(spark)
+    tables["comic_staging"].append(_rows_of_files(*_zone(spark, data_dir), files.where(~F.col("staged"))), "recovered")
+    current = winners(tables["comic_staging"].read(spark)).withColumn("comic_num", F.col("comic_num").cast("bigint"))
+    merged = SegmentTable(f"{tables['comic_dim'].path}_recovered", S.DIMENSION)
+    merged.append(merge_dimension(known, current), "all")
+    dim, cost = merged.read(spark), tables["comic_cost"]
+    cost.append(fx.new_cost_rows(dim, cost.read(spark)), "recovered")
+    return (dim.join(cost.read(spark), "comic_num")
+            .join(known.select("comic_num", F.lit(False).alias("recovered")), "comic_num", "left")
+            .select(F.col("comic_num").cast("int").alias("comic_num"), *hx.SEQUENCE_COLUMNS[1:],
+                    F.coalesce("recovered", F.lit(True)).alias("recovered")))
+
+
 def dimension_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     landing, legacy = _zone(spark, data_dir)
     out = hx.run_sequence(landing, legacy, as_of=as_of)
@@ -477,6 +513,7 @@ def landing_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 # Run times of the jobs that fetch new records, and of the second of two runs.
 FETCH_TIME = dt.datetime(2026, 1, 2, 10, 0, 0)
 REFETCH_TIME = dt.datetime(2026, 1, 2, 10, 5, 0)
+RESYNC_TIME = dt.datetime(2026, 1, 2, 10, 10, 0)
 SECOND_RUN = DEFAULT_PROCESSED_TIME + dt.timedelta(days=1)
 
 
@@ -484,8 +521,11 @@ def incremental_refresh_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """A second run over the same landing zone finds nothing to do and returns the same mart."""
     landing, legacy = _zone(spark, data_dir)
     house = _live_warehouse(spark, data_dir)
-    wh.incremental_refresh(spark, landing, legacy, house, DEFAULT_PROCESSED_TIME)
-    return wh.incremental_refresh(spark, landing, legacy, house, SECOND_RUN)[0]
+    # written, as the view would show the second run's tables
+    first = measured(wh.incremental_refresh(spark, landing, legacy, house, DEFAULT_PROCESSED_TIME)[0], "first-mart")
+    second = wh.incremental_refresh(spark, landing, legacy, house, SECOND_RUN)[0]
+    rx.raise_on_difference(first, second)
+    return second
 
 
 def rebuild_live_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -543,6 +583,20 @@ def refetch_failed_comics(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("_known", F.lit(False)).alias("was_known"), "title"))
 
 
+def resync_edited_comics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request every known comic again; the edits this brings, and whether the dimension took them."""
+    landing, legacy = _zone(spark, data_dir)
+    known = measured(hx.latest_versions(read_table(spark, data_dir, "comic_staging"),
+                                        _landing_zone_staged(spark, data_dir)), "known")
+    house = _live_warehouse(spark, data_dir)
+    ids = known.select(F.col("comic_num").cast("bigint").alias("id"))
+    _, landed = wh.run_with_responses(spark, _answers(spark, data_dir, ids), landing, legacy, house, RESYNC_TIME)
+    answers = build_dimension(stage_text_rows(landed)).join(known.select("comic_num"), "comic_num", "left_semi")
+    edits = measured(hx.column_diff(known.join(answers.select("comic_num"), "comic_num", "left_semi"), answers,
+                                    "comic_num", S.DIMENSION_COLUMNS[1:], "old_value", "new_value"), "edits")
+    return rx.applied_edits(edits, house.read_tables(spark)["comic_dim"])
+
+
 def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair dimension and facts so that every data test passes; returns their mart."""
     tables = rp.repair(_tables(spark, data_dir), build_dimension(read_table(spark, data_dir, "comic_staging")))
@@ -561,5 +615,21 @@ def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comic_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each comic with the period in which it was valid, kept as a table."""
-    rows = read_table(spark, data_dir, "comic_staging").unionByName(_landing_zone_staged(spark, data_dir))
+    staging = read_table(spark, data_dir, "comic_staging")
+    newest = staging.agg(F.max(F.unix_micros("processed_time"))).first()[0] or 0
+    later = F.timestamp_micros(F.lit(newest + 1_000_000))  # landed versions count after all staged ones
+    rows = staging.unionByName(_landing_zone_staged(spark, data_dir, later))
     return measured(vx.version_history(rows), "comic_versions")
+
+
+def comic_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each new comic took from the API's first report to its first usable landing."""
+    return freshness_of(read_table(spark, data_dir, "api_polls"), *_zone(spark, data_dir))
+
+
+def comic_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which comics hold a word in title, alt text or transcript, kept as a table in word order."""
+    path = fresh_folder(spark, "search_index")
+    index = sx.search_index(read_table(spark, data_dir, "comic_dim"))
+    sx.write_index(index, path)
+    return spark.read.schema(index.schema).parquet(path)

@@ -23,7 +23,7 @@ from panelflow.operators.mart import MART_VIEW, build_mart, mart_sql
 from panelflow.operators.quality import quality_report, raise_on_failures
 from panelflow.operators.staging import has_pending, newer_than_mark, stage_landing_zone
 from panelflow.sources import schemas as S
-from panelflow.sources.api import fetch_and_land, land_batch, landed_batches, landing_rows
+from panelflow.sources.api import batch_name, fetch_and_land, land_batch, landed_batches, landing_rows
 from panelflow.sources.landing import current_landing
 from panelflow.sources.ranges import RangedTable
 from panelflow.sources.tables import SegmentTable, measured, read_text, write_text
@@ -248,7 +248,8 @@ def api_run(spark: SparkSession, landing_root: str, wh: Warehouse, logical_time:
             transport, host: str, parallelism: int = 8, **options) -> tuple[DataFrame, dict]:
     """One scheduled run from the API to the mart: fetch what is new, land it, refresh, check."""
     fetched = fetch_and_land(spark, landing_root, logical_time, transport, host, parallelism)
-    landing = landed_batches(spark, landing_root)
+    mark = wh.read_staging(spark).agg(F.max("ingestion_time")).first()[0]
+    landing = landed_batches(spark, landing_root, batch_name(mark) if mark else "")
     legacy = spark.createDataFrame([], S.LEGACY_LANDING)
     return incremental_refresh(spark, landing, legacy, wh, **options)[0], fetched
 

@@ -24,11 +24,14 @@ from pyspark.sql import types as T
 from panelflow.functions.payload import batch_label, is_json_object, parse_payload, utc_instant
 from panelflow.sources.landing import LANDING_COLUMNS
 from panelflow.sources.schemas import LANDING
-from panelflow.sources.tables import SUCCESS, committed_children, exists, move
+from panelflow.sources.tables import SUCCESS, committed_children, exists, move, read_text, write_text
 
 RECORD_URL = "https://{host}/{id}/info.0.json"
 LATEST_URL = "https://{host}/info.0.json"
 
+#: File beside the batches that holds the last fetch's batch name and cursor.
+CURSOR = "_cursor"
+
 RESPONSES = T.StructType([T.StructField("request_id", T.LongType()),
                           T.StructField("http_status", T.LongType()),
                           T.StructField("body", T.StringType())])
@@ -92,6 +95,10 @@ def landing_rows(responses: DataFrame, logical_time, landed_at: Column | None =
         (F.current_timestamp() if landed_at is None else landed_at).alias("landed_at"))
 
 
+def batch_name(time: dt.datetime) -> str:
+    return time.strftime("%Y%m%d_%H%M%S")
+
+
 class InvalidResponse(RuntimeError):
     """A successful response whose body is not a JSON object."""
 
@@ -105,7 +112,7 @@ def land_batch(spark: SparkSession, rows: DataFrame, root: str, logical_time: dt
     fetches and checks anew.  A batch that already landed is left as it is.  Without
     rows nothing lands and the result is None.
     """
-    label = logical_time.strftime("%Y%m%d_%H%M%S")
+    label = batch_name(logical_time)
     path = f"{root.rstrip('/')}/batch={label}"
     if exists(spark, f"{path}/{SUCCESS}"):
         return path
@@ -123,12 +130,25 @@ def land_batch(spark: SparkSession, rows: DataFrame, root: str, logical_time: dt
     return path
 
 
-def landed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of all batches whose landing finished."""
-    paths = [f"{root.rstrip('/')}/{name}" for name in committed_children(spark, root.rstrip("/"), "batch=")]
+def landed_batches(spark: SparkSession, root: str, since: str = "") -> DataFrame:
+    """Rows of the batches whose landing finished, from the batch name ``since`` on.
+
+    Older batches are left out by their folder names, so they are not even opened.
+    """
+    root = root.rstrip("/")
+    paths = [f"{root}/{x}" for x in committed_children(spark, root, "batch=") if x.split("=", 1)[1] >= since]
     return spark.read.schema(LANDING).parquet(*paths) if paths else spark.createDataFrame([], LANDING)
 
 
+def landed_cursor(spark: SparkSession, root: str) -> int:
+    """The greatest id in finished batches.
+
+    Each fetch notes its batch and cursor, so only batches from that one on are read.
+    """
+    since, noted = (read_text(spark, f"{root.rstrip('/')}/{CURSOR}") or " 0").split(" ")
+    return max(int(noted), int(landed_batches(spark, root, since).agg(F.max("request_id")).first()[0] or 0))
+
+
 def latest_head(transport: Transport, url: str) -> int | None:
     """The newest record number the API reports, or None when unusable."""
     import json
@@ -158,11 +178,13 @@ def fetch_and_land(spark: SparkSession, landing_root: str, logical_time, transpo
     """
     from panelflow.operators.polls import pending_ids
 
-    cursor = int(landed_batches(spark, landing_root).agg(F.max("request_id")).first()[0] or 0)
+    cursor = landed_cursor(spark, landing_root)
     head = latest_head(transport, LATEST_URL.format(host=host))
     if head is None or head <= cursor:
         return {"cursor": cursor, "head": head, "path": None}
     responses = fetch_records(pending_ids(spark, cursor, head), RECORD_URL.replace("{host}", host), transport,
                               parallelism)
     path = land_batch(spark, landing_rows(responses, logical_time), landing_root, logical_time)
+    # a run that stops before this note leaves its batch for the next one to read
+    write_text(spark, f"{landing_root.rstrip('/')}/{CURSOR}", f"{batch_name(logical_time)} {head}")
     return {"cursor": head, "head": head, "path": path}

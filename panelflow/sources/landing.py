@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelflow.functions.payload import EXPECTED_PAYLOAD_KEYS
+from panelflow.sources.schemas import LANDING
 from panelflow.sources.tables import measured, read_table
 
 LANDING_COLUMNS = ["request_id", "raw_json", "http_status", "ingestion_time", "batch", "landed_at"]
@@ -106,7 +108,8 @@ def write_unified_landing(unified: DataFrame, path: str) -> None:
 
 
 def read_unified_landing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LANDING_COLUMNS, "current")
+    schema = T.StructType([*LANDING.fields, T.StructField("current", T.BooleanType())])
+    return spark.read.schema(schema).parquet(path).select(*LANDING_COLUMNS, "current")
 
 
 def landing_files(landing: DataFrame, legacy: DataFrame) -> DataFrame:

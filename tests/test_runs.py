@@ -54,6 +54,10 @@ def test_two_runs_from_the_api_to_the_mart(spark):
     assert sorted(r["comic_num"] for r in mart.collect()) == [1, 2, 3, 4, 5, 6] and fetched["cursor"] == 6
     with open(folder + LOG) as log:
         assert len(log.readlines()) == (1 + 4) + (1 + 2)  # the newest number, then each id once
+    files = api.landed_batches(spark, landing, "20250102_000000").inputFiles()
+    assert files and all("batch=20250103" in x for x in files)  # older batches are not opened
+    _, fetched = wh.api_run(spark, landing, house, _day(4), LoggedApi(6, folder), "api.invalid", 2)
+    assert fetched == {"cursor": 6, "head": 6, "path": None}
 
 
 def test_a_bad_body_lands_nothing_and_fails_again(spark):
