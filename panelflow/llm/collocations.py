@@ -5,10 +5,10 @@ word ids: the Burrows-Wheeler transforms of its words and of the reversed words,
 in step, so that a phrase's interval can grow by a word on either side.  All phrases
 of a shard grow at once, and Spark sums their counts over the shards.
 
-Two earlier rounds count single words and pairs, and mark those common in the whole
-corpus in a bitmap of fixed size.  A phrase grows only over marked words and pairs,
-as no common phrase holds a rare one.  The bitmap never hides a common phrase; chance
-marks only add rows, which the final count drops.
+Earlier rounds count single words, then pairs, then runs of three, and mark those
+common in the whole corpus in a bitmap of fixed size.  A phrase grows only over marked
+shorter ones, as no common phrase holds a rare one.  A bitmap never hides a common
+phrase; chance marks only add rows, which the final count drops.
 
 Results in particular cases: a null language counts as ``und``; null and empty texts
 hold no words; texts of any length are searched whole; a repeated row counts again; an
@@ -28,10 +28,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.llm.tables import in_python, written
-from panelflow.llm.words import Texts, find_words, mix, name_codes, slices, spelled, windows
+from panelflow.llm.words import Texts, find_words, mix, name_codes, salts, slices, spelled
 
-#: Bits that mark common words or pairs: 8 MB, whatever the corpus.
+#: Bits that mark the common phrases of one width: 8 MB, whatever the corpus.
 MARKS = 1 << 26
+#: Widths that get a counting round of their own.
+MARKED_WIDTHS = 3
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BETWEEN = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 
@@ -54,6 +56,17 @@ class Index:
         return np.searchsorted(self.seen, ids * len(self.order) + starts)
 
 
+class Marks:
+    """Hashes of which all common ones, and by chance a few others, are marked."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def __call__(self, codes: np.ndarray) -> np.ndarray:
+        slot = (codes % np.uint64(MARKS)).astype(np.int64)
+        return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+
+
 class Phrases(NamedTuple):
     """Phrases of one width: first rows in both indexes, counts, and the place of one occurrence."""
 
@@ -89,14 +102,32 @@ class Shard:
     def backward(self) -> Index:
         return Index(self.ids[::-1], self.depth)
 
-    def single(self, marked: np.ndarray) -> Phrases:
-        """The marked ids as phrases of one word."""
-        counts = np.bincount(self.ids, minlength=len(self.codes) + 1)
-        starts = (np.cumsum(counts) - counts)[1:][marked]
-        return Phrases(starts, starts, counts[1:][marked], self.forward.order[starts])
+    def coded(self, places: np.ndarray, width: int) -> np.ndarray:
+        """Hashes, of 40 bits, of the phrases that begin at some places."""
+        total = np.zeros(len(places), np.uint64)
+        for i, salt in enumerate(salts(width, 3)):
+            total += self.codes[self.ids[places + i] - 1] * salt
+        return mix(total) >> np.uint64(24)
 
-    def grown(self, phrases: Phrases, width: int, left: bool, common) -> Phrases:
-        """All phrases one word longer on one side whose new pair of words is common."""
+    def single(self) -> Phrases:
+        """Every word as a phrase."""
+        counts = np.bincount(self.ids, minlength=len(self.codes) + 1)
+        starts = (np.cumsum(counts) - counts)[1:]
+        return Phrases(starts, starts, counts[1:], self.forward.order[starts])
+
+    def common(self, phrases: Phrases, width: int, marks: list[Marks]) -> Phrases:
+        """Without the phrases that are rare in the corpus, where their width had a round."""
+        if width > len(marks):
+            return phrases
+        kept = marks[width - 1](self.coded(phrases.places, width))
+        return Phrases(*[x[kept] for x in phrases])
+
+    def grown(self, phrases: Phrases, width: int, marks: list[Marks]) -> Phrases:
+        """All phrases one word longer whose shorter part at the new end is common.
+
+        Phrases of odd width grow to the left, others to the right.
+        """
+        left = width % 2 == 1
         index = self.forward if left else self.backward
         near, far = (phrases.forward, phrases.backward) if left else (phrases.backward, phrases.forward)
         first = np.cumsum(phrases.counts) - phrases.counts
@@ -110,9 +141,9 @@ class Shard:
         # in the other direction the longer phrases divide the phrase's rows in the order of their new words
         far = far[owner] + begins - first[owner]
         places = index.order[row] - 1 if left else len(self.ids) - index.order[row] - width
-        beside = phrases.places[owner] if left else phrases.places[owner] + width - 1
-        word, beside = self.codes[ids - 1], self.codes[self.ids[beside] - 1]
-        kept = np.flatnonzero((ids > 0) & common(pair_codes(*((word, beside) if left else (beside, word)))))
+        whole = np.flatnonzero(ids > 0)
+        part = min(width, len(marks))
+        kept = whole[marks[part - 1](self.coded(places[whole] + (0 if left else width + 1 - part), part))]
         near = index.step(ids[kept], near[owner[kept]])
         return Phrases(*((near, far[kept]) if left else (far[kept], near)), counts[kept], places[kept])
 
@@ -126,22 +157,6 @@ class Shard:
                                            pa.scalar(" ", pa.large_string()))
 
 
-def pair_codes(one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Hashes of pairs of words."""
-    return windows(np.stack((one, two), 1).ravel(), 2)[::2]
-
-
-class Marks:
-    """Hashes of which all common ones, and by chance a few others, are marked."""
-
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    def __call__(self, codes: np.ndarray) -> np.ndarray:
-        slot = (codes % np.uint64(MARKS)).astype(np.int64)
-        return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
-
-
 def _shards(batches, depth: int) -> Iterator[tuple[Shard, list[str]]]:
     for batch in batches:
         languages = batch.column("lang").to_pylist()
@@ -151,29 +166,19 @@ def _shards(batches, depth: int) -> Iterator[tuple[Shard, list[str]]]:
                    ["und" if x is None else x for x in languages[texts.first:texts.last]])
 
 
-def _coded(codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"code": pa.array(codes.view(np.int64)), "n": pa.array(counts, pa.int64())})
-
-
-def _words(batches):
-    """Hash and count of every word of each shard."""
-    for shard, _ in _shards(batches, 1):
-        yield _coded(shard.codes, np.bincount(shard.ids, minlength=len(shard.codes) + 1)[1:])
-
-
-def _pairs(words: Marks):
-    """Hash and count of every pair of common words."""
+def _counted(width: int, marks: list[Marks]):
+    """Hash and count of the phrases of one width that hold no rare ones."""
     def run(batches):
-        for shard, _ in _shards(batches, 1):
-            marked = words(shard.codes)
-            pairs = shard.grown(shard.single(marked), 1, True, lambda codes: np.ones(len(codes), bool))
-            one, two = (shard.ids[pairs.places + i] - 1 for i in (0, 1))
-            both = marked[one]
-            yield _coded(pair_codes(shard.codes[one], shard.codes[two])[both], pairs.counts[both])
+        for shard, _ in _shards(batches, width - 1):
+            phrases = shard.single()
+            for i in range(1, width):
+                phrases = shard.grown(shard.common(phrases, i, marks), i, marks)
+            yield pa.record_batch({"code": pa.array(shard.coded(phrases.places, width).astype(np.int64)),
+                                   "n": pa.array(phrases.counts, pa.int64())})
     return run
 
 
-def _phrases(words: Marks, pairs: Marks, widest: int):
+def _phrases(widest: int, marks: list[Marks]):
     """Counts of all phrases that may be common, and all words of each language as width 0."""
     def run(batches):
         for shard, languages in _shards(batches, widest - 1):
@@ -181,8 +186,9 @@ def _phrases(words: Marks, pairs: Marks, widest: int):
             total = np.bincount(at[shard.rows], minlength=len(names))
             yield pa.record_batch({"lang": pa.array(names.tolist(), pa.string()), "width": pa.array([0] * len(names), pa.int32()),
                                    "phrase": pa.array([""] * len(names)), "n": pa.array(total, pa.int64())})
-            phrases = shard.single(words(shard.codes))
+            phrases = shard.single()
             for width in range(1, widest + 1):
+                phrases = shard.common(phrases, width, marks)
                 rows = at[shard.rows[shard.word_at[phrases.places]]]
                 if not len(rows):
                     break
@@ -191,7 +197,7 @@ def _phrases(words: Marks, pairs: Marks, widest: int):
                     "width": pa.array(np.full(len(rows), width, np.int32)),
                     "phrase": shard.spell(phrases, width).cast(pa.string()), "n": pa.array(phrases.counts, pa.int64())})
                 if width < widest:
-                    phrases = shard.grown(phrases, width, width % 2 == 1, pairs)
+                    phrases = shard.grown(phrases, width, marks)
     return run
 
 
@@ -214,10 +220,10 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     Rows of width 0 hold the number of all words of each language.
     """
     source = docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text"))
-    coded = "code long, n long"
-    words = _marks(in_python(source, _words, coded), least)
-    pairs = _marks(in_python(source, _pairs(words), coded), least)
-    rows = in_python(source, _phrases(words, pairs, widest), "lang string, width int, phrase string, n long")
+    marks: list[Marks] = []
+    for width in range(1, min(MARKED_WIDTHS, widest) + 1):
+        marks.append(_marks(in_python(source, _counted(width, list(marks)), "code long, n long"), least))
+    rows = in_python(source, _phrases(widest, marks), "lang string, width int, phrase string, n long")
     return rows.groupBy("lang", "width", "phrase").agg(F.sum("n").alias("n")).filter(
         (F.col("n") >= least) | (F.col("width") == 0))
 
