@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.llm.components import components
@@ -30,6 +30,8 @@ from panelflow.llm.words import find_words, mix, salts, shingle_set, slices
 BANDS, ROWS = 40, 5
 #: Texts in a block; two blocks are compared at once.
 BLOCK_ROWS = 256
+#: Pairs of one hub that are compared in one task.
+HUB_ROWS = 2000
 
 
 def sketch(items: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
@@ -139,18 +141,42 @@ def _hub_pairs(members: DataFrame) -> DataFrame:
     return members.join(hub, "bucket").select("a", F.col("id").alias("b")).filter("a <> b").distinct()
 
 
+def _with_hub_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the sets of both texts; the pairs of a hub with very many members are split into parts."""
+    crowded = written(pairs.groupBy("a").agg(F.floor(F.count("*") / HUB_ROWS).alias("more")).filter("more > 0"), "hubs")
+    more = F.coalesce("more", F.lit(0))
+    members = pairs.join(crowded, "a", "left").select("a", "b", F.pmod(F.xxhash64("b"), more + 1).alias("part"))
+    hubs = (sets.withColumnsRenamed({"id": "a", "items": "hub_items"}).join(crowded, "a", "left")
+            .select("a", "hub_items", F.explode(F.sequence(F.lit(0).cast("long"), more)).alias("part")))
+    return (members.join(sets.withColumnRenamed("id", "b"), "b").join(hubs, ["a", "part"])
+            .select("a", "b", "hub_items", "items"))
+
+
 def _open_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Buckets whose members are not all connected yet, in pairs of blocks of bounded size."""
-    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "id"))
-    mixed = grouped.groupBy("bucket").agg(
-        F.min("component_id").alias("x"), F.max("component_id").alias("y"),
-        F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).filter("x < y").drop("x", "y")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    return (members.join(mixed, "bucket").withColumn("own", block)
-            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .select("bucket", "id", F.least("own", "with").alias("block"),
-                    F.greatest("own", "with").alias("other")))
+    """Blocks in which each bucket's texts outside its largest component meet all its texts.
+
+    Members of one component need no comparison with each other, so those of the
+    largest, mostly nearly all, are copied once for every block of the few others.
+    """
+    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "bucket", "id", F.coalesce("component_id", "id").alias("component"))
+    parts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    mixed = parts.groupBy("bucket").agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"), F.sum("size").alias("all"),
+        (F.sum("size") - F.max("size")).alias("others")).filter("others > 0")
+    rows = grouped.join(mixed, "bucket").select(
+        "bucket", "id", (F.col("component") != F.col("largest")).alias("other"),
+        F.floor((F.col("others") - 1) / BLOCK_ROWS).alias("last_other"),
+        F.floor((F.col("all") - 1) / BLOCK_ROWS).alias("last"))
+
+    def own(last: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(last) + 1)
+
+    def each(last: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), last))
+
+    return (rows.select("bucket", "id", each("last_other").alias("block"), own("last").alias("with"))
+            .union(rows.filter("other").select("bucket", "id", own("last_other"), each("last"))))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -161,9 +187,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Buckets of candidates are never expanded into rows of pairs.  First every
     bucket compares its members with one hub, and buckets whose members are then
-    all connected are done.  The others are compared exactly in blocks of bounded
-    size, which return one row for each linked text, so no link between different
-    components is lost.
+    all connected are done.  In the others the texts outside the largest component are
+    compared exactly with all, in blocks of bounded size that return one row for each
+    linked text, so no link between different components is lost.
     """
     source = own_names(docs, id=id_col, text=text_col)
     signed = written(in_python(source, _signatures(width),
@@ -181,13 +207,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     sets = written(in_python(source.join(degree.select("id"), "id", "left_semi"), _sets(width),
                              "id long, items binary").dropDuplicates(["id"]), "sets")
-    links = written(in_python(
-        _hub_pairs(members).join(sets.withColumnsRenamed({"id": "b"}), "b")
-        .join(sets.withColumnsRenamed({"id": "a", "items": "hub_items"}), "a")
-        .select("a", "b", "hub_items", "items"), _similar(percent), "a long, b long"), "links")
+    links = written(in_python(_with_hub_sets(written(_hub_pairs(members), "hub-pairs"), sets), _similar(percent),
+                              "a long, b long"), "links")
     groups = written(components(links), "groups")
     rest = _open_blocks(members, groups)
-    more = written(rest.join(sets, "id").groupBy("bucket", "block", "other").applyInArrow(
+    more = written(rest.join(sets, "id").groupBy("bucket", "block", "with").applyInArrow(
         _connected(percent), "a long, b long"), "links")
     groups = components(groups.select(F.col("node").alias("a"), F.col("component_id").alias("b"))
                         .union(more))
