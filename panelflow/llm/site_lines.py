@@ -7,9 +7,8 @@ than a share r of the pages number at most the average lines of a page over r.
 
 Results in particular cases: a null text stays null and an empty one empty; rows
 without a site keep all lines; blank lines stay; a line repeated within a page
-counts once; repeated rows count as pages of their own; lines on fewer than
-``least_pages`` pages stay, whatever their share; an empty table gives an empty
-result.  All other columns pass through unchanged, whatever their names.
+counts once; repeated rows count as pages of their own; a line on a single page
+stays, as it is no one else's; an empty table gives an empty result.  All other columns pass through unchanged, whatever their names.
 
 A text that many pages of a site copy has common lines too.  With ``spare_copies``
 these stay, for a later step to reduce the copies to one: a line then goes only if
@@ -35,7 +34,7 @@ def html_lines(html: Column) -> Column:
 
 
 def drop_boilerplate(pages: DataFrame, site: Column, text_col: str = "text", ratio: float = 0.1,
-                     least_pages: int = 5, spare_copies: bool = False) -> DataFrame:
+                     spare_copies: bool = False) -> DataFrame:
     """Drop each line that more than ``ratio`` of its site's pages hold; keeps all columns and rows."""
     whole = pages.select(F.struct("*").alias("row"), site.alias("site"))
     text = F.col("row")[text_col]
@@ -45,7 +44,7 @@ def drop_boilerplate(pages: DataFrame, site: Column, text_col: str = "text", rat
 
     def common_lines(held: DataFrame) -> DataFrame:
         """The common ones of each site's lines, given as one row for each page that holds them."""
-        counted = held.groupBy("site", "line").agg(F.count("*").alias("pages")).filter(F.col("pages") >= least_pages)
+        counted = held.groupBy("site", "line").agg(F.count("*").alias("pages")).filter("pages > 1")
         common = (counted.join(sites, "site").filter(F.col("pages") > ratio * F.col("all_pages"))
                   .groupBy("site").agg(F.collect_list("line").alias("common")))
         # written first, so that Spark knows its size and need not shuffle the pages if it is small

@@ -110,7 +110,7 @@ def test_homes_equal_the_sql_hash(spark):
 
 def test_boilerplate_goes_by_share_of_the_site(spark):
     footer = "All rights reserved"
-    texts = [f"{prose(i, 5)}\n\n{footer if i % 2 else 'own ' + str(i)}\n{'rare' if i < 4 else prose(-i, 3)}" for i in range(40)]
+    texts = [f"{prose(i, 5)}\n\n{footer if i % 2 else 'own ' + str(i)}\n{'rare' if i < 3 else prose(-i, 3)}" for i in range(40)]
     docs = documents(spark, texts + [None, ""]).withColumn("source", F.when(F.col("doc_id") != 39, F.lit("site")))
     got = {r["doc_id"]: r for r in site_lines.drop_boilerplate(docs, F.col("source")).collect()}
     assert len(got) == 42 and got[40]["text"] is None and got[41]["text"] == ""
@@ -121,6 +121,14 @@ def test_boilerplate_goes_by_share_of_the_site(spark):
     assert site_lines.drop_boilerplate(docs.limit(0), F.col("source")).columns == docs.columns
 
 
+def test_the_share_decides_on_small_sites_too(spark):
+    pages = documents(spark, [f"menu\nown {i}" + "\nhalf" * (i < 2) for i in range(10)] + ["alone\nmenu"])
+    site = F.when(F.col("doc_id") < 10, "small").otherwise("single")
+    for ratio, kept in ((0.1, "own 0"), (0.2, "own 0\nhalf")):
+        got = {r["doc_id"]: r["text"] for r in site_lines.drop_boilerplate(pages, site, ratio=ratio).collect()}
+        assert (got[0], got[5], got[10]) == (kept, "own 5", "alone\nmenu")
+
+
 def test_html_becomes_lines(spark):
     page = ("<html><head><title>T</title><style>p{}</style><script>var t='</p>';</script></head><body><!-- ad -->"
             "<nav><li><a href='/x'>Home</a></li></nav><p>One <b>two</b><br>three</p></body></html>")
