@@ -44,8 +44,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier document holds too."""
-    cut = substring_dedup.cut_repeats(docs).select("doc_id", F.col("text").alias("_text"))
-    return _measured(docs.drop("text").join(cut, "doc_id").withColumnRenamed("_text", "text").select(docs.columns))
+    new = max(docs.columns, key=len) + "_cut"
+    cut = substring_dedup.cut_repeats(docs).select("doc_id", F.col("text").alias(new))
+    return _measured(docs.drop("text").join(cut, "doc_id").withColumnRenamed(new, "text").select(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
