@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelflow.llm import near_dedup, site_lines, substring_dedup
@@ -76,8 +77,10 @@ def test_sketches_agree_like_the_sets():
     assert len(np.unique(near_dedup.sketch(items[:1]))) == near_dedup.BANDS * near_dedup.ROWS
 
 
-def test_repeated_passages_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("fan", [256, 3])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, fan):
     monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 40_000)  # so that several buckets and homes exist
+    monkeypatch.setattr(substring_dedup, "FAN", fan)  # few, so that they are dealt to in several steps
     shared, rng = prose(3, 40), random.Random(4)
     texts = odd_texts() + [" ".join([prose(s, rng.randint(0, 30)), *shared.split()[rng.randint(0, 20):], prose(-s, 9)])
                            for s in range(20, 50)] + [prose(7, 12), prose(7, 12), prose(8, 13), prose(8, 13)]
@@ -102,6 +105,14 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     assert substring_dedup.cut_repeats(docs.limit(0)).count() == 0
 
 
+def test_rows_of_a_slice_do_not_grow_with_the_buckets():
+    codes = np.random.default_rng(3).integers(0, 2**63, 200_000).astype(np.uint64)
+    for n in (200, 20_000, 3_000_000):
+        dealt = substring_dedup._deal(np.arange(len(codes)) // 50, substring_dedup._short(codes, n),
+                                      codes % 7 == 0, n, substring_dedup.spans(n)[0])
+        assert 0 < len(dealt) <= substring_dedup.FAN
+
+
 def test_homes_equal_the_sql_hash(spark):
     ids = [0, 1, -5, 2**62, 123456789]
     rows = spark.createDataFrame([(i,) for i in ids], "id long").select(F.pmod(F.xxhash64("id"), F.lit(17)))
