@@ -13,13 +13,14 @@ many lists a group of near copies is split over.  Where vectors have no clusters
 these are most lists, and the work grows with the square of a label's vectors.
 
 Lists are compared in pairs of blocks of bounded size, so a crowded list is
-spread over many tasks.
+spread over many tasks.  Each pair of blocks returns one row for a linked vector,
+with how many others it links and the first one it reaches, never the links themselves.
 
 Results in particular cases: vectors that are null, zero, or hold null or
 non-finite components, and those without a label, link with nothing; only equal
 labels and equal lengths are compared; equal vectors always link; repeated rows
-count as vectors of their own; an empty table gives an empty result.  Columns
-other than the named three are ignored.
+count as vectors of their own; rows without an id are left out; an empty table gives
+an empty result.  Columns other than the named three are ignored.
 """
 
 from __future__ import annotations
@@ -113,12 +114,27 @@ def _list(indexes: dict[int, Index], least: float):
     return run
 
 
+def _first_reached(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """The smallest of n nodes that each one reaches over the links between a and b."""
+    label = np.arange(n)
+    while True:
+        least = label.copy()
+        np.minimum.at(least, a, label[b])
+        np.minimum.at(least, b, label[a])
+        least = least[least]
+        if (least == label).all():
+            return label
+        label = least
+
+
 def _compare(indexes: dict[int, Index], least: float):
-    """Pairs of a query and a row of one list with a cosine of ``least`` or more."""
+    """Link the queries and rows of one list that have a cosine of ``least`` or more."""
     reach = _reach(least)
 
     def run(table: pa.Table) -> pa.Table:
-        asks, ids = table.column("asks").to_numpy(), table.column("id").to_numpy()
+        asks, at_home = table.column("asks").to_numpy(), table.column("at_home").to_numpy()
+        ids, first, at = np.unique(table.column("id").to_numpy(), return_index=True, return_inverse=True)
+        copies = table.column("copies").to_numpy()[first]
         x = _unit(table.column("vector").combine_chunks())
         index = indexes[x.shape[1]]
         centre = index.centroids[table.column("list")[0].as_py()]
@@ -129,11 +145,16 @@ def _compare(indexes: dict[int, Index], least: float):
             error += ((rows[:, part] - words[code])**2).sum(1)
             table_distance += _distances(queries[:, part], words)[:, code]
         a, b = np.nonzero(np.sqrt(table_distance) - np.sqrt(error)[None, :] <= reach)
+        # two vectors of this list ask for each other; one time is enough
+        once = ~at_home[asks][a] | (at[asks][a] < at[~asks][b])
+        a, b = a[once], b[once]
         linked = np.concatenate([np.zeros(0, bool)] + [
             np.einsum("ij,ij->i", x[asks][a[i:i + 100_000]], x[~asks][b[i:i + 100_000]]) >= least
             for i in range(0, len(a), 100_000)])
-        a, b = ids[asks][a[linked]], ids[~asks][b[linked]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).filter(pa.array(a != b))
+        a, b = at[asks][a[linked]], at[~asks][b[linked]]
+        others = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
+        return pa.table({"id": ids, "others": others, "first": ids[_first_reached(a, b, len(ids))]}).filter(
+            pa.array(others > 0))
     return run
 
 
@@ -152,9 +173,9 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
                   .limit(SAMPLE_ROWS).select("vector").toArrow().column(0).combine_chunks())
         indexes[length] = fit(_unit(sample), min(n // ROWS_PER_LIST + 1, MOST_LISTS))
 
-    schema = classes.select("id", "label", "length", "vector").schema.add(
-        "probes", T.ArrayType(T.LongType()))
-    listed = written(in_python(classes.select("id", "label", "length", "vector"), _list(indexes, least), schema), "lists")
+    unlisted = classes.select("id", "label", "length", "copies", "vector")
+    schema = classes.select(unlisted.columns).schema.add("probes", T.ArrayType(T.LongType()))
+    listed = written(in_python(unlisted, _list(indexes, least), schema), "lists")
     key = ["label", "length", "list"]
     rows = listed.withColumn("list", F.col("probes")[0])
     queries = listed.withColumn("list", F.explode("probes"))
@@ -163,21 +184,20 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, id_col: str = "vec_
 
     def dealt(df: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         return df.join(sizes, key).select(
-            *key, "id", "vector", F.lit(asks).alias("asks"),
+            *key, "id", "copies", "vector", F.lit(asks).alias("asks"), (F.col("list") == F.col("probes")[0]).alias("at_home"),
             F.pmod(F.xxhash64("id"), F.col(f"{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other))
 
     both = dealt(rows, "row_block", "query_block", False).unionByName(
         dealt(queries, "query_block", "row_block", True))
-    pairs = written(both.groupBy(*key, "row_block", "query_block").applyInArrow(
-        _compare(indexes, least), "a long, b long").distinct(), "links")
+    links = written(both.groupBy(*key, "row_block", "query_block").applyInArrow(
+        _compare(indexes, least), "id long, others long, first long"), "links")
 
-    copies = classes.select(F.col("id").alias("b"), "copies")
-    others = (pairs.union(pairs.select("b", "a")).join(copies, "b")
-              .groupBy(F.col("a").alias("class_id")).agg(F.sum("copies").alias("others")))
+    others = links.groupBy(F.col("id").alias("class_id")).agg(F.sum("others").alias("others"))
     found = (classes.select("label", "vector", F.col("id").alias("class_id"), "copies")
              .join(others, "class_id", "left")
-             .join(components(pairs).withColumnRenamed("node", "class_id"), "class_id", "left"))
+             .join(components(links.select(F.col("id").alias("a"), F.col("first").alias("b")))
+                   .withColumnRenamed("node", "class_id"), "class_id", "left"))
     return source.join(found, ["label", "vector"], "left").select(
         F.col("id").alias(id_col),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),

@@ -39,21 +39,26 @@ def test_search_equals_brute_force(vectors, monkeypatch):
     assert exact_search.top_k(steps.limit(0), F.lit(True)).count() == 0
 
 
-def test_near_vectors_reach_brute_force_recall(vectors, monkeypatch):
+def test_near_vectors_equal_brute_force(vectors, monkeypatch):
     monkeypatch.setattr(vector_dedup, "ROWS_PER_LIST", 10)
     monkeypatch.setattr(vector_dedup, "BLOCK_ROWS", 16)
     rows = vectors.collect()
     got = {r["vec_id"]: r for r in vector_dedup.near_duplicates(vectors).collect()}
     assert len(got) == len(rows)
     good = [r for r in _usable(rows) if any(r["embedding"]) and r["label"] is not None]
-    true = 0
+    first = {r["vec_id"]: r["vec_id"] for r in rows}
+    linked = []
     for r in good:
         links = [s["vec_id"] for s in good if s["vec_id"] != r["vec_id"] and s["label"] == r["label"]
                  and len(s["embedding"]) == len(r["embedding"]) and np.dot(r["embedding"], s["embedding"])
                  >= 0.93 * np.linalg.norm(r["embedding"]) * np.linalg.norm(s["embedding"])]
-        true += len(links)
-        assert got[r["vec_id"]]["n_links"] <= len(links)
-    assert sum(r["n_links"] for r in got.values()) >= 0.95 * true > 0
+        assert got[r["vec_id"]]["n_links"] == len(links)
+        linked += [(r["vec_id"], other) for other in links]
+    while any(first[a] > first[b] for a, b in linked):
+        for a, b in linked:
+            first[a] = min(first[a], first[b])
+    assert len(linked) > 1000 and {i: r["component_id"] for i, r in got.items()} == first
+    assert all(r["kept"] == (first[i] == i) for i, r in got.items())
     for i in [*range(1000, 1006), 2000]:
         assert (got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True)
     assert got[2001]["component_id"] == 0
