@@ -12,8 +12,8 @@ probability 1e-7.
 Results in particular cases: null or empty texts have an empty set and link with
 nothing; a text of fewer words than a run is one run as a whole; equal sets are
 one class and always link; repeated rows of an id count once per row but share
-their component; an empty table gives an empty result.  Columns other than the
-named id and text are ignored.
+their component; rows without an id are left out; an empty table gives an empty
+result.  Columns other than the named id and text are ignored.
 """
 
 from __future__ import annotations

@@ -10,7 +10,8 @@ each, whatever the table's size) are packed together, longest first.
 
 Results in particular cases: a null or empty text is its end token alone; texts
 of any length are packed whole; equal documents are packed one after another;
-an empty table gives an empty result.  Ids must be unique.
+an empty table gives an empty result.  Rows without an id are left out; ids must be
+unique.
 """
 
 from __future__ import annotations

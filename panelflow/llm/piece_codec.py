@@ -15,7 +15,7 @@ scores log(1 / n).  Characters outside the vocabulary become their bytes.
 Results in particular cases: null and empty texts have no ids; texts of any length
 and white space are encoded whole; of equally good splits the one with the longer
 last piece wins; decoding returns the text exactly; repeated rows each get their
-ids; an empty table gives an empty result.
+ids; rows without a document id are left out; an empty table gives an empty result.
 """
 
 from __future__ import annotations

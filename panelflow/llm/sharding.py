@@ -9,7 +9,7 @@ partial partition, then the tasks' partitions are differenced in the same way.
 Results in particular cases: a null or empty text counts one byte and both are
 equal texts; a group larger than a fair share fills its shard alone as far as
 sizes allow; repeated rows go to one shard; an empty table gives an empty result.
-Columns other than the id and the text are ignored.
+Rows without an id are left out.  Columns other than the id and the text are ignored.
 """
 
 from __future__ import annotations

@@ -11,8 +11,8 @@ pieces that begin a word.
 
 Results in particular cases: null and empty texts have no words and no tokens; a
 word that the vocabulary cannot spell counts as one unknown token; very long
-words are matched whole; repeated rows each get their count; an empty table gives
-an empty result.  Columns other than the id and the text are ignored.
+words are matched whole; repeated rows each get their count; rows without an id are
+left out; an empty table gives an empty result.  Columns other than the id and the text are ignored.
 """
 
 from __future__ import annotations

@@ -110,3 +110,12 @@ def test_ids_decode_to_the_same_texts(spark):
     rows = docs.join(texts, "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "decoded").collect()
     assert len(rows) == docs.count() and all(r["text"] == r["decoded"] for r in rows)
     assert piece_codec.encode(docs.limit(0), path).count() == 0
+
+
+def test_the_sentencepiece_library_reads_the_ids(spark):
+    from sentencepiece import SentencePieceProcessor
+    path = _vocabulary("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    texts = [prose(i, 40) for i in range(20)] + ["two  spaces", "no break é日本🙂", "Line\nbreak\tand tab", "x" * 3000]
+    encoded = piece_codec.encode(documents(spark, texts), path).collect()
+    assert {r["doc_id"]: library.decode(list(r["ids"])) for r in encoded} == dict(enumerate(texts))
