@@ -19,13 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelflow.functions.measures import cost_euro
 from panelflow.functions.payload import utc_instant
-from panelflow.operators.dimension import (TIE_BREAK_COLUMNS, is_valid_record, null_safe_differs,
+from panelflow.operators.dimension import (TIE_BREAK_COLUMNS, is_valid_record, latest_per_key, null_safe_differs,
                                            with_release_date)
 from panelflow.operators.staging import stage_text_rows
 from panelflow.sources import schemas as S
 from panelflow.sources.landing import LANDING_COLUMNS
-from panelflow.sources.ranges import RangedTable
-from panelflow.sources.tables import SegmentTable, VersionedTable, list_children
+from panelflow.sources.tables import SegmentTable, VersionedTable, committed_children, list_children
 
 # processed_time of file 0 of the stream; file n is n seconds later.
 STREAM_PROCESSED_BASE = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -227,17 +226,66 @@ def _segments_before(spark: SparkSession, table: SegmentTable, batch_id: int):
 STAGED_FILES = T.StructType([*S.STAGING.fields, T.StructField("file_seq", T.LongType()),
                              T.StructField("batch", T.StringType()), T.StructField("landed_at", T.TimestampType())])
 
-# The dimension and each comic's cost, with the number and the file of its latest change.
-STREAMED = T.StructType([*S.DIMENSION.fields, S.COST["cost_euro"], T.StructField("change_no", T.LongType()),
-                         T.StructField("changed_by", T.LongType()), T.StructField("batch", T.StringType()),
-                         T.StructField("landed_at", T.TimestampType())])
+# A change of the dimension: the comic's row and cost right after it, its number and the file that made it.
+CHANGE_FEED = T.StructType([*S.DIMENSION.fields, S.COST["cost_euro"], T.StructField("change_no", T.LongType()),
+                            T.StructField("batch", T.StringType()), T.StructField("landed_at", T.TimestampType())])
 
-CHANGE_FEED = T.StructType([f for f in STREAMED.fields if f.name != "changed_by"])
+#: Micro-batches whose changed rows are brought together in one folder of the dimension, and so many folders in the next.
+MERGED_BATCHES = 16
 
 
-def streamed_dimension(root: str) -> RangedTable:
-    """The table that :func:`refresh` keeps current below ``root``."""
-    return RangedTable(f"{root}/comic_dim", STREAMED, "comic_num")
+class StreamedDimension:
+    """The dimension and its costs as changed rows, of which each comic's latest counts.
+
+    A micro-batch writes the rows it changed.  Every 16th also takes in the 15 before it, every
+    256th the 15 larger folders before it, and so on: a row is written once more each time the
+    number of micro-batches grows 16-fold, and readers open at most 15 folders of each size.
+    """
+
+    def __init__(self, root: str):
+        self.table = SegmentTable(f"{root}/comic_dim", CHANGE_FEED)
+
+    def _path(self, number: int) -> str:
+        return f"{self.table.path}/segment={number:012d}"
+
+    @staticmethod
+    def folders(last: int, first: int = 0) -> list[int]:
+        """Micro-batches (from 1) whose folders together hold the changes after ``first`` up to ``last``."""
+        found = []
+        while last > first:
+            found.append(last)
+            last -= _merged_by(last)
+        return found
+
+    def read(self, spark: SparkSession, last: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """One row per comic after micro-batch ``last`` (the last finished one), for the comics in ``only`` or all."""
+        if last is None:
+            done = committed_children(spark, self.table.path, "segment=")
+            last = int(done[-1].split("=")[1]) if done else 0
+        if not last:
+            return spark.createDataFrame([], CHANGE_FEED)
+        rows = spark.read.schema(CHANGE_FEED).parquet(*[self._path(n) for n in self.folders(last)])
+        return _latest_changes(rows if only is None else rows.join(only, "comic_num", "left_semi"))
+
+    def append(self, spark: SparkSession, changes: DataFrame, number: int) -> None:
+        """Add what micro-batch ``number`` changed."""
+        older = self.folders(number - 1, number - _merged_by(number))
+        if older:
+            rows = spark.read.schema(CHANGE_FEED).parquet(*[self._path(n) for n in older])
+            changes = _latest_changes(rows.unionByName(changes))
+        self.table.append(changes, f"{number:012d}")
+
+
+def _merged_by(number: int) -> int:
+    """How many micro-batches the folder of this one holds, itself included."""
+    merged = 1
+    while number % (merged * MERGED_BATCHES) == 0:
+        merged *= MERGED_BATCHES
+    return merged
+
+
+def _latest_changes(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, "comic_num", ["change_no"], [f.name for f in CHANGE_FEED.fields[1:]])
 
 
 def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str,
@@ -245,12 +293,12 @@ def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str
     """Keep staging, dimension and cost current, and publish every change of the dimension.
 
     Every arriving file is staged (late and re-run files included), its winners are
-    merged into the key ranges they touch, and what the merge inserted or changed is
-    appended to the feed, all before the next micro-batch.  Each write is named by the
-    batch id, so a replayed micro-batch adds nothing twice.
+    compared with the dimension's rows of the same comics, and what they insert or change
+    is appended to the feed and to the dimension, all before the next micro-batch.  Each
+    write is named by the batch id, so a replayed micro-batch adds nothing twice.
     """
     staging = SegmentTable(f"{root}/comic_staging", STAGED_FILES)
-    dim = streamed_dimension(root)
+    dim = StreamedDimension(root)
     feed = SegmentTable(f"{root}/change_feed", CHANGE_FEED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -265,11 +313,10 @@ def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str
         staging.append(stage_text_rows(batch, processed_time=stamp, keep=["file_seq", "batch", "landed_at"]), segment)
         # Rank from the segment just written rather than decoding the bodies again.
         staged = spark.read.schema(STAGED_FILES).parquet(f"{staging.path}/segment={segment}")
-        touched = dim.merge(spark, _file_winners(staged), lambda old, new: _merge_files(old, new, batch_id),
-                            version=batch_id + 1)
-        if touched:
-            changed = dim.read(spark, touched, before=batch_id + 2).where(F.col("changed_by") == batch_id)
-            feed.append(changed, segment)
+        # Numbers alone are small enough to broadcast, so that the dimension is read but not shuffled.
+        known = dim.read(spark, batch_id, staged.where(is_valid_record()).select("comic_num"))
+        feed.append(_changes(known, _file_winners(staged)), segment)
+        dim.append(spark, spark.read.schema(CHANGE_FEED).parquet(f"{feed.path}/segment={segment}"), batch_id + 1)
 
     return _start_stateful(spark, arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -283,30 +330,27 @@ def _file_winners(staged: DataFrame) -> DataFrame:
         F.max(F.struct("file_seq", *row)).alias("last"))
 
 
-def _merge_files(old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
-    """Merge winners as if file by file: updatable columns follow the last, others and the cost stay as inserted."""
-    both = old.alias("old").join(new.alias("new"), "comic_num", "full_outer")
-    known, found = F.col("old.change_no").isNotNull(), F.col("new.last").isNotNull()
-    changed = F.lit(False)
+def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that winners insert or change: updatable columns follow the last file, others and the cost stay."""
+    both = new.alias("new").join(old.alias("old"), "comic_num", "left")
+    known = F.col("old.change_no").isNotNull()
+    changed = ~known
     columns = []
     for c in S.DIMENSION_COLUMNS[1:]:
         if c in S.UPDATABLE_COLUMNS:
             changed = changed | null_safe_differs(F.col(f"old.{c}"), F.col(f"new.last.{c}"))
-            columns.append(F.when(found, F.col(f"new.last.{c}")).otherwise(F.col(f"old.{c}")).alias(c))
+            columns.append(F.col(f"new.last.{c}").alias(c))
         else:
             columns.append(F.when(known, F.col(f"old.{c}")).otherwise(F.col(f"new.first.{c}")).alias(c))
-    changed = found & (~known | changed)
     cost = F.when(known, F.col("old.cost_euro")).otherwise(cost_euro(F.col("new.first.safe_title")))
-    return both.select(
-        "comic_num", *columns, cost.alias("cost_euro"),
-        (F.coalesce("old.change_no", F.lit(0)) + changed.cast("long")).alias("change_no"),
-        F.when(changed, F.lit(batch_id)).otherwise(F.col("old.changed_by")).cast("long").alias("changed_by"),
-        *[F.when(changed, F.col(f"new.last.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in ("batch", "landed_at")])
+    return both.where(changed).select(
+        "comic_num", *columns, cost.alias("cost_euro"), (F.coalesce("old.change_no", F.lit(0)) + 1).alias("change_no"),
+        "new.last.batch", "new.last.landed_at")
 
 
 def read_refresh_result(spark: SparkSession, root: str) -> DataFrame:
     """The streamed dimension with each key's cost, as of the last finished micro-batch."""
-    return streamed_dimension(root).read(spark).select(*S.DIMENSION_COLUMNS, "cost_euro")
+    return StreamedDimension(root).read(spark).select(*S.DIMENSION_COLUMNS, "cost_euro")
 
 
 def read_change_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -105,6 +105,23 @@ def test_streamed_dimension_is_current_after_every_file(spark):
                         float(r["cost_euro"])) for r in feed], key=str) == changes
 
 
+def _stream(spark, files):
+    """The folder of the tables after a stream of some files."""
+    root = _new("stream")
+    schema = T.StructType([*S.LANDING.fields, T.StructField("file_seq", T.IntegerType())])
+    rows = [(*row, i + 1) for i, rows in enumerate(files) for row in rows]
+    lay_out_files(spark, spark.createDataFrame(rows, schema), f"{root}/in")
+    jobs.refresh(spark, read_arrivals(spark, f"{root}/in", S.LANDING), f"{root}/wh", f"{root}/ck").awaitTermination()
+    return f"{root}/wh"
+
+
+def test_stream_writes_changed_rows_only(spark):
+    first = {n: "A" for n in range(1, 201)}
+    root = _stream(spark, [_file(1, first), _file(2, {7: "B"}), _file(3, {7: "B", 9: "C"}), _file(4, {300: "D"})])
+    assert spark.read.parquet(f"{root}/comic_dim/*").count() == 200 + 1 + 1 + 1
+    assert jobs.read_change_feed(spark, root).count() == 203
+
+
 def test_recovered_files_do_not_undo_newer_versions(spark):
     folder = _new("zone")
     files = FILES + [_file(7, {5: "E"}, landed=8, transcript="again")]
