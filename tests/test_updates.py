@@ -89,7 +89,9 @@ def _replay(files) -> tuple[dict, list]:
     return dim, sorted(changes, key=str)
 
 
-def test_streamed_dimension_is_current_after_every_file(spark):
+@pytest.mark.parametrize("merged", [2, 16])
+def test_streamed_dimension_is_current_after_every_file(spark, monkeypatch, merged):
+    monkeypatch.setattr(jobs, "MERGED_BATCHES", merged)
     root = _new("stream")
     schema = T.StructType([*S.LANDING.fields, T.StructField("file_seq", T.IntegerType())])
     for n in (1, 3, 4, 6):  # stops and restarts between them
@@ -122,6 +124,13 @@ def test_stream_writes_changed_rows_only(spark):
     assert jobs.read_change_feed(spark, root).count() == 203
 
 
+def test_folders_of_the_streamed_dimension_hold_every_micro_batch_once():
+    for last in range(1, 600):
+        folders = jobs.StreamedDimension.folders(last)
+        assert sum(jobs._merged_by(n) for n in folders) == last and len(folders) <= 3 * 15
+        assert all(n - jobs._merged_by(n) == m for n, m in zip(folders, [*folders[1:], 0]))
+
+
 def test_recovered_files_do_not_undo_newer_versions(spark):
     folder = _new("zone")
     files = FILES + [_file(7, {5: "E"}, landed=8, transcript="again")]
