@@ -164,7 +164,18 @@ def applied_edits(edits: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def raise_on_difference(one: DataFrame, two: DataFrame) -> None:
-    """Fail unless two tables hold the same rows equally often."""
+    """Fail unless two tables hold the same rows equally often.
+
+    Digests of 128 bits are counted, so that whole rows are shuffled only to name one that differs.
+    """
+    def digests(rows: DataFrame, sign: int) -> DataFrame:
+        values = [F.col(c) for c in rows.columns] + [F.col(c).isNull() for c in rows.columns]
+        return rows.select(*[F.xxhash64(F.lit(seed), *values).alias(f"d{seed}") for seed in (1, 2)],
+                           F.lit(sign).alias("n"))
+
+    counts = digests(one, 1).unionByName(digests(two, -1)).groupBy("d1", "d2").agg(F.sum("n").alias("n"))
+    if counts.where("n != 0").isEmpty():
+        return
     for a, b in ((one, two), (two, one)):
         row = a.exceptAll(b).first()
         if row:

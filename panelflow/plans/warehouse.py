@@ -208,7 +208,8 @@ def incremental_refresh(spark: SparkSession, landing: DataFrame, legacy: DataFra
     if rerank != "all" and finished:
         since = dt.datetime.fromisoformat(finished.strip())
         staging = staging.where(F.col("ingestion_time") > utc_wall_clock(since))
-    best = winners(staging).withColumn("comic_num", F.col("comic_num").cast("bigint"))
+    # with the dimension's key type the ranked rows already lie where the merge needs them
+    best = winners(staging.withColumn("comic_num", F.col("comic_num").cast("bigint")))
     if rerank != "all" and finished:
         dim = wh.dim.read(spark, wh.dim.merge(spark, measured(best, "winners"), merge_dimension))
     else:

@@ -176,3 +176,11 @@ def test_differing_tables_raise(spark):
     raise_on_difference(rows, rows.orderBy(F.desc("n")))
     with pytest.raises(RuntimeError, match="differ"):
         raise_on_difference(rows, rows.distinct())
+
+
+def test_equal_tables_are_compared_without_shuffling_their_rows(spark, monkeypatch):
+    rows = spark.createDataFrame([(None, "a"), ("a", None), ("a", None)], "x string, y string")
+    with pytest.raises(RuntimeError, match="differ"):
+        raise_on_difference(rows, spark.createDataFrame([(None, "a"), (None, "a"), ("a", None)], rows.schema))
+    monkeypatch.setattr(type(rows), "exceptAll", None)
+    raise_on_difference(rows, rows.orderBy("x"))
