@@ -169,7 +169,7 @@ class SegmentTable:
         target = f"{self.path}/segment={segment}"
         if exists(df.sparkSession, f"{target}/{SUCCESS}"):
             return False
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target)
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(target, compression="zstd")
         self._show(df.sparkSession, segment)
         return True
 

@@ -26,7 +26,7 @@ def lay_out_files(spark: SparkSession, rows: DataFrame, root: str, seq_col: str
     history can be laid out in several steps.
     """
     before = set(list_children(spark, root))
-    rows.repartition(seq_col).write.mode("append").partitionBy(seq_col).parquet(root)
+    rows.repartition(seq_col).write.mode("append").partitionBy(seq_col).parquet(root, compression="zstd")
     for name in list_children(spark, root):
         if name in before or not name.startswith(f"{seq_col}="):
             continue

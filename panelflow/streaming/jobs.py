@@ -24,7 +24,7 @@ from panelflow.operators.dimension import (TIE_BREAK_COLUMNS, is_valid_record, l
 from panelflow.operators.staging import stage_text_rows
 from panelflow.sources import schemas as S
 from panelflow.sources.landing import LANDING_COLUMNS
-from panelflow.sources.tables import SegmentTable, VersionedTable, committed_children, list_children
+from panelflow.sources.tables import SegmentTable, VersionedTable, committed_children, list_children, measured
 
 # processed_time of file 0 of the stream; file n is n seconds later.
 STREAM_PROCESSED_BASE = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -237,16 +237,15 @@ MERGED_BATCHES = 16
 class StreamedDimension:
     """The dimension and its costs as changed rows, of which each comic's latest counts.
 
-    A micro-batch writes the rows it changed.  Every 16th also takes in the 15 before it, every
-    256th the 15 larger folders before it, and so on: a row is written once more each time the
-    number of micro-batches grows 16-fold, and readers open at most 15 folders of each size.
+    A micro-batch writes the rows it changed, which are also the change feed.  Every 16th then
+    brings its rows and those of the 15 before it together in a merged folder, every 256th the
+    15 larger folders before it, and so on: a row is written once more each time the number of
+    micro-batches grows 16-fold, and readers open about 15 folders of each size.
     """
 
     def __init__(self, root: str):
-        self.table = SegmentTable(f"{root}/comic_dim", CHANGE_FEED)
-
-    def _path(self, number: int) -> str:
-        return f"{self.table.path}/segment={number:012d}"
+        self.changes = SegmentTable(f"{root}/comic_dim", CHANGE_FEED)
+        self.merged = SegmentTable(f"{root}/comic_dim_merged", CHANGE_FEED)
 
     @staticmethod
     def folders(last: int, first: int = 0) -> list[int]:
@@ -257,23 +256,33 @@ class StreamedDimension:
             last -= _merged_by(last)
         return found
 
-    def read(self, spark: SparkSession, last: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """One row per comic after micro-batch ``last`` (the last finished one), for the comics in ``only`` or all."""
-        if last is None:
-            done = committed_children(spark, self.table.path, "segment=")
-            last = int(done[-1].split("=")[1]) if done else 0
+    def _rows(self, spark: SparkSession, last: int, first: int = 0) -> DataFrame:
+        """Changes after micro-batch ``first`` up to ``last``, whose own merged folder may not be finished yet."""
+        paths = [f"{self.changes.path}/segment={last:012d}"]
+        for n in self.folders(last - 1, first):
+            paths.append(f"{(self.merged if _merged_by(n) > 1 else self.changes).path}/segment={n:012d}")
+        return spark.read.schema(CHANGE_FEED).parquet(*paths)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per comic after the last finished micro-batch."""
+        done = committed_children(spark, self.changes.path, "segment=")
+        if not done:
+            return spark.createDataFrame([], CHANGE_FEED)
+        return _latest_changes(self._rows(spark, int(done[-1].split("=")[1])))
+
+    def read_only(self, spark: SparkSession, last: int, only: DataFrame) -> DataFrame:
+        """One row for each comic in ``only`` that was known after micro-batch ``last``."""
         if not last:
             return spark.createDataFrame([], CHANGE_FEED)
-        rows = spark.read.schema(CHANGE_FEED).parquet(*[self._path(n) for n in self.folders(last)])
-        return _latest_changes(rows if only is None else rows.join(only, "comic_num", "left_semi"))
+        rows = self._rows(spark, last).join(only, "comic_num", "left_semi")
+        return latest_per_key(rows, "comic_num", ["change_no"], [f.name for f in CHANGE_FEED.fields[1:]])
 
     def append(self, spark: SparkSession, changes: DataFrame, number: int) -> None:
         """Add what micro-batch ``number`` changed."""
-        older = self.folders(number - 1, number - _merged_by(number))
-        if older:
-            rows = spark.read.schema(CHANGE_FEED).parquet(*[self._path(n) for n in older])
-            changes = _latest_changes(rows.unionByName(changes))
-        self.table.append(changes, f"{number:012d}")
+        self.changes.append(changes, f"{number:012d}")
+        merged = _merged_by(number)
+        if merged > 1:
+            self.merged.append(_latest_changes(self._rows(spark, number, number - merged)), f"{number:012d}")
 
 
 def _merged_by(number: int) -> int:
@@ -285,7 +294,15 @@ def _merged_by(number: int) -> int:
 
 
 def _latest_changes(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, "comic_num", ["change_no"], [f.name for f in CHANGE_FEED.fields[1:]])
+    """Each comic's latest change.
+
+    Only numbers are shuffled: those of comics that changed more than once are written apart,
+    small enough to broadcast as a rule, and tell which whole rows to leave out.
+    """
+    repeated = rows.groupBy("comic_num").agg(F.max("change_no").alias("last_no"), F.count(F.lit(1)).alias("n"))
+    repeated = measured(repeated.where("n > 1").select("comic_num", "last_no"), "changed_again")
+    return rows.join(repeated, "comic_num", "left").where(
+        F.col("last_no").isNull() | (F.col("change_no") == F.col("last_no"))).drop("last_no")
 
 
 def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str,
@@ -294,12 +311,11 @@ def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str
 
     Every arriving file is staged (late and re-run files included), its winners are
     compared with the dimension's rows of the same comics, and what they insert or change
-    is appended to the feed and to the dimension, all before the next micro-batch.  Each
+    is appended to the dimension, whose changes are the feed, before the next micro-batch.  Each
     write is named by the batch id, so a replayed micro-batch adds nothing twice.
     """
     staging = SegmentTable(f"{root}/comic_staging", STAGED_FILES)
     dim = StreamedDimension(root)
-    feed = SegmentTable(f"{root}/change_feed", CHANGE_FEED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with _micro_batch_parallelism(spark):
@@ -314,20 +330,25 @@ def refresh(spark: SparkSession, arrivals: DataFrame, root: str, checkpoint: str
         # Rank from the segment just written rather than decoding the bodies again.
         staged = spark.read.schema(STAGED_FILES).parquet(f"{staging.path}/segment={segment}")
         # Numbers alone are small enough to broadcast, so that the dimension is read but not shuffled.
-        known = dim.read(spark, batch_id, staged.where(is_valid_record()).select("comic_num"))
-        feed.append(_changes(known, _file_winners(staged)), segment)
-        dim.append(spark, spark.read.schema(CHANGE_FEED).parquet(f"{feed.path}/segment={segment}"), batch_id + 1)
+        known = dim.read_only(spark, batch_id, staged.where(is_valid_record()).select("comic_num"))
+        dim.append(spark, _changes(known, _file_winners(staged)), batch_id + 1)
 
     return _start_stateful(spark, arrivals.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def _file_winners(staged: DataFrame) -> DataFrame:
-    """Per comic, the best valid row of the first and of the last file that has one."""
+    """Per comic, the best valid row of the first and of the last file that has one.
+
+    Rows of the newest file of all count for the last only, and for the first where no other file
+    has the comic, so that a micro-batch of one file shuffles each row once.
+    """
     row = [F.col(c) for c in [*TIE_BREAK_COLUMNS, "batch", "landed_at"]]
+    newest = staged.agg(F.max("file_seq")).scalar()
     return with_release_date(staged.where(is_valid_record())).groupBy(
         F.col("comic_num").cast("bigint").alias("comic_num")).agg(
-        F.max(F.struct((-F.col("file_seq")).alias("order"), *row)).alias("first"),
-        F.max(F.struct("file_seq", *row)).alias("last"))
+        F.max(F.when(F.col("file_seq") < newest, F.struct((-F.col("file_seq")).alias("order"), *row))).alias("first"),
+        F.max(F.struct(F.col("file_seq").alias("order"), *row)).alias("last")).withColumn(
+        "first", F.coalesce("first", "last"))
 
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -355,5 +376,5 @@ def read_refresh_result(spark: SparkSession, root: str) -> DataFrame:
 
 def read_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Every change published so far: the comic's row right after it, and the file that made it."""
-    return SegmentTable(f"{root}/change_feed", CHANGE_FEED).read(spark).select(
+    return StreamedDimension(root).changes.read(spark).select(
         "comic_num", "change_no", "batch", "landed_at", *S.DIMENSION_COLUMNS[1:], "cost_euro")

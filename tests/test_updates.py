@@ -107,13 +107,14 @@ def test_streamed_dimension_is_current_after_every_file(spark, monkeypatch, merg
                         float(r["cost_euro"])) for r in feed], key=str) == changes
 
 
-def _stream(spark, files):
+def _stream(spark, files, files_per_batch=1):
     """The folder of the tables after a stream of some files."""
     root = _new("stream")
     schema = T.StructType([*S.LANDING.fields, T.StructField("file_seq", T.IntegerType())])
     rows = [(*row, i + 1) for i, rows in enumerate(files) for row in rows]
     lay_out_files(spark, spark.createDataFrame(rows, schema), f"{root}/in")
-    jobs.refresh(spark, read_arrivals(spark, f"{root}/in", S.LANDING), f"{root}/wh", f"{root}/ck").awaitTermination()
+    arrivals = read_arrivals(spark, f"{root}/in", S.LANDING, files_per_batch=files_per_batch)
+    jobs.refresh(spark, arrivals, f"{root}/wh", f"{root}/ck").awaitTermination()
     return f"{root}/wh"
 
 
@@ -124,6 +125,17 @@ def test_stream_writes_changed_rows_only(spark):
     assert jobs.read_change_feed(spark, root).count() == 203
 
 
+def test_stream_stores_each_change_once_before_merging(spark):
+    root = _stream(spark, [_file(1, {1: "A", 2: "B"}), _file(2, {1: "C"})])
+    tables = [t for t in os.listdir(root) if t != "comic_staging"]
+    assert sum(spark.read.parquet(f"{root}/{t}/*").count() for t in tables) == 3
+
+
+def test_several_files_in_one_micro_batch(spark):
+    got = jobs.read_refresh_result(spark, _stream(spark, FILES, files_per_batch=4)).collect()
+    assert {r["comic_num"]: (r["title"], r["raw_transcript"], float(r["cost_euro"])) for r in got} == _replay(FILES)[0]
+
+
 def test_folders_of_the_streamed_dimension_hold_every_micro_batch_once():
     for last in range(1, 600):
         folders = jobs.StreamedDimension.folders(last)
