@@ -1,14 +1,18 @@
 """Phrases whose words occur together far more often than apart.
 
 Texts are cut into shards of about ``SLICE_BYTES``.  Each shard gets an FM-index over
-word ids: the Burrows-Wheeler transforms of its words and of the reversed words, kept
-in step, so that a phrase's interval can grow by a word on either side.  All phrases
-of a shard grow at once, and Spark sums their counts over the shards.
+word ids: the Burrows-Wheeler transform of its words, in which a phrase's interval grows
+by the word before it.  All phrases of a shard grow at once, and Spark sums their counts
+over the shards.
 
-Earlier rounds count single words, then pairs, then runs of three, and mark those
-common in the whole corpus in a bitmap of fixed size.  A phrase grows only over marked
-shorter ones, as no common phrase holds a rare one.  A bitmap never hides a common
-phrase; chance marks only add rows, which the final count drops.
+Words are counted first, then pairs, then longer runs.  Common words get numbers, which
+name the phrases made of them, so that only phrases common in the whole corpus are
+spelled out, and once each.  A phrase grows only over common words and pairs, as no
+common phrase holds a rare one.  A shard reports each run once, at its full length, so
+at most one row for a word of text; Spark counts the shorter endings from these.
+
+Common pairs are marked in a bitmap of fixed size.  It never hides a common pair; chance
+marks only add rows, which the sums drop.  Tasks also hold 8 bytes for each common word.
 
 Results in particular cases: a null language counts as ``und``; null and empty texts
 hold no words; texts of any length are searched whole; a repeated row counts again; an
@@ -23,17 +27,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.llm.tables import in_python, written
-from panelflow.llm.words import Texts, find_words, mix, name_codes, salts, slices, spelled
+from panelflow.llm.words import Texts, find_words, mix, name_codes, slices, spelled
 
-#: Bits that mark the common phrases of one width: 8 MB, whatever the corpus.
+#: Bits that mark the common pairs: 8 MB, whatever the corpus.
 MARKS = 1 << 26
-#: Widths that get a counting round of their own.
-MARKED_WIDTHS = 3
+#: The largest prime below that, by which pairs are dealt over the bits.
+SLOTS = MARKS - 5
 ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 BETWEEN = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 
@@ -56,161 +59,193 @@ class Index:
         return np.searchsorted(self.seen, ids * len(self.order) + starts)
 
 
-class Marks:
-    """Hashes of which all common ones, and by chance a few others, are marked."""
+class Common(NamedTuple):
+    """What is common in the whole corpus: sorted hashes of words, and a bitmap of pairs once they are counted."""
+
+    words: np.ndarray
+    pairs: np.ndarray | None = None
+
+    @property
+    def base(self) -> int:
+        """One more than the largest number of a word."""
+        return len(self.words) + 1
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    def numbers(self, codes: np.ndarray) -> np.ndarray:
+        """The number of each word, from 1; 0 for rare ones."""
+        at = np.searchsorted(self.words, codes)
+        found = (at < len(self.words)) & (np.append(self.words, np.uint64(0))[at] == codes)
+        return np.where(found, at + 1, 0)
 
-    def __call__(self, codes: np.ndarray) -> np.ndarray:
-        slot = (codes % np.uint64(MARKS)).astype(np.int64)
-        return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+    def marked(self, keys: np.ndarray) -> np.ndarray:
+        """Which pairs are marked: all common ones, and by chance a few others."""
+        slot = keys % SLOTS
+        return (self.pairs[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
 
 
 class Phrases(NamedTuple):
-    """Phrases of one width: first rows in both indexes, counts, and the place of one occurrence."""
+    """Phrases of one width: first rows in the index, counts, and the place of one occurrence."""
 
-    forward: np.ndarray
-    backward: np.ndarray
+    starts: np.ndarray
     counts: np.ndarray
     places: np.ndarray
 
 
 class Shard:
-    """The words of some texts as ids, 0 after each piece, with indexes in both directions."""
+    """The words of some texts as ids, 0 after each piece, with their index."""
 
-    def __init__(self, texts: Texts, languages: np.ndarray, depth: int):
+    def __init__(self, texts: Texts, languages: np.ndarray, depth: int, known: Common | None = None):
         words = find_words(texts, lower=True, between=BETWEEN)
         self.texts, self.words, self.depth = texts, words, depth
         self.rows = np.repeat(np.arange(len(languages)), np.diff(words.firsts))
         own = mix(words.codes ^ languages[self.rows])
-        self.codes, first, ids = np.unique(own, return_index=True, return_inverse=True)
-        self.first_words = first
+        self.codes, self.first_words, ids = np.unique(own, return_index=True, return_inverse=True)
+        self.known, self.numbers = known, known.numbers(self.codes) if known else None
         ended = np.concatenate(([0], np.cumsum(ENDS_PIECE[texts.data])))[words.starts]
         new = np.concatenate(([False], (np.diff(ended) > 0) | (np.diff(self.rows) > 0)))[:len(ids)]
         place = np.arange(len(ids)) + np.cumsum(new)
         self.ids = np.zeros(len(ids) + int(new.sum()) + 1, np.int64)
         self.ids[place] = ids + 1
-        self.word_at = np.zeros(len(self.ids), np.int64)
-        self.word_at[place] = np.arange(len(ids))
 
     @functools.cached_property
-    def forward(self) -> Index:
+    def index(self) -> Index:
         return Index(self.ids, self.depth)
 
-    @functools.cached_property
-    def backward(self) -> Index:
-        return Index(self.ids[::-1], self.depth)
+    def keys(self, places: np.ndarray, width: int) -> list[np.ndarray]:
+        """The phrases of common words that begin at some places, named by their words' numbers.
+
+        The last word comes first, and two numbers make one key.
+        """
+        numbers = [self.numbers[self.ids[places + i] - 1] for i in reversed(range(width))] + [0]
+        return [numbers[i] * self.known.base + numbers[i + 1] for i in range(0, width, 2)]
 
-    def coded(self, places: np.ndarray, width: int) -> np.ndarray:
-        """Hashes, of 40 bits, of the phrases that begin at some places."""
-        total = np.zeros(len(places), np.uint64)
-        for i, salt in enumerate(salts(width, 3)):
-            total += self.codes[self.ids[places + i] - 1] * salt
-        return mix(total) >> np.uint64(24)
+    def begins_common(self, places: np.ndarray, width: int) -> np.ndarray:
+        """Whether the word at each place, and the pair if there are two words, is common in the corpus."""
+        common = self.numbers[self.ids[places] - 1] > 0
+        if width > 1 and self.known.pairs is not None:
+            common[common] = self.known.marked(self.keys(places[common], 2)[0])
+        return common
 
     def single(self) -> Phrases:
         """Every word as a phrase."""
         counts = np.bincount(self.ids, minlength=len(self.codes) + 1)
         starts = (np.cumsum(counts) - counts)[1:]
-        return Phrases(starts, starts, counts[1:], self.forward.order[starts])
+        return Phrases(starts, counts[1:], self.index.order[starts])
 
-    def common(self, phrases: Phrases, width: int, marks: list[Marks]) -> Phrases:
-        """Without the phrases that are rare in the corpus, where their width had a round."""
-        if width > len(marks):
-            return phrases
-        kept = marks[width - 1](self.coded(phrases.places, width))
-        return Phrases(*[x[kept] for x in phrases])
+    def grown(self, phrases: Phrases, width: int) -> tuple[Phrases, np.ndarray]:
+        """All phrases one word longer to the left that begin with a common word and pair.
 
-    def grown(self, phrases: Phrases, width: int, marks: list[Marks]) -> Phrases:
-        """All phrases one word longer whose shorter part at the new end is common.
-
-        Phrases of odd width grow to the left, others to the right.
+        Also how often each of the given phrases occurs without growing.
         """
-        left = width % 2 == 1
-        index = self.forward if left else self.backward
-        near, far = (phrases.forward, phrases.backward) if left else (phrases.backward, phrases.forward)
         first = np.cumsum(phrases.counts) - phrases.counts
         owner = np.repeat(np.arange(len(first)), phrases.counts)
-        row = np.arange(len(owner)) + (near - first)[owner]
-        order = np.argsort(owner * (len(self.codes) + 1) + index.before[row], kind="stable")
-        row, ids = row[order], index.before[row[order]]  # by phrase, then by the word beside it
+        row = np.arange(len(owner)) + (phrases.starts - first)[owner]
+        order = np.argsort(owner * (len(self.codes) + 1) + self.index.before[row], kind="stable")
+        row, ids = row[order], self.index.before[row[order]]  # by phrase, then by the word before it
         begins = np.flatnonzero(np.concatenate(([True], (np.diff(ids) != 0) | (np.diff(owner) != 0))))[:len(ids)]
         counts = np.diff(np.append(begins, len(ids)))
-        owner, ids, row = owner[begins], ids[begins], row[begins]
-        # in the other direction the longer phrases divide the phrase's rows in the order of their new words
-        far = far[owner] + begins - first[owner]
-        places = index.order[row] - 1 if left else len(self.ids) - index.order[row] - width
+        owner, ids, places = owner[begins], ids[begins], self.index.order[row[begins]] - 1
         whole = np.flatnonzero(ids > 0)
-        part = min(width, len(marks))
-        kept = whole[marks[part - 1](self.coded(places[whole] + (0 if left else width + 1 - part), part))]
-        near = index.step(ids[kept], near[owner[kept]])
-        return Phrases(*((near, far[kept]) if left else (far[kept], near)), counts[kept], places[kept])
-
-    def spell(self, phrases: Phrases, width: int) -> pa.Array:
-        """The words of each phrase, joined by spaces."""
-        ids, at = np.unique(self.ids[phrases.places[:, None] + np.arange(width)], return_inverse=True)
-        word = self.first_words[ids - 1]
-        strings = spelled(self.texts, self.words.starts[word], self.words.ends[word], lower=True)
-        at = at.reshape(-1, width)
-        return pc.binary_join_element_wise(*[strings.take(pa.array(at[:, i])) for i in range(width)],
-                                           pa.scalar(" ", pa.large_string()))
-
-
-def _shards(batches, depth: int) -> Iterator[tuple[Shard, list[str]]]:
+        kept = whole[self.begins_common(places[whole], width + 1)]
+        owner, counts = owner[kept], counts[kept]
+        alone = phrases.counts - np.bincount(owner, counts, len(first)).astype(np.int64)
+        return Phrases(self.index.step(ids[kept], phrases.starts[owner]), counts, places[kept]), alone
+
+    def spell(self) -> pa.Array:
+        """Every word once, in the order of ``single``."""
+        starts, ends = self.words.starts[self.first_words], self.words.ends[self.first_words]
+        return spelled(self.texts, starts, ends, lower=True).cast(pa.string())
+
+
+def _shards(batches, depth: int, known: Common | None = None) -> Iterator[tuple[Shard, list[str]]]:
     for batch in batches:
         languages = batch.column("lang").to_pylist()
         codes = name_codes(languages, "und")
         for texts in slices(batch.column("text")):
-            yield (Shard(texts, codes[texts.first:texts.last], depth),
+            yield (Shard(texts, codes[texts.first:texts.last], depth, known),
                    ["und" if x is None else x for x in languages[texts.first:texts.last]])
 
 
-def _counted(width: int, marks: list[Marks]):
-    """Hash and count of the phrases of one width that hold no rare ones."""
+def _words(batches) -> Iterator[pa.RecordBatch]:
+    """Counts of every word, and of all words of each language as the empty phrase."""
+    for shard, languages in _shards(batches, 1):
+        names, at = np.unique(languages, return_inverse=True)
+        total = np.bincount(at[shard.rows], minlength=len(names))
+        langs = pa.array(names.tolist(), pa.string())
+        yield pa.record_batch({"lang": langs, "phrase": pa.array([""] * len(names)), "n": pa.array(total, pa.int64())})
+        yield pa.record_batch({"lang": langs.take(pa.array(at[shard.rows[shard.first_words]])), "phrase": shard.spell(),
+                               "n": pa.array(shard.single().counts, pa.int64())})
+
+
+def _word_codes(batch: pa.RecordBatch) -> np.ndarray:
+    """The hash that shards give to each word of a table."""
+    codes = [find_words(texts, between=BETWEEN).codes for texts in slices(batch.column("phrase"))]
+    return mix(np.concatenate(codes or [np.zeros(0, np.uint64)]) ^ name_codes(batch.column("lang").to_pylist()))
+
+
+def _coded(batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"code": pa.array(_word_codes(batch).view(np.int64))})
+
+
+def _numbered(known: Common):
+    """The number by which phrases name each common word."""
     def run(batches):
-        for shard, _ in _shards(batches, width - 1):
-            phrases = shard.single()
-            for i in range(1, width):
-                phrases = shard.grown(shard.common(phrases, i, marks), i, marks)
-            yield pa.record_batch({"code": pa.array(shard.coded(phrases.places, width).astype(np.int64)),
-                                   "n": pa.array(phrases.counts, pa.int64())})
+        for batch in batches:
+            yield pa.record_batch({"number": pa.array(known.numbers(_word_codes(batch)), pa.int64()),
+                                   "lang": batch.column("lang"), "word": batch.column("phrase")})
     return run
 
 
-def _phrases(widest: int, marks: list[Marks]):
-    """Counts of all phrases that may be common, and all words of each language as width 0."""
+def _counted(first: int, last: int, known: Common):
+    """Counts of the runs of common words that end at each word, as long as they can be.
+
+    A run has ``first`` to ``last`` words.  Its shorter endings are not counted again.
+    """
     def run(batches):
-        for shard, languages in _shards(batches, widest - 1):
-            names, at = np.unique(languages, return_inverse=True)
-            total = np.bincount(at[shard.rows], minlength=len(names))
-            yield pa.record_batch({"lang": pa.array(names.tolist(), pa.string()), "width": pa.array([0] * len(names), pa.int32()),
-                                   "phrase": pa.array([""] * len(names)), "n": pa.array(total, pa.int64())})
+        for shard, _ in _shards(batches, last - 1, known):
             phrases = shard.single()
-            for width in range(1, widest + 1):
-                phrases = shard.common(phrases, width, marks)
-                rows = at[shard.rows[shard.word_at[phrases.places]]]
-                if not len(rows):
-                    break
-                yield pa.record_batch({
-                    "lang": pa.array(names.tolist(), pa.string()).take(pa.array(rows)),
-                    "width": pa.array(np.full(len(rows), width, np.int32)),
-                    "phrase": shard.spell(phrases, width).cast(pa.string()), "n": pa.array(phrases.counts, pa.int64())})
-                if width < widest:
-                    phrases = shard.grown(phrases, width, marks)
+            common = shard.begins_common(phrases.places, 1)
+            phrases = Phrases(*[x[common] for x in phrases])
+            for width in range(1, last + 1):
+                longer, alone = shard.grown(phrases, width) if width < last else (None, phrases.counts)
+                if width >= first:
+                    ends = np.flatnonzero(alone)
+                    keys = shard.keys(phrases.places[ends], width)
+                    keys += [np.zeros(len(ends), np.int64)] * ((last + 1) // 2 - len(keys))
+                    yield pa.record_batch({f"key{i}": pa.array(key, pa.int64()) for i, key in enumerate(keys)}
+                                          | {"n": pa.array(alone[ends], pa.int64())})
+                phrases = longer
     return run
 
 
-def _marks(counts: DataFrame, least: int) -> Marks:
-    """Mark the hashes that reach a count in the whole corpus."""
-    slot = F.pmod("code", F.lit(MARKS)) + 1
-    maps = (counts.groupBy("code").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-            .groupBy(F.bitmap_bucket_number(slot).alias("part"))
+def _marks(pairs: DataFrame) -> np.ndarray:
+    """A bitmap of some pairs."""
+    slot = F.pmod("key0", F.lit(SLOTS)) + 1
+    maps = (pairs.groupBy(F.bitmap_bucket_number(slot).alias("part"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
     bits = np.zeros(MARKS // 8, np.uint8)
     for part, some in maps.collect():  # at most MARKS bits in all
         bits[(part - 1) * len(some):part * len(some)] = np.frombuffer(some, np.uint8)
-    return Marks(bits)
+    return bits
+
+
+def _endings(runs: DataFrame, width: int, keys: list[str], base: int) -> DataFrame:
+    """The last words of each run that has as many."""
+    whole, odd = divmod(width, 2)
+    cut = [F.expr(f"{keys[whole]} - {keys[whole]} % {base}L").alias(keys[whole])] if odd else []
+    none = [F.lit(0).cast("long").alias(key) for key in keys[whole + odd:]]
+    has = F.col(keys[whole]) > 0 if odd else F.expr(f"{keys[whole - 1]} % {base}L > 0")
+    return runs.filter(has).select(*keys[:whole], *cut, *none, "n")
+
+
+def _spelled(phrases: DataFrame, words: DataFrame, keys: list[str], base: int) -> DataFrame:
+    """Phrases named by numbers as (lang, width, phrase, n)."""
+    numbers = F.array(*[F.expr(f"{key} {part} {base}L") for key in keys for part in ("div", "%")])
+    parts = phrases.select(F.array_remove(numbers, 0).alias("numbers"), "n").select(
+        "numbers", "n", F.posexplode("numbers").alias("at", "number"))
+    return (parts.join(words, "number").groupBy("numbers", "n")
+            .agg(F.min("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word")), asc=False).alias("parts"))
+            .select("lang", F.size("numbers").alias("width"), F.concat_ws(" ", "parts.word").alias("phrase"), "n"))
 
 
 def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 100,
@@ -220,12 +255,26 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     Rows of width 0 hold the number of all words of each language.
     """
     source = docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text"))
-    marks: list[Marks] = []
-    for width in range(1, min(MARKED_WIDTHS, widest) + 1):
-        marks.append(_marks(in_python(source, _counted(width, list(marks)), "code long, n long"), least))
-    rows = in_python(source, _phrases(widest, marks), "lang string, width int, phrase string, n long")
-    return rows.groupBy("lang", "width", "phrase").agg(F.sum("n").alias("n")).filter(
-        (F.col("n") >= least) | (F.col("width") == 0))
+    words = written(in_python(source, _words, "lang string, phrase string, n long").groupBy("lang", "phrase")
+                    .agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("phrase") == "")), "common-words")
+    single = words.filter("phrase != ''")
+    codes = in_python(single, _coded, "code long").toArrow().column("code").to_numpy()
+    known = Common(np.sort(codes.view(np.uint64)))
+    numbered = in_python(single, _numbered(known), "number long, lang string, word string")
+    keys = [f"key{i}" for i in range((widest + 1) // 2)]
+
+    def common(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*rows.columns[:-1]).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+
+    pairs = written(common(in_python(source, _counted(2, 2, known), "key0 long, n long")), "common-pairs")
+    phrases = pairs.select("key0", *[F.lit(0).cast("long").alias(key) for key in keys[1:]], "n")
+    if widest > 2:
+        known = known._replace(pairs=_marks(pairs))
+        runs = written(in_python(source, _counted(3, widest, known), ", ".join(f"{x} long" for x in [*keys, "n"])), "runs")
+        for width in range(3, widest + 1):
+            phrases = phrases.unionByName(common(_endings(runs, width, keys, known.base)))
+    single = words.select("lang", F.when(F.col("phrase") == "", 0).otherwise(1).alias("width"), "phrase", "n")
+    return single.unionByName(_spelled(phrases, numbered, keys, known.base))
 
 
 def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 100,

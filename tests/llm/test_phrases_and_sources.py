@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelflow.llm import collocations, divergence, swap_packing
+from panelflow.llm import collocations, divergence, swap_packing, tables
 from tests.llm.odd_rows import documents, odd_texts, prose
 
 
@@ -57,6 +57,31 @@ def test_collocations_equal_brute_force(spark, monkeypatch, least, widest, top,
     assert got
 
 
+def test_tasks_report_at_most_one_phrase_for_a_word(spark, monkeypatch):
+    sent = []
+
+    def in_python(df, function, schema):
+        rows = tables.in_python(df, function, schema)
+        if "text" in df.columns:
+            sent.append(rows)
+        return rows
+
+    monkeypatch.setattr(collocations, "in_python", in_python)
+    # every run of two to five words is common, but no run repeats within a text
+    docs = documents(spark, [" ".join(f"w{i}" for i in range(50))] * 4).withColumn("lang", F.lit("en")).repartition(4)
+    monkeypatch.setattr(collocations.slices, "__defaults__", (1,))
+    counts = collocations.phrase_counts(docs, least=4)
+    assert counts.filter("width > 0").count() == 50 + 49 + 48 + 47 + 46
+    assert sent and all(rows.count() <= 4 * (50 + 1) for rows in sent)
+
+
+def test_rare_words_make_no_phrase_where_all_pairs_are_marked(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "_marks", lambda pairs: np.full(collocations.MARKS // 8, 255, np.uint8))
+    docs = documents(spark, [f"of the r{i} sea of the" for i in range(9)]).withColumn("lang", F.lit("en"))
+    got = collocations.phrase_counts(docs, least=9).filter("width > 1").collect()
+    assert sorted((r["phrase"], r["n"]) for r in got) == [("of the", 18), ("sea of", 9), ("sea of the", 9)]
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.collocations(documents(spark, [None, "", " . "])).count() == 0
     assert collocations.collocations(documents(spark, ["x"]).limit(0)).count() == 0
