@@ -3,12 +3,15 @@
 import collections
 import os
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelflow.llm import packing, piece_codec, token_counts
+from panelflow.llm.words import slices
 from tests.llm.odd_rows import documents, odd_texts, prose
 
 
@@ -96,6 +99,24 @@ def test_streaming_finds_the_best_split():
         assert b"".join(codec.spelled[i] for i in ids).decode() == text
 
 
+def test_short_stretches_are_searched_together(monkeypatch):
+    rng = random.Random(4)
+    one_by_one, stream = [], piece_codec.Codec.stream
+    monkeypatch.setattr(piece_codec.Codec, "stream", lambda self, text: one_by_one.append(text) or stream(self, text))
+    for _ in range(60):
+        pieces = {"".join(rng.choices("▁abé日", k=rng.randint(1, 4))): i for i in range(rng.randint(1, 30))}
+        codec = piece_codec.Codec(pieces, list(range(1000, 1256)))
+        texts = ["".join(rng.choices("  abcé日本▁🙂\n", k=rng.randint(0, 90))) for _ in range(20)] + [None, "ab" * 100]
+        one_by_one.clear()
+        got = [(ids[firsts[i]:firsts[i + 1]].tolist()) for some in slices(pa.array(texts))
+               for ids, firsts in [codec.encode(some)] for i in range(len(firsts) - 1)]
+        assert all(len(x.encode()) > piece_codec.SHORT for x in one_by_one) and "ab" * 100 in one_by_one
+        for text, ids in zip(texts, got, strict=True):
+            assert b"".join(codec.spelled[i] for i in ids).decode() == (text or "")
+            parts = re.findall(" *[^ ]+| +$", text or "")
+            assert ids == [i for part in parts for some in stream(codec, part) for i in some]
+
+
 def test_long_unspaced_text_is_committed_early():
     codec = piece_codec.Codec.load(_vocabulary("piece_bpe_32k.model"))
     parts = list(codec.stream(prose(2, 2000).replace(" ", "")))
